@@ -131,3 +131,35 @@ def residual_sse(df: DataFrame, model: DataFrame, x: str = "x", y: str = "y", by
 def batch_moments(df: DataFrame, batch: Column, x: str = "x", y: str = "y", by: list[str] | tuple = ()) -> DataFrame:
     """Moments per group and batch, centred on each batch's own means."""
     return moments(df.withColumn("_batch", batch), x, y, [*by, "_batch"]).where(F.col("n") > 0)
+
+
+def exact_sums(df: DataFrame, x: str = "x", y: str = "y", by: list[str] | tuple = (), scale: int = 10) -> DataFrame:
+    """Exact decimal sums ``n, sx, sy, sxx, sxy`` of x and y rounded to ``scale`` decimals.
+
+    Decimal addition is associative, so the sums, and any fit computed from
+    them, are identical whatever the partitioning or task order.
+    """
+    p = scale + 8
+    xd = F.col(x).cast(f"decimal({p},{scale})")
+    yd = F.col(y).cast(f"decimal({p},{scale})")
+    usable = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    return usable.groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum(xd).alias("sx"), F.sum(yd).alias("sy"),
+        F.sum(xd * xd).alias("sxx"), F.sum(xd * yd).alias("sxy"),
+    )
+
+
+def exact_coefficients(n, sx, sy, sxx, sxy) -> tuple[float | None, float | None]:
+    """Intercept and slope from exact sums, in rational arithmetic; None when undefined."""
+    from fractions import Fraction
+
+    if not n or n < 2:
+        return None, None
+    n_, sx_, sy_, sxx_, sxy_ = (Fraction(v) for v in (n, sx, sy, sxx, sxy))
+    cxx = sxx_ - sx_ * sx_ / n_
+    if cxx == 0:
+        return None, None
+    slope = (sxy_ - sx_ * sy_ / n_) / cxx
+    intercept = sy_ / n_ - slope * sx_ / n_
+    return float(intercept), float(slope)

@@ -171,3 +171,52 @@ def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5, line
     chunk = [F.col("file_path"), F.floor(F.col("line_no") / F.lit(lines_per_chunk))]
     numbered = number_rows(toks, [F.col("line_no"), F.col("line_id"), F.col("tidx")], by=[], chunk=chunk, name="_pos")
     return pack_numbered(numbered, [], "_pos", "token", width)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# view named text_lines; tests compare each job with it.
+_TOKEN = r"[^\t-\r\x1c-\x1f\x85\p{Z}]+"
+_PUNCT = r"[^\p{L}\p{N}_\t-\r\x1c-\x1f\x85\p{Z}]"
+_NORMALISED = f"unnest(regexp_extract_all(regexp_replace(lower(value), '{_PUNCT}', '', 'g'), '{_TOKEN}'))"
+_RAW = f"unnest(regexp_extract_all(value, '{_TOKEN}'))"
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {_NORMALISED} AS word FROM text_lines) GROUP BY word"
+RAW_WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {_RAW} AS word FROM text_lines) GROUP BY word"
+CHARACTER_COUNT_SQL = "SELECT coalesce(sum(length(value)), 0)::BIGINT AS n_chars FROM text_lines"
+LINE_AND_CHARACTER_COUNT_SQL = (
+    "SELECT count(*)::BIGINT AS n_lines, coalesce(sum(length(value)), 0)::BIGINT AS n_chars FROM text_lines"
+)
+TOP_WORDS_REPORT_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n, word || ': ' || n::VARCHAR AS line
+FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100
+"""
+WORD_FREQUENCIES_BY_FILE_SQL = (
+    f"SELECT file_path, word, count(*)::BIGINT AS n FROM (SELECT file_path, {_NORMALISED} AS word FROM text_lines) "
+    "GROUP BY file_path, word"
+)
+TOP_WORDS_BY_FILE_SQL = f"""
+SELECT file_path, rank::INT AS rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY n DESC, word) AS rank
+  FROM ({WORD_FREQUENCIES_BY_FILE_SQL})) WHERE rank <= 10
+"""
+CHARACTERS_BY_FILE_SQL = (
+    "SELECT file_path, count(*)::BIGINT AS n_lines, coalesce(sum(length(value)), 0)::BIGINT AS n_chars "
+    "FROM text_lines GROUP BY file_path"
+)
+ALLOWED_CHARACTERS_SQL = (
+    "SELECT line_id, substring(regexp_replace(value, '[^a-zA-Z0-9!@#]', '', 'g'), 1, 40) AS kept FROM text_lines"
+)
+TEXT_ROUND_TRIP_SQL = (
+    "SELECT count(*)::BIGINT AS n_lines, "
+    "coalesce(sum(length(value) - CASE WHEN suffix(value, chr(13)) THEN 1 ELSE 0 END), 0)::BIGINT AS n_chars "
+    "FROM text_lines WHERE value IS NOT NULL"
+)
+PACK_LINES_GLOBAL_SQL = f"""
+WITH t AS (
+  SELECT file_path, line_no, line_id, unnest(regexp_extract_all(value, '{_TOKEN}')) AS token,
+         generate_subscripts(regexp_extract_all(value, '{_TOKEN}'), 1) AS tidx
+  FROM text_lines),
+p AS (SELECT token, row_number() OVER (ORDER BY file_path, line_no, line_id, tidx) - 1 AS pos FROM t)
+SELECT (pos // 5 + 1)::BIGINT AS line_no, string_agg(token, ' ' ORDER BY pos) AS line, count(*)::INT AS n_words
+FROM p GROUP BY pos // 5
+"""
