@@ -242,7 +242,7 @@ def page_files_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or scratch_dir(spark, "page_files")
     pages = _pages(spark, tables_dir).where(F.col("html").isNotNull()).select("page_id", F.col("html").alias("value"))
     pages.repartition("page_id").write.mode("overwrite").partitionBy("page_id").text(out)
-    back = spark.read.option("wholetext", "true").schema("value string, page_id bigint").text(out)
+    back = spark.read.schema("value string, page_id bigint").text(out, wholetext=True)
     # the text sink ends each record with one line feed; drop exactly that one
     html = F.expr("left(value, length(value) - 1)")
     return back.select("page_id", html.alias("html")).select("page_id", "html", F.length("html").cast("bigint").alias("n_chars"))

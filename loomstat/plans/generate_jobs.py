@@ -151,7 +151,7 @@ def _flatten_dataset_files(spark: SparkSession, staged: str, out: str) -> None:
 def read_sample_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the ``*.txt`` files directly in ``folder`` with 1-based line numbers:
     ``file_name, line_no, value``.  Each file is read whole, so line numbers are exact."""
-    files = spark.read.option("wholetext", "true").option("pathGlobFilter", "*.txt").text(folder)
+    files = spark.read.option("pathGlobFilter", "*.txt").text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_name").alias("file_name"), "value")
     split = F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")
     return files.select("file_name", F.posexplode(split).alias("idx", "value")).select(

@@ -27,10 +27,10 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True, glob: str
 
 def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per file: ``file_name`` and its whole content as ``value``, line breaks kept."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    return reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
