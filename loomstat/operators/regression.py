@@ -72,24 +72,24 @@ def merge_moments(m: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     by = list(by)
     m = m.where(F.col("n") > 0)
     w = Window.partitionBy(*by)
-    rx = F.min("mean_x").over(w)
-    ry = F.min("mean_y").over(w)
-    total = F.sum("n").over(w)
-    with_ref = m.select(
+    # offsets from a reference mean of the group are exact for nearby means,
+    # so large common offsets in x or y never enter the centred terms
+    shifted = m.select(
         *by, *MOMENT_COLUMNS,
-        rx.alias("_rx"), ry.alias("_ry"), total.alias("_n"),
-    )
-    with_mean = with_ref.select(
+        F.min("mean_x").over(w).alias("_rx"), F.min("mean_y").over(w).alias("_ry"),
+        F.sum("n").over(w).alias("_n"),
+    ).withColumn("_ex", F.col("mean_x") - F.col("_rx")).withColumn("_ey", F.col("mean_y") - F.col("_ry"))
+    with_mean = shifted.select(
         "*",
-        (F.col("_rx") + F.sum(F.col("n") * (F.col("mean_x") - F.col("_rx"))).over(w) / F.col("_n")).alias("_mx"),
-        (F.col("_ry") + F.sum(F.col("n") * (F.col("mean_y") - F.col("_ry"))).over(w) / F.col("_n")).alias("_my"),
+        (F.sum(F.col("n") * F.col("_ex")).over(w) / F.col("_n")).alias("_bx"),
+        (F.sum(F.col("n") * F.col("_ey")).over(w) / F.col("_n")).alias("_by"),
     )
-    dx = F.col("mean_x") - F.col("_mx")
-    dy = F.col("mean_y") - F.col("_my")
+    dx = F.col("_ex") - F.col("_bx")
+    dy = F.col("_ey") - F.col("_by")
     return with_mean.groupBy(*by).agg(
         F.first("_n").cast("bigint").alias("n"),
-        F.first("_mx").alias("mean_x"),
-        F.first("_my").alias("mean_y"),
+        (F.first("_rx") + F.first("_bx")).alias("mean_x"),
+        (F.first("_ry") + F.first("_by")).alias("mean_y"),
         (F.sum("sxx") + F.sum(F.col("n") * dx * dx)).alias("sxx"),
         (F.sum("sxy") + F.sum(F.col("n") * dx * dy)).alias("sxy"),
     )

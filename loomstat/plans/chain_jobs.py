@@ -24,13 +24,13 @@ from loomstat.operators.packing import (
 )
 from loomstat.operators.words import word_counts
 from loomstat.session import scratch_dir
-from loomstat.sources.tables import read_table
+from loomstat.sources.tables import read_table, spread
 
 ACK_PREFIX = "Dodano słowo: "
 
 
 def _pages(spark, tables_dir):
-    return read_table(spark, tables_dir, "web_pages")
+    return spread(read_table(spark, tables_dir, "web_pages"))
 
 
 def _requests(spark, tables_dir):

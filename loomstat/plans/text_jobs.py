@@ -18,14 +18,14 @@ from loomstat.operators.words import (
     approx_top_words, tokens, top_words, top_words_by, vocabulary_size, word_counts,
 )
 from loomstat.session import scratch_dir
-from loomstat.sources.tables import read_table
+from loomstat.sources.tables import read_table, spread
 from loomstat.sources.text_files import list_files, read_lines, write_lines
 
 LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LINES)
+    return spread(read_table(spark, tables_dir, LINES))
 
 
 def count_report(counts: DataFrame, sep: str = ": ") -> DataFrame:
