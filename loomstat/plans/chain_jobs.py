@@ -248,7 +248,7 @@ def page_files_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | N
     return back.select("page_id", html.alias("html")).select("page_id", "html", F.length("html").cast("bigint").alias("n_chars"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables; tests
+# Expected-result SQL (DuckDB dialect) over views named after the tables; tests
 # compare the packing jobs with it.
 _TOKEN_RE = r"[^\t-\r\x1c-\x1f\x85\p{Z}]+"
 _ARRIVAL_TOKENS_SQL = f"""
@@ -287,3 +287,19 @@ WHERE s.line IS DISTINCT FROM n.line
 PAGE_FILES_ROUND_TRIP_SQL = (
     "SELECT page_id, html, length(html)::BIGINT AS n_chars FROM web_pages WHERE html IS NOT NULL"
 )
+
+
+def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The whole chain with drawn inputs, as one plan: per request draw n from 0 to 200
+    and a stored page uniformly, take that page's n-th word, and pack all words in
+    request-id order into one poem, five per line: ``line_no, line, n_words``."""
+    from loomstat.operators.generate import integers
+
+    drawn_pages = page_sample(spark, tables_dir, seed)
+    drawn_n = integers(_requests(spark, tables_dir).select("request_id"), 0, 200, id_col="request_id", seed=seed)
+    req = drawn_pages.join(drawn_n, "request_id")
+    answered = answered_requests(req, _pages(spark, tables_dir))
+    toks = split_tokens(answered, "word", keep=["request_id"])
+    width = chunk_width(_requests(spark, tables_dir), "request_id")
+    numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], [F.floor(F.col("request_id") / F.lit(width))], name="_pos")
+    return pack_numbered(numbered, [], "_pos", "token", LINE_WIDTH)

@@ -159,5 +159,5 @@ def read_sample_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the one generator-free job above.
+# Expected-result SQL (DuckDB dialect) for the one generator-free job above.
 LITERAL_PEOPLE_TABLE_SQL = "SELECT c_custkey::BIGINT AS id, c_name AS name FROM customer"

@@ -49,7 +49,7 @@ def comparison_series_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.keep_labels(measurement_series(spark, tables_dir), COMPARISON_LABELS)
 
 
-# Reference SQL (DuckDB dialect) over a view named timings; tests compare with it.
+# Expected-result SQL (DuckDB dialect) over a view named timings; tests compare with it.
 MEASUREMENT_MEANS_SQL = """
 SELECT python_version, label, dataset, count(*)::BIGINT AS n, avg(seconds) AS mean_seconds
 FROM (SELECT DISTINCT measurement_id, python_version, label, dataset, seconds FROM timings)

@@ -221,7 +221,7 @@ def fold_batches(spark: SparkSession, points: DataFrame, store: str, batches: li
     return read_moment_totals(spark, store).select(*cols)
 
 
-# Reference SQL (DuckDB dialect) over a view named sample_points or
+# Expected-result SQL (DuckDB dialect) over a view named sample_points or
 # point_lines, stating what the fits above return; tests compare with it.
 _FIT_COLUMNS = (
     "regr_count(y, x)::BIGINT AS n, "

@@ -173,7 +173,7 @@ def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5, line
     return pack_numbered(numbered, [], "_pos", "token", width)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over a
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over a
 # view named text_lines; tests compare each job with it.
 _TOKEN = r"[^\t-\r\x1c-\x1f\x85\p{Z}]+"
 _PUNCT = r"[^\p{L}\p{N}_\t-\r\x1c-\x1f\x85\p{Z}]"

@@ -138,3 +138,24 @@ def test_page_word_frequencies_law(spark, sf_mid):
     texts = C.page_text(spark, sf_mid)
     total = texts.select(F.explode(normalized_tokens("text"))).count()
     assert C.page_word_frequencies(spark, sf_mid).agg(F.sum("n")).first()[0] == total
+
+
+def test_sampled_word_poem_packs_every_drawn_word(spark, sf_mid):
+    from loomstat.functions.text import raw_tokens
+    from loomstat.operators import pages as P
+    from loomstat.operators.generate import integers
+
+    lines = sorted(C.sampled_word_poem(spark, sf_mid).collect(), key=lambda r: r["line_no"])
+    assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+    assert all(r["n_words"] == 5 for r in lines[:-1]) and 1 <= lines[-1]["n_words"] <= 5
+    # brute force: same draws, words looked up in Python, tokens in request order
+    sample = {r["request_id"]: r["page_id"] for r in C.page_sample(spark, sf_mid).collect()}
+    ns = {r["request_id"]: r["n"] for r in integers(spark.read.parquet(f"{sf_mid}/word_requests.parquet"), 0, 200, id_col="request_id").collect()}
+    pages = {pid: container_text(h) for pid, h in _pages(sf_mid)}
+    expected = []
+    for rid in sorted(sample):
+        words = (pages[sample[rid]] or "").split()
+        n = ns[rid]
+        word = FALLBACK_WORD if not words else words[n - 1] if 1 <= n <= len(words) else words[-1]
+        expected.extend(word.split())
+    assert " ".join(r["line"] for r in lines).split() == expected
