@@ -12,10 +12,13 @@ def means(timings: DataFrame, id_col: str = "measurement_id", value: str = "seco
           keys: list[str] | tuple = ("python_version", "label", "dataset")) -> DataFrame:
     """Mean of each group's non-null measurements, a measurement counted once per id.
 
-    ``keys, n, mean_seconds``; groups without a usable value give no row.
+    Rows repeated under one id are exact copies, so they are dropped with a
+    hash ``distinct`` that already removes copies within each partition before
+    the shuffle.  ``keys, n, mean_seconds``; groups without a usable value give
+    no row.
     """
     keys = list(keys)
-    once = timings.select(id_col, *keys, value).dropDuplicates([id_col])
+    once = timings.select(id_col, *keys, value).distinct()
     return (
         once.where(F.col(value).isNotNull())
         .groupBy(*keys)

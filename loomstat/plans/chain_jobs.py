@@ -88,9 +88,12 @@ def page_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
 # --- packing -----------------------------------------------------------------------------
 
 def arrival_tokens(arrivals: DataFrame) -> DataFrame:
-    """Distinct arrivals split into tokens: ``poem, seq, arrival_id, tidx, token``."""
-    once = arrivals.where(F.col("word").isNotNull()).dropDuplicates(["arrival_id"])
-    return split_tokens(once, "word", keep=["poem", "seq", "arrival_id"])
+    """Arrivals split into tokens: ``poem, seq, arrival_id, tidx, token``.
+
+    A redelivered arrival is an exact copy, so its tokens are exact copies too;
+    ``append_tokens(..., distinct=True)`` drops them inside its numbering shuffle.
+    """
+    return split_tokens(arrivals.where(F.col("word").isNotNull()), "word", keep=["poem", "seq", "arrival_id"])
 
 
 def stored_tokens(lines: DataFrame) -> DataFrame:
@@ -98,14 +101,14 @@ def stored_tokens(lines: DataFrame) -> DataFrame:
     return unpack_lines(lines.dropDuplicates(["poem", "line_no"]), ["poem"])
 
 
-def append_tokens(base: DataFrame | None, new: DataFrame, order: list, chunk: list) -> DataFrame:
+def append_tokens(base: DataFrame | None, new: DataFrame, order: list, chunk: list, distinct: bool = False) -> DataFrame:
     """Place ``new`` tokens (``poem, token`` + order columns) after each poem's ``base``
     tokens (``poem, pos, word``, pos from 1) and return ``poem, _pos (0-based), token``.
 
     ``chunk`` (columns that never decrease along ``order``) cuts each poem's order
     into pieces numbered by separate tasks.
     """
-    numbered = number_rows(new, order, ["poem"], chunk, name="_pos")
+    numbered = number_rows(new, order, ["poem"], chunk, name="_pos", distinct=distinct)
     if base is None:
         return numbered.select("poem", "_pos", "token")
     counts = base.groupBy("poem").agg(F.count(F.lit(1)).alias("_base"))
@@ -120,7 +123,7 @@ def pack_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     in seq order, five per line."""
     arrivals = read_table(spark, tables_dir, "word_arrivals")
     placed = append_tokens(None, arrival_tokens(arrivals), [F.col("seq"), F.col("arrival_id"), F.col("tidx")],
-                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))])
+                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))], distinct=True)
     return pack_numbered(placed, ["poem"], "_pos", "token", LINE_WIDTH)
 
 
@@ -140,7 +143,7 @@ def appended_poems(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines"))
     arrivals = read_table(spark, tables_dir, "word_arrivals")
     placed = append_tokens(base, arrival_tokens(arrivals), [F.col("seq"), F.col("arrival_id"), F.col("tidx")],
-                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))])
+                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))], distinct=True)
     return pack_numbered(placed, ["poem"], "_pos", "token", LINE_WIDTH)
 
 
