@@ -3,7 +3,9 @@
 The per-poem state is a token table written under ``state_dir`` (one folder
 per micro-batch).  Each micro-batch:
 
-1. drops deliveries already seen (by their id) in earlier micro-batches;
+1. receives only first deliveries: ``start_packing`` drops redeliveries by
+   their id with the stream's own de-duplication state, so a micro-batch costs
+   work in proportion to its new rows, not to the history;
 2. splits the new words into tokens and stores them as this epoch's tokens;
 3. repacks only the poems it touched, from their stored base tokens and all
    their streamed tokens in order, so a late word takes its place and shifts
@@ -58,10 +60,7 @@ class PoemPacker:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        words = self.to_words(batch).dropDuplicates([self.id_col])
-        seen = read_log(spark, self.tokens_table, before=epoch_id)
-        if seen is not None:
-            words = words.join(seen.select(self.id_col).distinct(), self.id_col, "left_anti")
+        words = self.to_words(batch)
         keep = list(dict.fromkeys(["poem", self.id_col, *self.order]))
         toks = split_tokens(words.where(F.col("word").isNotNull()), "word", keep=keep)
         write_epoch(toks, self.tokens_table, epoch_id)
@@ -90,8 +89,15 @@ class PoemPacker:
         return pack_numbered(numbered, ["poem"], "_pos", "token", self.width)
 
 
-def start_packing(stream: DataFrame, packer: PoemPacker, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run ``packer`` on every micro-batch of ``stream``."""
+def start_packing(stream: DataFrame, packer: PoemPacker, checkpoint: str, available_now: bool = True,
+                  dedup: bool = True) -> StreamingQuery:
+    """Run ``packer`` on every micro-batch of ``stream``.
+
+    With ``dedup``, deliveries whose id was seen before are dropped by the
+    stream's checkpointed de-duplication state before the packer sees them.
+    """
+    if dedup:
+        stream = stream.dropDuplicates([packer.id_col])
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(packer)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
