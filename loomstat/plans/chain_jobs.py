@@ -127,6 +127,13 @@ def pack_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_numbered(placed, ["poem"], "_pos", "token", LINE_WIDTH)
 
 
+def store_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Write packed lines once as a Parquet table and return it read back, so the
+    poem files and the returned rows come from one computation."""
+    lines.write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def write_poems(lines: DataFrame, path: str) -> None:
     """Write each poem's lines, in order, as one text file under ``poem=<name>/``,
     replacing the files of the poems written and leaving the others."""
@@ -150,8 +157,8 @@ def appended_poems(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``poem, line_no, line, n_words`` after appending arriving words to the stored
     lines; each poem is also written as a text file, replacing the old one."""
-    out = out_dir or scratch_dir(spark, "poems")
-    lines = appended_poems(spark, tables_dir)
+    out = (out_dir or scratch_dir(spark, "poems")).rstrip("/")
+    lines = store_lines(appended_poems(spark, tables_dir), f"{out}/_lines")
     write_poems(lines, out)
     return lines
 
@@ -174,17 +181,26 @@ def poem_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_tokens(read_table(spark, tables_dir, "poem_lines"))
 
 
-def request_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of each request's word: ``poem, chain_group, request_id, tidx, token``."""
+def store_answers(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Answer every request once and store ``request_id, chain_group, poem, page_id, n, word``.
+
+    Later steps read the stored answers, so each page is parsed once however
+    many steps use the words.
+    """
     req = _requests(spark, tables_dir).select("request_id", "chain_group", "poem", "page_id", "n")
-    answered = answered_requests(req, _pages(spark, tables_dir))
-    return split_tokens(answered, "word", keep=["poem", "chain_group", "request_id"])
+    answered_requests(req, _pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def request_tokens(answers: DataFrame) -> DataFrame:
+    """Tokens of each request's word: ``poem, chain_group, request_id, tidx, token``."""
+    return split_tokens(answers, "word", keep=["poem", "chain_group", "request_id"])
 
 
-def chained_poems(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chained_poems(spark: SparkSession, tables_dir: str, answers: DataFrame) -> DataFrame:
     """``poem, _pos, token`` of each poem that received a request: stored tokens, then
     the requests' tokens in request-id order."""
-    toks = request_tokens(spark, tables_dir)
+    toks = request_tokens(answers)
     poems = toks.select("poem").distinct()
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines").join(poems, "poem", "left_semi"))
     width = chunk_width(_requests(spark, tables_dir), "request_id")
@@ -196,13 +212,16 @@ def word_chain_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     appending each request's n-th word; changed poems are written as text files and
     acknowledgements are saved beside them."""
     out = (out_dir or scratch_dir(spark, "word_chain")).rstrip("/")
-    lines = pack_numbered(chained_poems(spark, tables_dir), ["poem"], "_pos", "token", LINE_WIDTH)
+    answers = store_answers(spark, tables_dir, f"{out}/answers")
+    packed = pack_numbered(chained_poems(spark, tables_dir, answers), ["poem"], "_pos", "token", LINE_WIDTH)
+    lines = store_lines(packed, f"{out}/lines")
     write_poems(lines, f"{out}/poems")
-    word_chain_acknowledgements(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/acks")
+    acks = answers.select("request_id", F.concat(F.lit(ACK_PREFIX), F.col("word")).alias("ack"))
+    acks.write.mode("overwrite").parquet(f"{out}/acks")
     return lines
 
 
-def word_chain_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_chain_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``chain_group, poem, n_words, n_lines, last_line`` after each round.
 
     Rounds are chain groups in ascending order; round r appends its requests'
@@ -211,7 +230,8 @@ def word_chain_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     running token count per poem gives the length after each round, and the
     last line is gathered from the at most five tokens that end there.
     """
-    toks = request_tokens(spark, tables_dir)
+    out = (out_dir or scratch_dir(spark, "word_chain_rounds")).rstrip("/")
+    toks = request_tokens(store_answers(spark, tables_dir, f"{out}/answers"))
     poems = toks.select("poem").distinct()
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines").join(poems, "poem", "left_semi"))
     width = chunk_width(_requests(spark, tables_dir), "request_id")
@@ -292,7 +312,7 @@ PAGE_FILES_ROUND_TRIP_SQL = (
 )
 
 
-def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """The whole chain with drawn inputs, as one plan: per request draw n from 0 to 200
     and a stored page uniformly, take that page's n-th word, and pack all words in
     request-id order into one poem, five per line: ``line_no, line, n_words``."""
@@ -301,8 +321,9 @@ def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     drawn_pages = page_sample(spark, tables_dir, seed)
     drawn_n = integers(_requests(spark, tables_dir).select("request_id"), 0, 200, id_col="request_id", seed=seed)
     req = drawn_pages.join(drawn_n, "request_id")
-    answered = answered_requests(req, _pages(spark, tables_dir))
-    toks = split_tokens(answered, "word", keep=["request_id"])
+    path = (out_dir or scratch_dir(spark, "sampled_word_poem")).rstrip("/") + "/answers"
+    answered_requests(req, _pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    toks = split_tokens(spark.read.parquet(path), "word", keep=["request_id"])
     width = chunk_width(_requests(spark, tables_dir), "request_id")
     numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], [F.floor(F.col("request_id") / F.lit(width))], name="_pos")
     return pack_numbered(numbered, [], "_pos", "token", LINE_WIDTH)

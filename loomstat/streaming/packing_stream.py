@@ -1,20 +1,30 @@
 """Packed poems kept current while words or word requests arrive as a stream.
 
-The per-poem state is a token table written under ``state_dir`` (one folder
-per micro-batch).  Each micro-batch:
-
-1. receives only first deliveries: ``start_packing`` drops redeliveries by
-   their id with the stream's own de-duplication state, so a micro-batch costs
-   work in proportion to its new rows, not to the history;
-2. splits the new words into tokens and stores them as this epoch's tokens;
-3. repacks only the poems it touched, from their stored base tokens and all
-   their streamed tokens in order, so a late word takes its place and shifts
-   the words after it;
-4. appends the lines that changed to an upsert log keyed by
-   ``(poem, line_no)``.
-
-All steps are batch DataFrame jobs inside ``foreachBatch``; every write goes
-to this epoch's own folder, so a replayed micro-batch leaves no duplicates.
+State lives in tables under ``state_dir``, one folder per micro-batch (epoch):
+
+- ``tokens``: the streamed tokens of each epoch with their order key;
+- ``summary``: for each poem touched in an epoch, its token count, its
+  largest order key so far and the words of its open (last, unfilled) line;
+- ``lines``: the packed lines that changed in each epoch (an upsert log keyed
+  by ``(poem, line_no)``).
+
+Each micro-batch repacks only what can change:
+
+- a poem seen for the first time is packed from its base tokens (if any)
+  followed by its new tokens;
+- when every new token of a poem sorts after its largest key so far, the new
+  tokens extend the open line: only that line and the new ones are written,
+  and no earlier token is read;
+- when some new token sorts before that key (a late word), the stored tokens
+  from the first new key onwards are read back and renumbered together with
+  the new ones, starting from the line that holds that position, so the late
+  word takes its place and shifts the words after it.
+
+So a micro-batch costs work in proportion to its new tokens plus, for late
+words only, the suffix they shift, never a whole hot poem.  Redeliveries are
+dropped before the packer by the stream's checkpointed de-duplication state,
+and every write goes to this epoch's own folder, so a replayed micro-batch
+leaves no duplicates.
 """
 
 from __future__ import annotations
@@ -26,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loomstat.operators.ordering import number_rows
-from loomstat.operators.packing import LINE_WIDTH, line_changes, pack_numbered, split_tokens
+from loomstat.operators.packing import LINE_WIDTH, pack_numbered, split_tokens
 from loomstat.streaming.sinks import latest_by_key, read_log, write_epoch
 
 
@@ -35,8 +45,9 @@ class PoemPacker:
 
     ``to_words(batch)`` turns a micro-batch into ``poem, <id_col>, <order cols...>,
     word`` rows; ``order`` names the columns that order a poem's words (the id
-    column breaks ties); ``base`` optionally gives tokens already in each poem
-    (``poem, pos, word`` with pos from 1) that precede every streamed word.
+    and the token's place in its word break ties); ``base`` optionally gives
+    tokens already in each poem (``poem, pos, word`` with pos from 1) that
+    precede every streamed word.
     """
 
     def __init__(self, state_dir: str, id_col: str, order: list[str],
@@ -44,7 +55,7 @@ class PoemPacker:
                  chunk_width: int = 1 << 20, width: int = LINE_WIDTH):
         self.state_dir = state_dir.rstrip("/")
         self.id_col = id_col
-        self.order = list(order)
+        self.order = list(dict.fromkeys([*order, id_col]))
         self.to_words = to_words
         self.base = base
         self.chunk_width = chunk_width
@@ -54,39 +65,101 @@ class PoemPacker:
     def tokens_table(self) -> str:
         return f"{self.state_dir}/tokens"
 
+    @property
+    def summary_table(self) -> str:
+        return f"{self.state_dir}/summary"
+
     @property
     def lines_table(self) -> str:
         return f"{self.state_dir}/lines"
 
+    def _key(self) -> F.Column:
+        return F.struct(*[F.col(c) for c in self.order], F.col("tidx"))
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        words = self.to_words(batch)
-        keep = list(dict.fromkeys(["poem", self.id_col, *self.order]))
-        toks = split_tokens(words.where(F.col("word").isNotNull()), "word", keep=keep)
+        w = self.width
+        words = self.to_words(batch).where(F.col("word").isNotNull())
+        toks = split_tokens(words, "word", keep=["poem", *self.order]).withColumn("_key", self._key())
         write_epoch(toks, self.tokens_table, epoch_id)
-        mine = spark.read.parquet(f"{self.tokens_table}/epoch={epoch_id}")
-        touched = mine.select("poem").distinct()
-        streamed = read_log(spark, self.tokens_table, before=epoch_id + 1).join(touched, "poem", "left_semi")
-        lines = self._pack(streamed, touched)
-        current = latest_by_key(spark, self.lines_table, ["poem", "line_no"], before=epoch_id)
-        if current is None:
-            changed = lines
-        else:
-            diff = line_changes(current.join(touched, "poem", "left_semi"), lines, ["poem"])
-            changed = lines.join(diff.where(F.col("action") != "delete").select("poem", "line_no"), ["poem", "line_no"], "left_semi")
-        write_epoch(changed, self.lines_table, epoch_id)
-
-    def _pack(self, streamed: DataFrame, touched: DataFrame) -> DataFrame:
-        order_cols = [F.col(c) for c in dict.fromkeys([*self.order, self.id_col])] + [F.col("tidx")]
-        chunk = [F.floor(F.col(self.order[0]) / F.lit(self.chunk_width))] if self.order else []
-        numbered = number_rows(streamed, order_cols, ["poem"], chunk, name="_pos")
+        new = spark.read.parquet(f"{self.tokens_table}/epoch={epoch_id}")
+
+        touched = new.groupBy("poem").agg(
+            F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"), F.count(F.lit(1)).alias("_new"))
+        summary = latest_by_key(spark, self.summary_table, ["poem"], before=epoch_id)
+        if summary is None:
+            summary = spark.createDataFrame([], new.select("poem", F.lit(0).cast("bigint").alias("n_tokens"),
+                                                           F.col("_key").alias("max_key"),
+                                                           F.array().cast("array<string>").alias("tail")).schema)
+        state = touched.join(summary, "poem", "left")
+        first = F.col("n_tokens").isNull()
+        late = ~first & (F.col("_kmin") < F.col("max_key"))
+        # one row per touched poem, read by every branch below: computed once
+        state = state.withColumn("_case", F.when(first, "first").when(late, "late").otherwise("append")).cache()
+
+        parts = []  # (poem, _pos, token) rows from the first position that changes
+        merge = new.select("poem", "_key", "token")
+        # first touch: base tokens, then the new ones
+        first_poems = state.where(F.col("_case") == "first").select("poem")
         if self.base is not None:
-            base = self.base.join(touched, "poem", "left_semi")
-            counts = base.groupBy("poem").agg(F.count(F.lit(1)).alias("_base"))
-            numbered = numbered.join(counts, "poem", "left").select(
-                "poem", (F.col("_pos") + F.coalesce(F.col("_base"), F.lit(0))).alias("_pos"), "token")
-            numbered = base.select("poem", (F.col("pos") - 1).alias("_pos"), F.col("word").alias("token")).unionByName(numbered)
-        return pack_numbered(numbered, ["poem"], "_pos", "token", self.width)
+            base = self.base.join(first_poems, "poem", "left_semi")
+            parts.append(base.select("poem", (F.col("pos") - 1).alias("_pos"), F.col("word").alias("token")))
+            base_n = base.groupBy("poem").agg(F.count(F.lit(1)).alias("_c"))
+        else:
+            base_n = first_poems.select("poem", F.lit(0).cast("bigint").alias("_c")).where(F.lit(False))
+        start_first = first_poems.join(base_n, "poem", "left").select(
+            "poem", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("_c"))
+        # in-order arrivals: the open line's words, then the new ones
+        app = state.where(F.col("_case") == "append")
+        parts.append(app.select("poem", F.posexplode("tail").alias("_i", "token")).join(
+            app.select("poem", "n_tokens", F.size("tail").alias("_t")), "poem").select(
+            "poem", (F.col("n_tokens") - F.col("_t") + F.col("_i")).alias("_pos"), "token"))
+        start_app = app.select("poem", F.col("n_tokens").cast("bigint").alias("_c"))
+        # late words: stored tokens from the first new key on are renumbered with the new ones
+        lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens")
+        old = read_log(spark, self.tokens_table, before=epoch_id)
+        start_late = lt.select("poem", F.lit(0).cast("bigint").alias("_c")).where(F.lit(False))
+        if old is not None:
+            shifted = old.join(lt, "poem").where(F.col("_key") >= F.col("_kmin"))
+            merge = merge.unionByName(shifted.select("poem", "_key", "token"))
+            moved = shifted.groupBy("poem").agg(F.count(F.lit(1)).alias("_moved"))
+            start_late = lt.join(moved, "poem", "left").select(
+                "poem", (F.col("n_tokens") - F.coalesce(F.col("_moved"), F.lit(0))).cast("bigint").alias("_c"))
+            current = latest_by_key(spark, self.lines_table, ["poem", "line_no"], before=epoch_id)
+            if current is not None:
+                open_line = start_late.select(
+                    "poem", (F.floor(F.col("_c") / w) + 1).cast("bigint").alias("line_no"),
+                    (F.col("_c") % w).alias("_keep"), (F.col("_c") - F.col("_c") % w).alias("_l0"))
+                kept = current.join(open_line, ["poem", "line_no"]).select(
+                    "poem", "_keep", "_l0", F.posexplode(F.split(F.col("line"), " ")).alias("_i", "token"))
+                parts.append(kept.where(F.col("_i") < F.col("_keep")).select(
+                    "poem", (F.col("_l0") + F.col("_i")).alias("_pos"), "token"))
+        starts = start_first.unionByName(start_app).unionByName(start_late)
+
+        chunk = [F.floor(F.col("_key")[self.order[0]] / F.lit(self.chunk_width))]
+        numbered = number_rows(merge, [F.col("_key")], ["poem"], chunk, name="_rank")
+        parts.append(numbered.join(starts, "poem").select("poem", (F.col("_c") + F.col("_rank")).alias("_pos"), "token"))
+        seq = parts[0]
+        for p in parts[1:]:
+            seq = seq.unionByName(p)
+        lines = pack_numbered(seq, ["poem"], "_pos", "token", w)
+        write_epoch(lines, self.lines_table, epoch_id)
+
+        written = spark.read.parquet(f"{self.lines_table}/epoch={epoch_id}")
+        totals = state.join(base_n, "poem", "left").select(
+            "poem", "_kmax", "max_key",
+            (F.coalesce(F.col("n_tokens"), F.coalesce(F.col("_c"), F.lit(0))) + F.col("_new")).cast("bigint").alias("n_tokens"))
+        last = written.join(totals.select("poem", "n_tokens"), "poem").where(
+            F.col("line_no") == F.ceil(F.col("n_tokens") / w)).select(
+            "poem", F.when(F.col("n_words") < w, F.split(F.col("line"), " ")).otherwise(
+                F.array().cast("array<string>")).alias("tail"))
+        new_summary = totals.join(last, "poem", "left").select(
+            "poem", "n_tokens",
+            F.when(F.col("max_key").isNull() | (F.col("_kmax") > F.col("max_key")), F.col("_kmax"))
+            .otherwise(F.col("max_key")).alias("max_key"),
+            F.coalesce(F.col("tail"), F.array().cast("array<string>")).alias("tail"))
+        write_epoch(new_summary, self.summary_table, epoch_id)
+        state.unpersist()
 
 
 def start_packing(stream: DataFrame, packer: PoemPacker, checkpoint: str, available_now: bool = True,

@@ -105,3 +105,31 @@ def test_answers_stream_exactly_once(spark, tmp_path):
     _run(spark, str(tmp_path), batches, schema, lambda s, c: chain_stream.start_answers(s, words, c, out))
     got = {r["request_id"]: r["word"] for r in chain_stream.read_answers(spark, out).collect()}
     assert got == {1: "b", 2: "c", 3: "słowo", 4: "słowo", 5: "słowo", 6: "słowo"}
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed):
+    import random
+
+    rnd = random.Random(seed)
+    # made-up feed: three poems, one hot; words shuffled slightly out of seq order, some redelivered
+    feed = []
+    seqs = {"hot": 0, "a": 0, "b": 0}
+    for i in range(260):
+        poem = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
+        seqs[poem] += rnd.randint(1, 3)
+        word = rnd.choice(["x", "y z", "  w ", "", None, "q"])
+        feed.append((1000 + i, poem, seqs[poem], word))
+    for _ in range(25):
+        i = rnd.randrange(len(feed) - 3)
+        feed[i], feed[i + rnd.randint(1, 3)] = feed[i + rnd.randint(1, 3)], feed[i]
+    for _ in range(10):
+        feed.insert(rnd.randrange(len(feed)), rnd.choice(feed))
+    cuts = sorted(rnd.sample(range(1, len(feed)), 4))
+    batches = [feed[a:b] for a, b in zip([0] + cuts, cuts + [len(feed)])]
+    packer = packing_stream.PoemPacker(str(tmp_path / "state"), "arrival_id", ["seq"],
+                                       lambda b: b.select("poem", "arrival_id", "seq", "word"), chunk_width=7)
+    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, packer, c),
+         restart_after=2)
+    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, packer).collect()}
+    assert got == _brute_pack(feed)
