@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomstat.operators.ordering import number_rows
 from loomstat.operators.packing import LINE_WIDTH, pack_numbered, split_tokens
-from loomstat.streaming.sinks import latest_by_key, read_log, write_epoch
+from loomstat.streaming.sinks import compact, latest_by_key, read_log, write_epoch
 
 
 class PoemPacker:
@@ -52,7 +52,7 @@ class PoemPacker:
 
     def __init__(self, state_dir: str, id_col: str, order: list[str],
                  to_words: Callable[[DataFrame], DataFrame], base: DataFrame | None = None,
-                 chunk_width: int = 1 << 20, width: int = LINE_WIDTH):
+                 chunk_width: int = 1 << 20, width: int = LINE_WIDTH, compact_every: int = 8):
         self.state_dir = state_dir.rstrip("/")
         self.id_col = id_col
         self.order = list(dict.fromkeys([*order, id_col]))
@@ -60,6 +60,7 @@ class PoemPacker:
         self.base = base
         self.chunk_width = chunk_width
         self.width = width
+        self.compact_every = compact_every
 
     @property
     def tokens_table(self) -> str:
@@ -89,6 +90,7 @@ class PoemPacker:
         summary = latest_by_key(spark, self.summary_table, ["poem"], before=epoch_id)
         if summary is None:
             summary = spark.createDataFrame([], new.select("poem", F.lit(0).cast("bigint").alias("n_tokens"),
+                                                           F.col("_key").alias("epoch_kmax"),
                                                            F.col("_key").alias("max_key"),
                                                            F.array().cast("array<string>").alias("tail")).schema)
         state = touched.join(summary, "poem", "left")
@@ -117,7 +119,14 @@ class PoemPacker:
         start_app = app.select("poem", F.col("n_tokens").cast("bigint").alias("_c"))
         # late words: stored tokens from the first new key on are renumbered with the new ones
         lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens")
-        old = read_log(spark, self.tokens_table, before=epoch_id)
+        # only epochs that stored a key at or after a late poem's first new key are read
+        has_late = state.where(F.col("_case") == "late").limit(1).count() > 0
+        history = read_log(spark, self.summary_table, before=epoch_id) if has_late else None
+        needed = []
+        if history is not None:
+            reach = history.join(lt, "poem").where(F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
+            needed = [r["epoch"] for r in reach.collect()]  # at most one row per epoch
+        old = read_log(spark, self.tokens_table, only=needed) if needed else None
         start_late = lt.select("poem", F.lit(0).cast("bigint").alias("_c")).where(F.lit(False))
         if old is not None:
             shifted = old.join(lt, "poem").where(F.col("_key") >= F.col("_kmin"))
@@ -154,12 +163,15 @@ class PoemPacker:
             "poem", F.when(F.col("n_words") < w, F.split(F.col("line"), " ")).otherwise(
                 F.array().cast("array<string>")).alias("tail"))
         new_summary = totals.join(last, "poem", "left").select(
-            "poem", "n_tokens",
+            "poem", "n_tokens", F.col("_kmax").alias("epoch_kmax"),
             F.when(F.col("max_key").isNull() | (F.col("_kmax") > F.col("max_key")), F.col("_kmax"))
             .otherwise(F.col("max_key")).alias("max_key"),
             F.coalesce(F.col("tail"), F.array().cast("array<string>")).alias("tail"))
         write_epoch(new_summary, self.summary_table, epoch_id)
         state.unpersist()
+        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
+            compact(spark, self.summary_table, ["poem"], epoch_id)
+            compact(spark, self.lines_table, ["poem", "line_no"], epoch_id)
 
 
 def start_packing(stream: DataFrame, packer: PoemPacker, checkpoint: str, available_now: bool = True,
