@@ -61,6 +61,25 @@ def count_words_in_folder(spark: SparkSession, folder: str, out_dir: str, normal
     return read_count_report(spark, out_dir, "word_count_*.txt")
 
 
+def count_characters_in_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Total characters over every line of every file under ``folder`` (subfolders
+    included), written as 'Total number of characters: N' to a ``character_count_*.txt``
+    part file; returns ``n_chars`` read back."""
+    total = line_and_char_totals(read_lines(spark, folder)).select("n_chars")
+    return _write_character_total(spark, total, out_dir)
+
+
+def count_lines_and_characters_in_folder(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """``n_lines, n_chars`` over every line of every file under ``folder``, in one pass."""
+    lines = read_lines(spark, folder)
+    row = line_and_char_totals(lines).first()
+    if show:
+        print(f"Number of lines: {row['n_lines']}")
+        print(f"Number of characters: {row['n_chars']}")
+        lines.select("value").show(5, truncate=False)
+    return spark.createDataFrame([(row["n_lines"], row["n_chars"])], "n_lines bigint, n_chars bigint")
+
+
 def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw token counts (case and punctuation kept) written as 'token n' part files;
     returns ``word, n`` read back.  Tokens hold no white space, so the count
@@ -76,6 +95,10 @@ def character_count_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     to a ``character_count_*.txt`` part file; returns ``n_chars`` read back."""
     out = out_dir or scratch_dir(spark, "character_count")
     total = line_and_char_totals(_lines(spark, tables_dir)).select("n_chars")
+    return _write_character_total(spark, total, out)
+
+
+def _write_character_total(spark: SparkSession, total: DataFrame, out: str) -> DataFrame:
     sentence = total.select(F.concat(F.lit("Total number of characters: "), F.col("n_chars").cast("string")).alias("value"))
     write_lines(sentence.coalesce(1), out, prefix="character_count_", suffix=".txt")
     back = read_lines(spark, out, glob="character_count_*.txt")

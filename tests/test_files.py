@@ -35,3 +35,19 @@ def test_whole_files_keep_line_breaks(spark, tmp_path):
     (folder / "p1.html").write_bytes("<p>a\r\nb</p>\n".encode())
     rows = read_whole_files(spark, str(folder), glob="*.html").collect()
     assert [(r["file_name"], r["value"]) for r in rows] == [("p1.html", "<p>a\r\nb</p>\n")]
+
+
+def test_folder_jobs_read_subfolders(spark, tmp_path):
+    from loomstat.plans.text_jobs import (
+        count_characters_in_folder, count_lines_and_characters_in_folder, count_words_in_folder,
+    )
+
+    folder = tmp_path / "corpus"
+    (folder / "shelf" / "deeper").mkdir(parents=True)
+    (folder / "a.txt").write_text("Red red, RED!\nit's up\n")
+    (folder / "shelf" / "deeper" / "b.txt").write_text("ŻÓŁĆ  été\r\n\n")
+    words = {r["word"]: r["n"] for r in count_words_in_folder(spark, str(folder), str(tmp_path / "w")).collect()}
+    assert words == {"red": 3, "its": 1, "up": 1, "żółć": 1, "été": 1}
+    row = count_lines_and_characters_in_folder(spark, str(folder), show=False).first()
+    assert (row["n_lines"], row["n_chars"]) == (4, 13 + 7 + 9 + 0)
+    assert count_characters_in_folder(spark, str(folder), str(tmp_path / "c")).first()["n_chars"] == 29
