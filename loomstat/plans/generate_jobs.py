@@ -17,7 +17,7 @@ from loomstat.operators import generate as G
 from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.regression import exact_coefficients, exact_sums, fit
 from loomstat.session import hadoop_fs, scratch_dir
-from loomstat.sources.sample_files import parse_sample_lines
+from loomstat.sources.sample_files import load_sample_folder
 from loomstat.sources.tables import read_table
 from loomstat.sources.text_files import read_lines, write_lines
 
@@ -125,7 +125,7 @@ def regression_data_files_job(spark: SparkSession, tables_dir: str, out_dir: str
     # one writer per dataset, so each dataset becomes exactly one file
     lines.repartition("dataset").write.mode("overwrite").partitionBy("dataset").text(staged)
     _flatten_dataset_files(spark, staged, out)
-    loaded, _ = parse_sample_lines(read_sample_folder(spark, out))
+    loaded, _ = load_sample_folder(spark, out)
     stats = loaded.groupBy("dataset").agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
     return fit(loaded, by=["dataset"]).join(stats, "dataset").select(
         "dataset", "n", "min_x", "max_x", "intercept", "slope"
@@ -148,16 +148,5 @@ def _flatten_dataset_files(spark: SparkSession, staged: str, out: str) -> None:
     fs.delete(base, True)
 
 
-def read_sample_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the ``*.txt`` files directly in ``folder`` with 1-based line numbers:
-    ``file_name, line_no, value``.  Each file is read whole, so line numbers are exact."""
-    files = spark.read.option("pathGlobFilter", "*.txt").text(folder, wholetext=True)
-    files = files.select(F.col("_metadata.file_name").alias("file_name"), "value")
-    split = F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")
-    return files.select("file_name", F.posexplode(split).alias("idx", "value")).select(
-        "file_name", (F.col("idx") + 1).cast("bigint").alias("line_no"), "value"
-    )
-
-
 # Expected-result SQL (DuckDB dialect) for the one generator-free job above.
 LITERAL_PEOPLE_TABLE_SQL = "SELECT c_custkey::BIGINT AS id, c_name AS name FROM customer"

@@ -132,7 +132,9 @@ def sample_files_write(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or scratch_dir(spark, "sample_files_write")
     points = _points(spark, tables_dir).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     lines = points.select("dataset", F.concat_ws(" ", F.col("x").cast("string"), F.col("y").cast("string")).alias("value"))
-    lines.write.mode("overwrite").partitionBy("dataset").text(out)
+    # rebalance: few files per dataset folder, while adaptive execution still
+    # splits a dataset that holds a large share of the rows over several tasks
+    lines.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").text(out)
     back = spark.read.schema("value string, dataset string").text(out)
     parts = F.split("value", " ")
     return back.select("dataset", F.element_at(parts, 1).cast("double").alias("x"), F.element_at(parts, 2).cast("double").alias("y"))
