@@ -15,12 +15,12 @@ from loomstat.streaming.sinks import latest_by_key, upsert_writer
 
 
 def start_fits(points: DataFrame, checkpoint: str, table: str, by: list[str] = ("dataset",),
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
     """Keep ``by, n, intercept, slope`` current; groups without a usable pair are left out."""
     by = list(by)
     fits = fit(points, by=by).where(F.col("n") > 0)
     writer = fits.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(upsert_writer(table))
+    writer = writer.foreachBatch(upsert_writer(table, by, compact_every))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -120,11 +120,18 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(epoch_path(table, ids[-1]))
 
 
-def upsert_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each micro-batch's changed rows to an upsert log."""
+def upsert_writer(table: str, keys: list[str] | None = None, compact_every: int = 0) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending each micro-batch's changed rows to an upsert log.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th epoch also
+    writes a snapshot of the newest row per key, so readers never scan more
+    than that many epochs after it.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, table, epoch_id)
+        if keys and compact_every and (epoch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table, keys, epoch_id)
 
     return write
 

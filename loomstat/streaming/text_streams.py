@@ -11,11 +11,12 @@ from loomstat.streaming.sinks import latest_by_key, latest_snapshot, snapshot_wr
 
 
 def start_word_counts(lines: DataFrame, checkpoint: str, table: str, normalize: bool = True,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep ``word, n`` current; each micro-batch appends the counts that changed."""
+                      available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
+    """Keep ``word, n`` current; each micro-batch appends the counts that changed,
+    and every ``compact_every`` epochs the log is compacted into a snapshot."""
     counts = word_counts(lines, normalize=normalize)
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(upsert_writer(table))
+    writer = writer.foreachBatch(upsert_writer(table, ["word"], compact_every))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

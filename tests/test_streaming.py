@@ -22,10 +22,11 @@ LINE_SCHEMA = "value string"
 LINE_BATCHES = [[("Red red, RED!",), (None,)], [("it's up",), ("",)], [("red it's",), ("   ",)]]
 
 
-def test_word_counts_survive_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_word_counts_survive_restart(spark, tmp_path, compact_every):
     table = str(tmp_path / "counts")
     _run(spark, str(tmp_path), LINE_BATCHES, LINE_SCHEMA,
-         lambda s, c: text_streams.start_word_counts(s, c, table), restart_after=2)
+         lambda s, c: text_streams.start_word_counts(s, c, table, compact_every=compact_every), restart_after=2)
     got = {r["word"]: r["n"] for r in text_streams.read_word_counts(spark, table).collect()}
     all_rows = [r for b in LINE_BATCHES for r in b]
     exp = {r["word"]: r["n"] for r in word_counts(spark.createDataFrame(all_rows, LINE_SCHEMA)).collect()}
