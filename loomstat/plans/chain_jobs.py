@@ -26,6 +26,7 @@ from loomstat.operators.words import word_counts
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table, spread
 
+# acknowledgement text for one appended word ("Added word: ")
 ACK_PREFIX = "Dodano słowo: "
 
 
