@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import FALLBACK_WORD, TOKEN, nth_word, raw_tokens
+from loomstat.functions.text import FALLBACK_WORD, nth_word, raw_tokens
 
 CONTAINER_TAG = "div"
 CONTAINER_ID = "mw-content-text"
@@ -140,8 +140,3 @@ def referenced_pages(pages: DataFrame, requests: DataFrame, page_col: str = "pag
     used = requests.select(F.col(page_col).alias("page_id")).where(F.col("page_id").isNotNull()).distinct()
     return pages.join(used, "page_id", "left_semi")
 
-
-__all__ = [
-    "TOKEN", "ContainerText", "container_text", "page_text", "page_words", "page_word_arrays",
-    "answer_requests", "referenced_pages",
-]

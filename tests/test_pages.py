@@ -141,8 +141,6 @@ def test_page_word_frequencies_law(spark, sf_mid):
 
 
 def test_sampled_word_poem_packs_every_drawn_word(spark, sf_mid):
-    from loomstat.functions.text import raw_tokens
-    from loomstat.operators import pages as P
     from loomstat.operators.generate import integers
 
     lines = sorted(C.sampled_word_poem(spark, sf_mid).collect(), key=lambda r: r["line_no"])

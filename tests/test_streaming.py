@@ -1,7 +1,6 @@
 """Streams built from small tables written batch by batch, with a restart between runs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from loomstat.operators.words import word_counts
 from loomstat.streaming import chain_stream, packing_stream, regression_stream, text_streams
