@@ -99,55 +99,65 @@ class PoemPacker:
         # one row per touched poem, read by every branch below: computed once
         state = state.withColumn("_case", F.when(first, "first").when(late, "late").otherwise("append")).cache()
 
+        # how many touched poems fall in each case (at most three rows); branches
+        # without poems are left out of the plan altogether
+        cases = {r["_case"]: r["count"] for r in state.groupBy("_case").count().collect()}
+        if not cases:
+            state.unpersist()
+            return
         parts = []  # (poem, _pos, token) rows from the first position that changes
+        starts = []  # (poem, _c): position of each poem's first renumbered new token
         merge = new.select("poem", "_key", "token")
-        # first touch: base tokens, then the new ones
-        first_poems = state.where(F.col("_case") == "first").select("poem")
-        if self.base is not None:
-            base = self.base.join(first_poems, "poem", "left_semi")
-            parts.append(base.select("poem", (F.col("pos") - 1).alias("_pos"), F.col("word").alias("token")))
-            base_n = base.groupBy("poem").agg(F.count(F.lit(1)).alias("_c"))
-        else:
-            base_n = first_poems.select("poem", F.lit(0).cast("bigint").alias("_c")).where(F.lit(False))
-        start_first = first_poems.join(base_n, "poem", "left").select(
-            "poem", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("_c"))
-        # in-order arrivals: the open line's words, then the new ones
-        app = state.where(F.col("_case") == "append")
-        parts.append(app.select("poem", F.posexplode("tail").alias("_i", "token")).join(
-            app.select("poem", "n_tokens", F.size("tail").alias("_t")), "poem").select(
-            "poem", (F.col("n_tokens") - F.col("_t") + F.col("_i")).alias("_pos"), "token"))
-        start_app = app.select("poem", F.col("n_tokens").cast("bigint").alias("_c"))
-        # late words: stored tokens from the first new key on are renumbered with the new ones
-        lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens")
-        # only epochs that stored a key at or after a late poem's first new key are read
-        has_late = state.where(F.col("_case") == "late").limit(1).count() > 0
-        history = read_log(spark, self.summary_table, before=epoch_id) if has_late else None
-        needed = []
-        if history is not None:
+        base_n = spark.createDataFrame([], "poem string, _c bigint")
+        if cases.get("first"):
+            # first touch: base tokens, then the new ones
+            first_poems = state.where(F.col("_case") == "first").select("poem")
+            if self.base is not None:
+                base = self.base.join(first_poems, "poem", "left_semi")
+                parts.append(base.select("poem", (F.col("pos") - 1).alias("_pos"), F.col("word").alias("token")))
+                base_n = base.groupBy("poem").agg(F.count(F.lit(1)).cast("bigint").alias("_c"))
+            starts.append(first_poems.join(base_n, "poem", "left").select(
+                "poem", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("_c")))
+        if cases.get("append"):
+            # in-order arrivals: the open line's words, then the new ones
+            app = state.where(F.col("_case") == "append")
+            parts.append(app.select("poem", "n_tokens", F.size("tail").alias("_t"),
+                                    F.posexplode("tail").alias("_i", "token")).select(
+                "poem", (F.col("n_tokens") - F.col("_t") + F.col("_i")).alias("_pos"), "token"))
+            starts.append(app.select("poem", F.col("n_tokens").cast("bigint").alias("_c")))
+        if cases.get("late"):
+            # late words: stored tokens from the first new key on are renumbered with the
+            # new ones; only epochs that stored a key at or after that key are read
+            lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens")
+            history = read_log(spark, self.summary_table, before=epoch_id)
             reach = history.join(lt, "poem").where(F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
             needed = [r["epoch"] for r in reach.collect()]  # at most one row per epoch
-        old = read_log(spark, self.tokens_table, only=needed) if needed else None
-        start_late = lt.select("poem", F.lit(0).cast("bigint").alias("_c")).where(F.lit(False))
-        if old is not None:
-            shifted = old.join(lt, "poem").where(F.col("_key") >= F.col("_kmin"))
-            merge = merge.unionByName(shifted.select("poem", "_key", "token"))
-            moved = shifted.groupBy("poem").agg(F.count(F.lit(1)).alias("_moved"))
-            start_late = lt.join(moved, "poem", "left").select(
-                "poem", (F.col("n_tokens") - F.coalesce(F.col("_moved"), F.lit(0))).cast("bigint").alias("_c"))
-            current = latest_by_key(spark, self.lines_table, ["poem", "line_no"], before=epoch_id)
-            if current is not None:
-                open_line = start_late.select(
-                    "poem", (F.floor(F.col("_c") / w) + 1).cast("bigint").alias("line_no"),
-                    (F.col("_c") % w).alias("_keep"), (F.col("_c") - F.col("_c") % w).alias("_l0"))
-                kept = current.join(open_line, ["poem", "line_no"]).select(
-                    "poem", "_keep", "_l0", F.posexplode(F.split(F.col("line"), " ")).alias("_i", "token"))
-                parts.append(kept.where(F.col("_i") < F.col("_keep")).select(
-                    "poem", (F.col("_l0") + F.col("_i")).alias("_pos"), "token"))
-        starts = start_first.unionByName(start_app).unionByName(start_late)
+            old = read_log(spark, self.tokens_table, only=needed) if needed else None
+            if old is None:
+                starts.append(lt.select("poem", F.col("n_tokens").cast("bigint").alias("_c")))
+            else:
+                shifted = old.join(lt, "poem").where(F.col("_key") >= F.col("_kmin"))
+                merge = merge.unionByName(shifted.select("poem", "_key", "token"))
+                moved = shifted.groupBy("poem").agg(F.count(F.lit(1)).alias("_moved"))
+                start_late = lt.join(moved, "poem", "left").select(
+                    "poem", (F.col("n_tokens") - F.coalesce(F.col("_moved"), F.lit(0))).cast("bigint").alias("_c"))
+                starts.append(start_late)
+                current = latest_by_key(spark, self.lines_table, ["poem", "line_no"], before=epoch_id)
+                if current is not None:
+                    open_line = start_late.select(
+                        "poem", (F.floor(F.col("_c") / w) + 1).cast("bigint").alias("line_no"),
+                        (F.col("_c") % w).alias("_keep"), (F.col("_c") - F.col("_c") % w).alias("_l0"))
+                    kept = current.join(open_line, ["poem", "line_no"]).select(
+                        "poem", "_keep", "_l0", F.posexplode(F.split(F.col("line"), " ")).alias("_i", "token"))
+                    parts.append(kept.where(F.col("_i") < F.col("_keep")).select(
+                        "poem", (F.col("_l0") + F.col("_i")).alias("_pos"), "token"))
+        start_all = starts[0]
+        for st in starts[1:]:
+            start_all = start_all.unionByName(st)
 
         chunk = [F.floor(F.col("_key")[self.order[0]] / F.lit(self.chunk_width))]
         numbered = number_rows(merge, [F.col("_key")], ["poem"], chunk, name="_rank")
-        parts.append(numbered.join(starts, "poem").select("poem", (F.col("_c") + F.col("_rank")).alias("_pos"), "token"))
+        parts.append(numbered.join(start_all, "poem").select("poem", (F.col("_c") + F.col("_rank")).alias("_pos"), "token"))
         seq = parts[0]
         for p in parts[1:]:
             seq = seq.unionByName(p)
