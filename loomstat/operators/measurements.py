@@ -38,3 +38,17 @@ def keep_labels(series_rows: DataFrame, substrings: list[str], col: str = "label
     for s in substrings:
         cond = cond | F.col(col).contains(s)
     return series_rows.where(cond)
+
+
+def speedup(mean_rows: DataFrame, baseline_label: str, keys: list[str] | tuple = ("python_version", "dataset")) -> DataFrame:
+    """Each method's speed-up over ``baseline_label`` on the same keys:
+    ``keys, label, mean_seconds, baseline_seconds, speedup = baseline / mean``.
+
+    The baseline is one row per key, joined back to every method of that key;
+    a key without a baseline measurement gives null speed-ups.
+    """
+    keys = list(keys)
+    base = mean_rows.where(F.col("label") == baseline_label).select(*keys, F.col("mean_seconds").alias("baseline_seconds"))
+    joined = mean_rows.join(base, keys, "left")
+    ratio = F.when(F.col("mean_seconds") > 0, F.col("baseline_seconds") / F.col("mean_seconds"))
+    return joined.select(*keys, "label", "mean_seconds", "baseline_seconds", ratio.alias("speedup"))

@@ -13,6 +13,8 @@ from loomstat.sources.tables import read_table
 PARALLEL_LABELS = ["threads", "processes"]
 # labels kept for the comparison chart: two-worker variants and the two single-worker methods
 COMPARISON_LABELS = ["2 threads", "2 processes", "OlsLoop", "OlsVector"]
+# the sequential method every speed-up is measured against
+BASELINE_LABEL = "OlsLoop"
 
 
 def measurement_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +51,13 @@ def comparison_series_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.keep_labels(measurement_series(spark, tables_dir), COMPARISON_LABELS)
 
 
+def measurement_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``python_version, dataset, label, mean_seconds, baseline_seconds, speedup``: how many
+    times faster each fit method ran than the sequential loop on the same Python version
+    and dataset."""
+    return M.speedup(measurement_means(spark, tables_dir), BASELINE_LABEL)
+
+
 # Expected-result SQL (DuckDB dialect) over a view named timings; tests compare with it.
 MEASUREMENT_MEANS_SQL = """
 SELECT python_version, label, dataset, count(*)::BIGINT AS n, avg(seconds) AS mean_seconds
@@ -71,3 +80,10 @@ COMPARISON_SERIES_FILTER_SQL = (
     f"SELECT * FROM ({MEASUREMENT_SERIES_SQL}) WHERE contains(label, '2 threads') OR contains(label, '2 processes') "
     "OR contains(label, 'OlsLoop') OR contains(label, 'OlsVector')"
 )
+MEASUREMENT_SPEEDUP_SQL = f"""
+WITH m AS ({MEASUREMENT_MEANS_SQL}),
+b AS (SELECT python_version, dataset, mean_seconds AS baseline_seconds FROM m WHERE label = 'OlsLoop')
+SELECT m.python_version, m.dataset, m.label, m.mean_seconds, b.baseline_seconds,
+       CASE WHEN m.mean_seconds > 0 THEN b.baseline_seconds / m.mean_seconds END AS speedup
+FROM m LEFT JOIN b USING (python_version, dataset)
+"""

@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows
     ("measurement_series_json", J.MEASUREMENT_SERIES_JSON_SQL),
     ("parallel_series_filter", J.PARALLEL_SERIES_FILTER_SQL),
     ("comparison_series_filter", J.COMPARISON_SERIES_FILTER_SQL),
+    ("measurement_speedup", J.MEASUREMENT_SPEEDUP_SQL),
 ])
 def test_measurement_jobs_match_reference_sql(spark, sf_mid, job, sql):
     assert_same_rows(getattr(J, job)(spark, sf_mid), sf_mid, sql, rel=1e-12)
@@ -32,3 +33,11 @@ def test_duplicates_once_nulls_ignored_and_series_order(spark):
 def test_label_filter_is_case_sensitive(spark):
     df = spark.createDataFrame([("OlsThreads (4 Threads)",), ("olsthreads (4 threads) ",), ("OlsLoop",)], "label string")
     assert [r[0] for r in M.keep_labels(df, J.PARALLEL_LABELS).collect()] == ["olsthreads (4 threads) "]
+
+
+def test_speedup_against_the_loop(spark):
+    rows = [("3.8", "OlsLoop", "100", 1, 4.0), ("3.8", "OlsThreads (2 threads)", "100", 1, 2.0),
+            ("3.8", "OlsThreads (2 threads)", "1000", 1, 1.0)]
+    means = spark.createDataFrame(rows, "python_version string, label string, dataset string, n bigint, mean_seconds double")
+    got = {(r["label"], r["dataset"]): r["speedup"] for r in M.speedup(means, "OlsLoop").collect()}
+    assert got == {("OlsLoop", "100"): 1.0, ("OlsThreads (2 threads)", "100"): 2.0, ("OlsThreads (2 threads)", "1000"): None}
