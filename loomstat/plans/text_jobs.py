@@ -24,8 +24,11 @@ from loomstat.sources.text_files import list_files, read_lines, write_lines
 LINES = "text_lines"
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LINES))
+def _lines(spark: SparkSession, tables_dir: str, tokenize: bool = False) -> DataFrame:
+    """The line table; spread over the cluster when its lines will be tokenized
+    (regular-expression work worth parallelising even for a small table)."""
+    lines = read_table(spark, tables_dir, LINES)
+    return spread(lines) if tokenize else lines
 
 
 def count_report(counts: DataFrame, sep: str = ": ") -> DataFrame:
@@ -49,7 +52,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Normalised word counts written as 'word: n' lines (n descending, then word) to
     ``word_count_*.txt`` part files; returns ``word, n`` read back from them."""
     out = out_dir or scratch_dir(spark, "word_count")
-    counts = word_counts(_lines(spark, tables_dir))
+    counts = word_counts(_lines(spark, tables_dir, tokenize=True))
     write_lines(count_report(counts), out, prefix="word_count_", suffix=".txt")
     return read_count_report(spark, out, "word_count_*.txt")
 
@@ -85,7 +88,7 @@ def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     returns ``word, n`` read back.  Tokens hold no white space, so the count
     is whatever follows the last space."""
     out = out_dir or scratch_dir(spark, "raw_word_count")
-    counts = word_counts(_lines(spark, tables_dir), normalize=False)
+    counts = word_counts(_lines(spark, tables_dir, tokenize=True), normalize=False)
     write_lines(count_report(counts, " "), out, prefix="raw_word_count_", suffix=".txt")
     return read_count_report(spark, out, "raw_word_count_*.txt", " ")
 
@@ -118,12 +121,12 @@ def line_and_character_count_job(spark: SparkSession, tables_dir: str, show: boo
 
 def top_words_report(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``rank, word, n, line``: the k most frequent normalised words as 'word: n' lines."""
-    return top_words(word_counts(_lines(spark, tables_dir)), k)
+    return top_words(word_counts(_lines(spark, tables_dir, tokenize=True)), k)
 
 
 def word_frequencies_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_path, word, n``: normalised word counts per source file."""
-    return word_counts(_lines(spark, tables_dir), by=["file_path"])
+    return word_counts(_lines(spark, tables_dir, tokenize=True), by=["file_path"])
 
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -143,12 +146,12 @@ def allowed_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``distinct_words``: HyperLogLog estimate of the distinct normalised words."""
-    return vocabulary_size(tokens(_lines(spark, tables_dir)))
+    return vocabulary_size(tokens(_lines(spark, tables_dir, tokenize=True)))
 
 
 def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``word, n_est``: sketch-based k most frequent normalised words."""
-    return approx_top_words(tokens(_lines(spark, tables_dir)), k)
+    return approx_top_words(tokens(_lines(spark, tables_dir, tokenize=True)), k)
 
 
 def text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -189,7 +192,7 @@ def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5, line
     number), and files are cut into chunks of ``lines_per_chunk`` lines so a
     very large file is numbered by many tasks.
     """
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, tokenize=True)
     toks = lines.select("file_path", "line_no", "line_id", F.posexplode(raw_tokens("value")).alias("tidx", "token"))
     chunk = [F.col("file_path"), F.floor(F.col("line_no") / F.lit(lines_per_chunk))]
     numbered = number_rows(toks, [F.col("line_no"), F.col("line_id"), F.col("tidx")], by=[], chunk=chunk, name="_pos")
