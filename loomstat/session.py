@@ -16,13 +16,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local one only when unset."""
+    """The session's checkpoint directory.
+
+    When none is set, a local session (tests, a laptop) gets a fresh temporary
+    one; a cluster session must name shared storage in ``spark.checkpoint.dir``,
+    since a folder local to the driver is not visible to executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder, or pass out_dir to the job")
         configured = tempfile.mkdtemp(prefix="loomstat-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
