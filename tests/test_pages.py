@@ -21,6 +21,13 @@ CASES = [
     ('<div id="c"><p>open<li>item', "open item"),
     ('<div id="c">   </div>', ""),
     (None, None),
+    # made-up page fragments in the shapes stored pages take
+    ("<div ID='c'><div><table><tr><td>t1<td>t2</table></div>after", "t1 t2 after"),
+    ('<div id="x" id="c">shadowed</div><div id="c">real</div>', "real"),
+    ('<div id="c">a &lt;b&gt; &amp c &copy d &notanentity; AT&T</div>', "a <b> & c © d ¬anentity; AT&T"),
+    ('<div id="c">x<script>var s = "<div>";</script>y</div>z', "x y"),
+    ('<div id="c">\u00a0\tspaced\n  words\u3000</div>', "spaced\n  words"),
+    ('<!-- <div id="c">hidden</div> --><div id="c">shown</div>', "shown"),
 ]
 
 
