@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import FALLBACK_WORD, nth_word, raw_tokens
+from loomstat.functions.text import FALLBACK_WORD, raw_tokens
 
 CONTAINER_TAG = "div"
 CONTAINER_ID = "mw-content-text"
@@ -117,22 +117,36 @@ def page_words(texts: DataFrame, id_col: str = "page_id") -> DataFrame:
     )
 
 
-def page_word_arrays(texts: DataFrame, id_col: str = "page_id") -> DataFrame:
-    """``id_col, words``: the word array of each page."""
-    return texts.select(id_col, raw_tokens("text").alias("words"))
+def page_word_counts(index: DataFrame, id_col: str = "page_id") -> DataFrame:
+    """``id_col, n_words`` from a word index (``page_words`` output); pages without words are absent."""
+    return index.groupBy(id_col).agg(F.max("pos").alias("n_words"))
 
 
-def answer_requests(requests: DataFrame, words: DataFrame, n_col: str = "n", page_col: str = "page_id",
-                    fallback: str = FALLBACK_WORD) -> DataFrame:
-    """Add ``word``: the n-th word of the request's page, the last word when n is out of
-    range, ``fallback`` when the page is missing or has no words or n is null.
+def answer_requests(requests: DataFrame, index: DataFrame, counts: DataFrame | None = None,
+                    n_col: str = "n", page_col: str = "page_id", fallback: str = FALLBACK_WORD) -> DataFrame:
+    """Add ``word``: the n-th word (from 1) of the request's page; the last word when n
+    is below 1 or beyond the page; ``fallback`` when the page is missing or has no
+    words, or n is null.
 
-    The page side is one row per page; adaptive execution splits a page that
-    many requests hit (skew join) or broadcasts the page side when small.
+    Requests first join the small per-page word counts to fix the position they
+    want, then join the word index on (page, position), so each request carries
+    one word through the join, never its page's whole word list.  A page many
+    requests ask for is split by adaptive skew handling, or the count table is
+    broadcast when small.
     """
-    w = words.select(F.col("page_id").alias("_pid"), F.col("words").alias("_words"))
-    j = requests.join(w, requests[page_col] == w["_pid"], "left")
-    return j.withColumn("word", nth_word("_words", n_col, fallback)).drop("_pid", "_words")
+    counts = counts if counts is not None else page_word_counts(index)
+    c = counts.select(F.col("page_id").alias("_pid"), F.col("n_words").alias("_c"))
+    n = F.col(n_col)
+    want = (
+        F.when(n.isNull() | F.col("_c").isNull(), F.lit(None).cast("bigint"))
+        .when((n >= 1) & (n <= F.col("_c")), n.cast("bigint"))
+        .otherwise(F.col("_c").cast("bigint"))
+    )
+    placed = requests.join(c, requests[page_col] == c["_pid"], "left").withColumn("_want", want)
+    w = index.select(F.col("page_id").alias("_wpid"), F.col("pos").alias("_wpos"), F.col("word").alias("_word"))
+    joined = placed.join(w, (placed["_pid"] == w["_wpid"]) & (placed["_want"] == w["_wpos"]), "left")
+    return joined.withColumn("word", F.coalesce(F.col("_word"), F.lit(fallback))).drop(
+        "_pid", "_c", "_want", "_wpid", "_wpos", "_word")
 
 
 def referenced_pages(pages: DataFrame, requests: DataFrame, page_col: str = "page_id") -> DataFrame:

@@ -53,10 +53,19 @@ def page_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(page_text(spark, tables_dir), col="text")
 
 
-def answered_requests(requests: DataFrame, pages: DataFrame, fallback: str = FALLBACK_WORD) -> DataFrame:
-    """Requests with ``word``: the n-th word of the page each received (see ``nth_word``)."""
+def answered_requests(requests: DataFrame, pages: DataFrame, fallback: str = FALLBACK_WORD,
+                      work_dir: str | None = None) -> DataFrame:
+    """Requests with ``word``: the n-th word of the page each received (see ``answer_requests``).
+
+    The pages some request uses are parsed once into a word index, written as a
+    Parquet table under ``work_dir`` (a fresh folder under the checkpoint
+    directory by default); both the per-page counts and the word lookup read it.
+    """
+    spark = requests.sparkSession
+    path = (work_dir or scratch_dir(spark, "page_words")).rstrip("/") + "/index"
     texts = P.page_text(P.referenced_pages(pages, requests))
-    return P.answer_requests(requests, P.page_word_arrays(texts), fallback=fallback)
+    P.page_words(texts).write.mode("overwrite").parquet(path)
+    return P.answer_requests(requests, spark.read.parquet(path), fallback=fallback)
 
 
 def request_nth_word(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +198,7 @@ def store_answers(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     many steps use the words.
     """
     req = _requests(spark, tables_dir).select("request_id", "chain_group", "poem", "page_id", "n")
-    answered_requests(req, _pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    answered_requests(req, _pages(spark, tables_dir), work_dir=path + "_pages").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -323,7 +332,7 @@ def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42, out_
     drawn_n = integers(_requests(spark, tables_dir).select("request_id"), 0, 200, id_col="request_id", seed=seed)
     req = drawn_pages.join(drawn_n, "request_id")
     path = (out_dir or scratch_dir(spark, "sampled_word_poem")).rstrip("/") + "/answers"
-    answered_requests(req, _pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    answered_requests(req, _pages(spark, tables_dir), work_dir=path + "_pages").write.mode("overwrite").parquet(path)
     toks = split_tokens(spark.read.parquet(path), "word", keep=["request_id"])
     width = chunk_width(_requests(spark, tables_dir), "request_id")
     numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], [F.floor(F.col("request_id") / F.lit(width))], name="_pos")

@@ -13,13 +13,14 @@ from loomstat.operators import pages as P
 
 
 def store_page_words(pages: DataFrame, path: str) -> DataFrame:
-    """Parse every page once and store ``page_id, words``; returns the stored table."""
-    P.page_word_arrays(P.page_text(pages)).write.mode("overwrite").parquet(path)
+    """Parse every page once and store its word index ``page_id, pos, word``; returns the stored table."""
+    P.page_words(P.page_text(pages)).write.mode("overwrite").parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
 def answer_stream(requests: DataFrame, page_words: DataFrame) -> DataFrame:
-    """Requests (streaming) with their ``word``, by the n-th-word rules."""
+    """Requests (streaming) with their ``word``, by the n-th-word rules; both joins are
+    stream-static joins against the stored word index and its per-page counts."""
     return P.answer_requests(requests, page_words)
 
 

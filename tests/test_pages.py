@@ -164,3 +164,17 @@ def test_sampled_word_poem_packs_every_drawn_word(spark, sf_mid):
         word = FALLBACK_WORD if not words else words[n - 1] if 1 <= n <= len(words) else words[-1]
         expected.extend(word.split())
     assert " ".join(r["line"] for r in lines).split() == expected
+
+
+def test_answer_requests_follows_the_nth_word_rules(spark):
+    from loomstat.operators.pages import answer_requests
+
+    index_rows, req_rows = [], []
+    for i, (words, n, _) in enumerate(NTH):
+        for p, w in enumerate(words or []):
+            index_rows.append((i, p + 1, w))
+        req_rows.append((i, None if words is None else i, n))
+    index = spark.createDataFrame(index_rows, "page_id bigint, pos bigint, word string")
+    req = spark.createDataFrame(req_rows, "request_id bigint, page_id bigint, n bigint")
+    got = {r["request_id"]: r["word"] for r in answer_requests(req, index).collect()}
+    assert [got[i] for i in range(len(NTH))] == [e for _, _, e in NTH]

@@ -36,9 +36,11 @@ def test_keyed_packing_has_no_single_partition_exchange(spark, sf_small):
     assert not any(op in p for op in PYTHON_OPS)
 
 
-def test_pages_parsed_by_one_python_pass(spark, sf_small):
+def test_pages_parsed_once_and_answers_need_no_python(spark, sf_small):
+    # parsing runs once, into the stored word index, before the answers are planned
     p = plan(C.request_nth_word(spark, sf_small))
-    assert p.count("MapInPandas") == 1
+    assert not any(op in p for op in PYTHON_OPS)
+    assert plan(C.page_text(spark, sf_small)).count("MapInPandas") == 1
 
 
 def test_fits_are_partial_aggregates(spark, sf_small):

@@ -98,7 +98,7 @@ def test_packing_after_base_tokens(spark, tmp_path):
 
 
 def test_answers_stream_exactly_once(spark, tmp_path):
-    words = spark.createDataFrame([(10, ["a", "b", "c"]), (11, [])], "page_id bigint, words array<string>")
+    words = spark.createDataFrame([(10, 1, "a"), (10, 2, "b"), (10, 3, "c")], "page_id bigint, pos bigint, word string")
     schema = "request_id bigint, page_id bigint, n bigint"
     batches = [[(1, 10, 2), (2, 10, 0)], [(3, 11, 1), (4, None, 1), (5, 99, 1), (6, 10, None)]]
     out = str(tmp_path / "answers")
