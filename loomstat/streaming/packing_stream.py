@@ -52,7 +52,8 @@ class PoemPacker:
 
     def __init__(self, state_dir: str, id_col: str, order: list[str],
                  to_words: Callable[[DataFrame], DataFrame], base: DataFrame | None = None,
-                 chunk_width: int = 1 << 20, width: int = LINE_WIDTH, compact_every: int = 8):
+                 chunk_width: int = 1 << 20, width: int = LINE_WIDTH, compact_every: int = 8,
+                 recent_epochs: int = 16):
         self.state_dir = state_dir.rstrip("/")
         self.id_col = id_col
         self.order = list(dict.fromkeys([*order, id_col]))
@@ -61,6 +62,7 @@ class PoemPacker:
         self.chunk_width = chunk_width
         self.width = width
         self.compact_every = compact_every
+        self.recent_epochs = recent_epochs
 
     @property
     def tokens_table(self) -> str:
@@ -89,10 +91,12 @@ class PoemPacker:
             F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"), F.count(F.lit(1)).alias("_new"))
         summary = latest_by_key(spark, self.summary_table, ["poem"], before=epoch_id)
         if summary is None:
-            summary = spark.createDataFrame([], new.select("poem", F.lit(0).cast("bigint").alias("n_tokens"),
-                                                           F.col("_key").alias("epoch_kmax"),
-                                                           F.col("_key").alias("max_key"),
-                                                           F.array().cast("array<string>").alias("tail")).schema)
+            summary = spark.createDataFrame([], new.select(
+                "poem", F.lit(0).cast("bigint").alias("n_tokens"), F.col("_key").alias("epoch_kmax"),
+                F.col("_key").alias("max_key"), F.array().cast("array<string>").alias("tail"),
+                F.array(F.struct(F.lit(0).alias("epoch"), F.col("_key").alias("kmax"))).alias("recent"),
+                F.col("_key").alias("older_kmax")).schema)
+        recent_type = summary.schema["recent"].dataType
         state = touched.join(summary, "poem", "left")
         first = F.col("n_tokens").isNull()
         late = ~first & (F.col("_kmin") < F.col("max_key"))
@@ -128,10 +132,20 @@ class PoemPacker:
         if cases.get("late"):
             # late words: stored tokens from the first new key on are renumbered with the
             # new ones; only epochs that stored a key at or after that key are read
-            lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens")
-            history = read_log(spark, self.summary_table, before=epoch_id)
-            reach = history.join(lt, "poem").where(F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
-            needed = [r["epoch"] for r in reach.collect()]  # at most one row per epoch
+            lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens", "recent", "older_kmax")
+            # each poem remembers its latest epochs with their largest keys, so the epochs
+            # to read back come from its own summary row; only a word older than all of
+            # them sends the search through the whole summary log
+            from_recent = lt.select("_kmin", F.explode("recent").alias("_r")).where(
+                F.col("_r.kmax") >= F.col("_kmin")).select(F.col("_r.epoch").alias("epoch")).distinct()
+            needed = {r["epoch"] for r in from_recent.collect()}  # at most one row per epoch
+            deep = lt.where(F.col("older_kmax").isNotNull() & (F.col("_kmin") <= F.col("older_kmax")))
+            if deep.limit(1).count() > 0:
+                history = read_log(spark, self.summary_table, before=epoch_id)
+                reach = history.join(deep.select("poem", "_kmin"), "poem").where(
+                    F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
+                needed |= {r["epoch"] for r in reach.collect()}
+            needed = sorted(needed)
             old = read_log(spark, self.tokens_table, only=needed) if needed else None
             if old is None:
                 starts.append(lt.select("poem", F.col("n_tokens").cast("bigint").alias("_c")))
@@ -166,17 +180,27 @@ class PoemPacker:
 
         written = spark.read.parquet(f"{self.lines_table}/epoch={epoch_id}")
         totals = state.join(base_n, "poem", "left").select(
-            "poem", "_kmax", "max_key",
+            "poem", "_kmax", "max_key", "recent", "older_kmax",
             (F.coalesce(F.col("n_tokens"), F.coalesce(F.col("_c"), F.lit(0))) + F.col("_new")).cast("bigint").alias("n_tokens"))
         last = written.join(totals.select("poem", "n_tokens"), "poem").where(
             F.col("line_no") == F.ceil(F.col("n_tokens") / w)).select(
             "poem", F.when(F.col("n_words") < w, F.split(F.col("line"), " ")).otherwise(
                 F.array().cast("array<string>")).alias("tail"))
+        keep = self.recent_epochs
+        seen = F.concat(F.coalesce(F.col("recent"), F.array().cast(recent_type)),
+                        F.array(F.struct(F.lit(int(epoch_id)).alias("epoch"), F.col("_kmax").alias("kmax"))))
+        n_seen = F.size(seen)
+        dropped = F.when(n_seen > keep, F.array_max(F.transform(
+            F.slice(seen, F.lit(1), n_seen - keep), lambda e: e["kmax"])))
+        older = F.when(F.col("older_kmax").isNull(), dropped).when(dropped.isNull(), F.col("older_kmax")).otherwise(
+            F.greatest(F.col("older_kmax"), dropped))
         new_summary = totals.join(last, "poem", "left").select(
             "poem", "n_tokens", F.col("_kmax").alias("epoch_kmax"),
             F.when(F.col("max_key").isNull() | (F.col("_kmax") > F.col("max_key")), F.col("_kmax"))
             .otherwise(F.col("max_key")).alias("max_key"),
-            F.coalesce(F.col("tail"), F.array().cast("array<string>")).alias("tail"))
+            F.coalesce(F.col("tail"), F.array().cast("array<string>")).alias("tail"),
+            F.when(n_seen > keep, F.slice(seen, n_seen - keep + 1, F.lit(keep))).otherwise(seen).alias("recent"),
+            older.alias("older_kmax"))
         write_epoch(new_summary, self.summary_table, epoch_id)
         state.unpersist()
         if self.compact_every and (epoch_id + 1) % self.compact_every == 0:

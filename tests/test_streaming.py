@@ -107,8 +107,8 @@ def test_answers_stream_exactly_once(spark, tmp_path):
     assert got == {1: "b", 2: "c", 3: "słowo", 4: "słowo", 5: "słowo", 6: "słowo"}
 
 
-@pytest.mark.parametrize("seed,compact_every", [(3, 2), (11, 8)])
-def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_every):
+@pytest.mark.parametrize("seed,compact_every,recent", [(3, 2, 1), (11, 8, 16), (5, 3, 2)])
+def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_every, recent):
     import random
 
     rnd = random.Random(seed)
@@ -129,7 +129,7 @@ def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_
     batches = [feed[a:b] for a, b in zip([0] + cuts, cuts + [len(feed)])]
     packer = packing_stream.PoemPacker(str(tmp_path / "state"), "arrival_id", ["seq"],
                                        lambda b: b.select("poem", "arrival_id", "seq", "word"), chunk_width=7,
-                                       compact_every=compact_every)
+                                       compact_every=compact_every, recent_epochs=recent)
     _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, packer, c),
          restart_after=3)
     got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, packer).collect()}
