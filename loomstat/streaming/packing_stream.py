@@ -4,7 +4,9 @@ State lives in tables under ``state_dir``, one folder per micro-batch (epoch):
 
 - ``tokens``: the streamed tokens of each epoch with their order key;
 - ``summary``: for each poem touched in an epoch, its token count, its
-  largest order key so far and the words of its open (last, unfilled) line;
+  largest order key so far, the words of its open (last, unfilled) line, its
+  latest epochs with the largest key each stored, and the largest key of all
+  older epochs;
 - ``lines``: the packed lines that changed in each epoch (an upsert log keyed
   by ``(poem, line_no)``).
 
@@ -16,9 +18,10 @@ Each micro-batch repacks only what can change:
   tokens extend the open line: only that line and the new ones are written,
   and no earlier token is read;
 - when some new token sorts before that key (a late word), the stored tokens
-  from the first new key onwards are read back and renumbered together with
-  the new ones, starting from the line that holds that position, so the late
-  word takes its place and shifts the words after it.
+  from the first new key onwards are read back, from the epochs the poem's
+  summary says hold such keys, and renumbered together with the new ones,
+  starting from the line that holds that position, so the late word takes its
+  place and shifts the words after it.
 
 So a micro-batch costs work in proportion to its new tokens plus, for late
 words only, the suffix they shift, never a whole hot poem.  Redeliveries are
