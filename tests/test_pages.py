@@ -178,3 +178,16 @@ def test_answer_requests_follows_the_nth_word_rules(spark):
     req = spark.createDataFrame(req_rows, "request_id bigint, page_id bigint, n bigint")
     got = {r["request_id"]: r["word"] for r in answer_requests(req, index).collect()}
     assert [got[i] for i in range(len(NTH))] == [e for _, _, e in NTH]
+
+
+def test_page_word_frequencies_against_python(spark, sf_mid):
+    import re
+    from collections import Counter
+
+    expected = Counter()
+    for _, html in _pages(sf_mid):
+        text = container_text(html)
+        if text:
+            expected.update(re.sub(r"[^\w\s]", "", text.lower()).split())
+    got = {r["word"]: r["n"] for r in C.page_word_frequencies(spark, sf_mid).collect()}
+    assert got == dict(expected)

@@ -134,3 +134,18 @@ def test_vocabulary_and_top_sketch_on_tiny_input(spark):
     words = spark.createDataFrame([("a",), ("a",), ("b",)], "word string")
     assert vocabulary_size(words).first()[0] == 2.0
     assert {tuple(r) for r in approx_top_words(words, 5).collect()} == {("a", 2.0), ("b", 1.0)}
+
+
+def test_word_count_against_python_unicode_rules(spark, sf_mid):
+    import re
+    from collections import Counter
+
+    import duckdb
+
+    values = duckdb.connect().execute(f"SELECT value FROM '{sf_mid}/text_lines.parquet'").fetchall()
+    expected = Counter()
+    for (v,) in values:
+        if v is not None:
+            expected.update(re.sub(r"[^\w\s]", "", v.lower()).split())
+    got = {r["word"]: r["n"] for r in T.word_count_job(spark, sf_mid).collect()}
+    assert got == dict(expected)
