@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# symbol sets the string generators draw from: ASCII letters, digits, and tokens' extra "!@#"
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DIGITS = "0123456789"
 ALNUM = LETTERS + DIGITS

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import FALLBACK_WORD, raw_tokens
 
+# the element that holds an article's text on the stored pages
 CONTAINER_TAG = "div"
 CONTAINER_ID = "mw-content-text"
 
