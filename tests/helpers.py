@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and tolerant row comparison."""
+"""Shared test helpers: DuckDB runs of expected-result SQL and tolerant row comparison."""
 
 from __future__ import annotations
 

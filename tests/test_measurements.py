@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows
     ("comparison_series_filter", J.COMPARISON_SERIES_FILTER_SQL),
     ("measurement_speedup", J.MEASUREMENT_SPEEDUP_SQL),
 ])
-def test_measurement_jobs_match_reference_sql(spark, sf_mid, job, sql):
+def test_measurement_jobs_match_expected_sql(spark, sf_mid, job, sql):
     assert_same_rows(getattr(J, job)(spark, sf_mid), sf_mid, sql, rel=1e-12)
 
 

@@ -68,7 +68,7 @@ def test_line_changes_apply_once_and_twice(spark):
     ("poem_words", C.POEM_WORDS_SQL),
     ("poem_lines_merge", C.POEM_LINES_MERGE_SQL),
 ])
-def test_packing_jobs_match_reference_sql(spark, sf_mid, job, sql):
+def test_packing_jobs_match_expected_sql(spark, sf_mid, job, sql):
     assert_same_rows(getattr(C, job)(spark, sf_mid), sf_mid, sql)
 
 

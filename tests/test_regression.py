@@ -107,7 +107,7 @@ def test_exact_fit_ignores_partitioning(spark):
     ("sample_files_fit", R.SAMPLE_FILES_FIT_SQL),
     ("sample_files_write", R.SAMPLE_FILES_WRITE_SQL),
 ])
-def test_regression_jobs_match_reference_sql(spark, sf_mid, job, sql):
+def test_regression_jobs_match_expected_sql(spark, sf_mid, job, sql):
     assert_same_rows(getattr(R, job)(spark, sf_mid), sf_mid, sql, rel=1e-6)
 
 

@@ -66,7 +66,7 @@ def test_top_words_ties_by_word(spark):
     ("text_round_trip", T.TEXT_ROUND_TRIP_SQL),
     ("pack_lines_global", T.PACK_LINES_GLOBAL_SQL),
 ])
-def test_text_jobs_match_reference_sql(spark, sf_small, job, sql):
+def test_text_jobs_match_expected_sql(spark, sf_small, job, sql):
     assert_same_rows(getattr(T, job)(spark, sf_small), sf_small, sql)
 
 
