@@ -140,10 +140,13 @@ class PoemPacker:
             # to read back come from its own summary row; only a word older than all of
             # them sends the search through the whole summary log
             from_recent = lt.select("_kmin", F.explode("recent").alias("_r")).where(
-                F.col("_r.kmax") >= F.col("_kmin")).select(F.col("_r.epoch").alias("epoch")).distinct()
-            needed = {r["epoch"] for r in from_recent.collect()}  # at most one row per epoch
+                F.col("_r.kmax") >= F.col("_kmin")).select(F.col("_r.epoch").alias("epoch"))
             deep = lt.where(F.col("older_kmax").isNotNull() & (F.col("_kmin") <= F.col("older_kmax")))
-            if deep.limit(1).count() > 0:
+            # one small job: the epochs named by recent entries, and -1 if some word is older than all
+            marks = from_recent.unionByName(deep.select(F.lit(-1).alias("epoch")).limit(1)).distinct()
+            needed = {r["epoch"] for r in marks.collect()}  # at most one row per epoch
+            if -1 in needed:
+                needed.discard(-1)
                 history = read_log(spark, self.summary_table, before=epoch_id)
                 reach = history.join(deep.select("poem", "_kmin"), "poem").where(
                     F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
