@@ -22,7 +22,8 @@ def split_tokens(df: DataFrame, col: str, keep: list[str] | tuple = (), name: st
     return df.select(*keep, F.posexplode(raw_tokens(col)).alias(idx, name))
 
 
-def pack_numbered(numbered: DataFrame, by: list[str] | tuple, pos: str = "pos", token: str = "token", width: int = LINE_WIDTH) -> DataFrame:
+def pack_numbered(numbered: DataFrame, by: list[str] | tuple, pos: str = "pos", token: str = "token",
+                  width: int = LINE_WIDTH) -> DataFrame:
     """Gather tokens with dense 0-based positions into lines: ``by, line_no, line, n_words``."""
     by = list(by)
     ordered = F.array_sort(F.collect_list(F.struct(F.col(pos).alias("p"), F.col(token).alias("t"))))
@@ -45,7 +46,8 @@ def pack_tokens(
     return pack_numbered(numbered, by, "_pos", token, width)
 
 
-def unpack_lines(lines: DataFrame, by: list[str], line_no: str = "line_no", line: str = "line", rows_per_chunk_lines: int = 10_000) -> DataFrame:
+def unpack_lines(lines: DataFrame, by: list[str], line_no: str = "line_no", line: str = "line",
+                 rows_per_chunk_lines: int = 10_000) -> DataFrame:
     """Split packed lines back into ordered words: ``by, pos (from 1), word``.
 
     Empty or blank lines give no words and leave no gap in ``pos``.

@@ -91,7 +91,8 @@ def page_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     numbered = number_rows(pages, [F.col("page_id")], [], [F.floor(F.col("page_id") / F.lit(width))], name="page_ix")
     total = pages.agg(F.count(F.lit(1)).alias("_p"))
     req = _requests(spark, tables_dir).select("request_id").crossJoin(total)
-    drawn = req.select("request_id", F.floor(uniform01(seed, "page", F.col("request_id")) * F.col("_p")).cast("bigint").alias("page_ix"))
+    page_ix = F.floor(uniform01(seed, "page", F.col("request_id")) * F.col("_p")).cast("bigint")
+    drawn = req.select("request_id", page_ix.alias("page_ix"))
     return drawn.join(numbered, "page_ix").select("request_id", "page_id")
 
 
@@ -262,7 +263,8 @@ def word_chain_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.explode(F.sequence((F.col("n_lines") - 1) * LINE_WIDTH, F.col("n_words") - 1)).alias("_pos"),
     ).where(F.col("_pos") >= 0)
     last = wanted.join(placed, ["poem", "_pos"]).groupBy("poem", "chain_group").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "token"))), lambda s: s["token"]), " ").alias("last_line")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "token"))), lambda s: s["token"]),
+                     " ").alias("last_line")
     )
     return state.join(last, ["poem", "chain_group"], "left").select(
         "chain_group", "poem", "n_words", "n_lines", "last_line"
@@ -335,5 +337,6 @@ def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42, out_
     answered_requests(req, _pages(spark, tables_dir), work_dir=path + "_pages").write.mode("overwrite").parquet(path)
     toks = split_tokens(spark.read.parquet(path), "word", keep=["request_id"])
     width = chunk_width(_requests(spark, tables_dir), "request_id")
-    numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], [F.floor(F.col("request_id") / F.lit(width))], name="_pos")
+    chunk = [F.floor(F.col("request_id") / F.lit(width))]
+    numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], chunk, name="_pos")
     return pack_numbered(numbered, [], "_pos", "token", LINE_WIDTH)

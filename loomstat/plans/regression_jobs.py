@@ -137,7 +137,8 @@ def sample_files_write(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").text(out)
     back = spark.read.schema("value string, dataset string").text(out)
     parts = F.split("value", " ")
-    return back.select("dataset", F.element_at(parts, 1).cast("double").alias("x"), F.element_at(parts, 2).cast("double").alias("y"))
+    return back.select("dataset", F.element_at(parts, 1).cast("double").alias("x"),
+                       F.element_at(parts, 2).cast("double").alias("y"))
 
 
 FIT_METHODS = {
@@ -178,7 +179,8 @@ def _store_versions(spark: SparkSession, store: str) -> list[str]:
     done = []
     for st in fs.listStatus(base):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        if st.isDirectory() and name.startswith("v=") and fs.exists(marker):
             done.append(name)
     return sorted(done)
 

@@ -28,7 +28,8 @@ def start_answers(requests: DataFrame, page_words: DataFrame, checkpoint: str, o
                   available_now: bool = True) -> StreamingQuery:
     """Append ``request_id, page_id, n, word`` to a Parquet folder, exactly once per request."""
     answers = answer_stream(requests, page_words).select("request_id", "page_id", "n", "word")
-    writer = answers.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", checkpoint)
+    writer = (answers.writeStream.format("parquet").outputMode("append")
+              .option("path", out).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

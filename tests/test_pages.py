@@ -155,7 +155,8 @@ def test_sampled_word_poem_packs_every_drawn_word(spark, sf_mid):
     assert all(r["n_words"] == 5 for r in lines[:-1]) and 1 <= lines[-1]["n_words"] <= 5
     # brute force: same draws, words looked up in Python, tokens in request order
     sample = {r["request_id"]: r["page_id"] for r in C.page_sample(spark, sf_mid).collect()}
-    ns = {r["request_id"]: r["n"] for r in integers(spark.read.parquet(f"{sf_mid}/word_requests.parquet"), 0, 200, id_col="request_id").collect()}
+    requests = spark.read.parquet(f"{sf_mid}/word_requests.parquet")
+    ns = {r["request_id"]: r["n"] for r in integers(requests, 0, 200, id_col="request_id").collect()}
     pages = {pid: container_text(h) for pid, h in _pages(sf_mid)}
     expected = []
     for rid in sorted(sample):
