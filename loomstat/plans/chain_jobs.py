@@ -108,8 +108,12 @@ def arrival_tokens(arrivals: DataFrame) -> DataFrame:
 
 
 def stored_tokens(lines: DataFrame) -> DataFrame:
-    """Tokens of stored packed lines: ``poem, pos (from 1), word``."""
-    return unpack_lines(lines.dropDuplicates(["poem", "line_no"]), ["poem"])
+    """Tokens of stored packed lines: ``poem, pos (from 1), word``.
+
+    Rows repeated under one ``(poem, line_no)`` are exact copies, so a hash
+    ``distinct`` (combined map-side) keeps one of each.
+    """
+    return unpack_lines(lines.select("poem", "line_no", "line").distinct(), ["poem"])
 
 
 def append_tokens(base: DataFrame | None, new: DataFrame, order: list, chunk: list, distinct: bool = False) -> DataFrame:
