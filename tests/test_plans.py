@@ -56,3 +56,12 @@ def test_spread_only_shuffles_inputs_with_too_few_splits(spark):
     assert "Exchange" not in plan(spread(many, min_partitions=8))
     few = spark.range(0, 1000, 1, 1)
     assert "RoundRobinPartitioning(8)" in plan(spread(few, min_partitions=8))
+
+
+def test_hot_keys_are_numbered_by_chunk_not_by_key_alone(spark, sf_small):
+    import re
+
+    p = plan(C.pack_lines(spark, sf_small))
+    # the rows move through an exchange on (poem, chunk), never on poem alone
+    row_exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", p)
+    assert any("poem" in keys and "_chunk0" in keys for keys in row_exchanges)
