@@ -128,3 +128,14 @@ def test_normal_noise_moments(spark):
     m = sum(vals) / len(vals)
     v = sum((x - m) ** 2 for x in vals) / len(vals)
     assert abs(m) < 0.03 and abs(v - 1) < 0.03
+
+
+def test_strings_and_integers_ignore_partitioning(spark):
+    def draw(partitions):
+        ids = spark.range(0, 3000, 1, partitions)
+        strings = {r["id"]: r["value"] for r in G.strings(ids, ALNUM, 5, 20).collect()}
+        tokens = {r["id"]: r["token"] for r in G.strings(ids, TOKEN_SYMBOLS, 40, 40, name="token").collect()}
+        ints = {r["id"]: r["n"] for r in G.integers(ids, 0, 200).collect()}
+        return strings, tokens, ints
+
+    assert draw(1) == draw(7)
