@@ -33,7 +33,8 @@ class WordTokens:
         self._known: dict[str, bytes] = {}
         self._marks = {m: array("I", self._tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ",", ".")}
         vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.size = max(vocabulary.values()) + 1
+        self._ends = np.zeros(self.size, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     @classmethod
