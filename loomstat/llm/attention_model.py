@@ -18,7 +18,7 @@ import numpy as np
 
 BLOCK = 16
 WIDTH = 16
-OWN_CLASSES, SHARED_CLASSES = 128, 32
+OWN_CLASSES, SHARED_CLASSES = 96, 16
 #: Windows scored at once.
 BATCH = 256
 

@@ -66,8 +66,7 @@ def count_ids(words: DataFrame, tokenizer: str) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, totals = WordTokens.load(tokenizer), Counter()
         for batch in batches:
-            texts = [w.decode("utf-8", "replace") for w in batch.column(0).to_pylist()]
-            parts = tokens.parts(texts)
+            parts = [tokens.encode(w.decode("utf-8", "replace")) for w in batch.column(0).to_pylist()]
             ids = np.frombuffer(b"".join(parts), "<u4")
             times = np.repeat(batch.column(1).to_numpy(), [len(p) // 4 for p in parts])
             sums = np.bincount(ids, times)

@@ -8,10 +8,13 @@ order, so each distinct part is encoded once and looked up afterwards.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 import numpy as np
 
+#: A comma or full stop next to another mark, with which it would be encoded.
+_MARK_RUN = re.compile(r"[,.](?:_|[^\w\s])|(?:_|[^\w\s])[,.]")
 _LOADED: dict[tuple, "WordTokens"] = {}
 
 
@@ -31,7 +34,6 @@ class WordTokens:
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
-        self._marks = {m: array("I", self._tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ",", ".")}
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self._ends = np.zeros(self.size, bool)
@@ -45,44 +47,34 @@ class WordTokens:
             _LOADED[key] = cls(path)
         return _LOADED[key]
 
-    def parts(self, words: list[str]) -> list[bytes]:
-        """The ids of each word."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if "\u03a3" not in text:  # capital sigma has two small forms
+            text = text.lower()
+        if not _MARK_RUN.search(text):  # a lone comma or full stop is encoded apart from the words beside it
+            text = text.replace(",", " , ").replace(".", " . ")
+        words = text.replace("\n", " ").split(" ")
         known = self._known
         missing = set(words).difference(known)
         if missing:
-            if len(known) + 2 * len(missing) > self._max_words:  # start again rather than grow without bound
+            if len(known) + len(missing) > self._max_words:  # start again rather than grow without bound
                 known.clear()
                 missing = set(words)
             self._learn(missing)
-        return [known[word] for word in words]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(self.parts(text.replace("\n", " ").split(" ")))
+        return b"".join([known[word] for word in words])
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words: all plain ones in one text, where each gives ids up to one that ends a word."""
-        known = self._known
-        plain, other = {}, []
-        for word in words:
-            stem = word.rstrip(",.")
-            if stem.isalpha() and len(word) - len(stem) < 2 and "\u03a3" not in stem:  # capital sigma has two small forms
-                plain[word] = stem.lower(), word[len(stem):]
-            else:
-                other.append(word)
-        stems = list({stem for stem, _ in plain.values()}.difference(known))
-        if stems:
-            ids = np.array(self._tokenizer.encode(" ".join(stems), add_special_tokens=False).ids, "<u4")
-            stops = np.flatnonzero(self._ends[ids]) + 1
-            if len(stops) == len(stems):
+        """Encode new words: those of letters in one text, where each gives ids up to one that ends a word."""
+        plain = [word for word in words if word.isalpha()]
+        other = [word for word in words if not word.isalpha()]
+        if plain:
+            ids = np.array(self._tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            stops = (np.flatnonzero(self._ends[ids]) + 1) * 4
+            if len(stops) == len(plain):
                 data, start = ids.tobytes(), 0
-                for stem, stop in zip(stems, (stops * 4).tolist()):
-                    known[stem], start = data[start:stop], stop
+                for word, stop in zip(plain, stops.tolist()):
+                    self._known[word], start = data[start:stop], stop
             else:
-                other += stems
-        for start in range(0, len(other), 4096):
-            chunk = other[start:start + 4096]
-            for word, found in zip(chunk, self._tokenizer.encode_batch(chunk, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        for word, (stem, mark) in plain.items():
-            known[word] = known[stem] + self._marks[mark]
+                other += plain
+        for word in other:
+            self._known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
