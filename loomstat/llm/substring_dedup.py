@@ -6,7 +6,7 @@ Here only suffixes at anchors are sorted: of every ``LENGTH`` bytes, the place o
 the smallest hash of ``GRAM`` bytes is the anchor.  Equal strings have equal anchors.
 Neighbouring strings with the same anchor form one stretch, which is a row.
 
-1. The anchors' suffixes are range-partitioned by splitters that Spark samples,
+1. The anchors' suffixes are range-partitioned by splitters from a sample,
    sorted by their leading bytes, a hash of the first ``GRAM`` bytes and a hash of the
    stretch.  A linear scan compares neighbours: a stretch equal to an earlier
    document's is a copy.  Stretches that share only the anchor overlap in part.
@@ -33,6 +33,8 @@ from loomstat.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 24
+#: Documents whose suffixes are sampled for the splitters, about.
+SPLITTER_DOCUMENTS = 4_000
 _CHOICES = LENGTH - GRAM + 1
 
 
@@ -63,7 +65,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return first, after, key, whole.view(np.int64)
 
 
-_ANCHORS = pa.schema([("suffix", pa.int64()), ("whole", pa.int64()), ("doc_id", pa.int64())])
+_ANCHORS = pa.schema([("part", pa.int32()), ("suffix", pa.int64()), ("whole", pa.int64()), ("doc_id", pa.int64())])
 _MARKS = pa.schema([("doc_id", pa.int64()), ("whole", pa.int64()), ("copy", pa.bool_())])
 
 
@@ -137,15 +139,24 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, text in arrow_rows(batches):
-            _, _, key, whole = stretches(_bytes(text))
-            if len(key):
+    def anchors(splitters: np.ndarray):
+        def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_id, text in arrow_rows(batches):
+                _, _, key, whole = stretches(_bytes(text))
+                part = np.searchsorted(splitters, key, side="right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(whole), pa.array(np.full(len(key), doc_id))], schema=_ANCHORS)
-
-    suffixes = texts.mapInArrow(anchors, "suffix long, whole long, doc_id long")
-    marks = stored(suffixes.repartitionByRange("suffix").sortWithinPartitions("suffix", "whole", "doc_id")
+                    [pa.array(part), pa.array(key), pa.array(whole), pa.array(np.full(len(key), doc_id))], schema=_ANCHORS)
+
+        return lambda df: df.mapInArrow(found, "part int, suffix long, whole long, doc_id long")
+
+    # splitters from a sample of documents; Spark's own range partitioning would hash all texts twice
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, SPLITTER_DOCUMENTS / max(texts.count(), 1))
+    sample = texts.sample(share, seed=1).transform(anchors(np.zeros(0, np.int64)))
+    splitters = np.unique(np.array(sample.approxQuantile("suffix", [i / parts for i in range(1, parts)], 0.2 / parts), np.float64)
+                          .astype(np.int64)) if parts > 1 else np.zeros(0, np.int64)
+    marks = stored(texts.transform(anchors(splitters)).repartitionById(parts, "part").select("suffix", "whole", "doc_id")
+                   .sortWithinPartitions("suffix", "whole", "doc_id")
                    .mapInArrow(_compare_stretches, "doc_id long, whole long, copy boolean"), "stretch-marks")
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +172,7 @@ def find_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     overlaps = marks.where("not copy").groupBy("doc_id").agg(F.collect_set("whole").alias("overlaps"))
     later = texts.join(overlaps, "doc_id").select("doc_id", "text", "overlaps") \
         .mapInArrow(strings, "one long, two long, doc_id long, at long") \
-        .repartitionByRange("one").sortWithinPartitions("one", "two", "doc_id") \
+        .repartition("one", "two").sortWithinPartitions("one", "two", "doc_id") \
         .mapInArrow(_later_strings, "doc_id long, at long")
     copied = stored(later, "repeated-strings").groupBy("doc_id").agg(F.collect_list("at").alias("strings"))
     copies = marks.where("copy").groupBy("doc_id").agg(F.collect_set("whole").alias("stretches"))
