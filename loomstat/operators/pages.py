@@ -45,8 +45,24 @@ class ContainerText(HTMLParser):
         self.done = False
         self.hidden = 0
         self.parts: list[str] = []
+        self.node: list[str] = []
+
+    def end_node(self):
+        """Close the current text node; the parser may have delivered it in pieces."""
+        text = "".join(self.node).strip()
+        if text:
+            self.parts.append(text)
+        self.node = []
+
+    def handle_comment(self, data):
+        self.end_node()
+
+    def close(self):
+        super().close()
+        self.end_node()
 
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         if self.done:
             return
         if self.depth:
@@ -62,10 +78,14 @@ class ContainerText(HTMLParser):
                 self.depth = 1
 
     def handle_startendtag(self, tag, attrs):
-        # a self-closed element opens and closes at once
-        return
+        # a self-closed element opens and closes at once, the container too
+        self.end_node()
+        if tag == self.tag and not self.depth and not self.done:
+            self.handle_starttag(tag, attrs)
+            self.done, self.depth = bool(self.depth), 0
 
     def handle_endtag(self, tag):
+        self.end_node()
         if self.done or not self.depth:
             return
         if tag == self.tag:
@@ -77,9 +97,7 @@ class ContainerText(HTMLParser):
 
     def handle_data(self, data):
         if self.depth and not self.done and not self.hidden:
-            s = data.strip()
-            if s:
-                self.parts.append(s)
+            self.node.append(data)
 
 
 def container_text(html: str | None, tag: str = CONTAINER_TAG, element_id: str = CONTAINER_ID) -> str | None:
@@ -93,6 +111,7 @@ def container_text(html: str | None, tag: str = CONTAINER_TAG, element_id: str =
     except Exception:
         if not parser.found:
             return None
+        parser.end_node()
     if not parser.found:
         return None
     return " ".join(parser.parts)

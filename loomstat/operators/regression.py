@@ -29,14 +29,18 @@ def moments(df: DataFrame, x: str = "x", y: str = "y", by: list[str] | tuple = (
     """Centred moments per ``by`` group over pairs with both values present.
 
     Groups whose pairs are all skipped keep a row with ``n = 0`` and null means.
+    When all x of a group are equal, its mean is that x and ``sxx`` and ``sxy`` are
+    exactly 0, whatever rounding the merged partial means bring.
     """
     xc, yc = F.col(x), F.col(y)
+    used = F.when(yc.isNotNull(), xc)
+    constant = F.min(used) == F.max(used)
     return df.groupBy(*by).agg(
         F.regr_count(yc, xc).cast("bigint").alias("n"),
-        F.regr_avgx(yc, xc).alias("mean_x"),
+        F.when(constant, F.min(used)).otherwise(F.regr_avgx(yc, xc)).alias("mean_x"),
         F.regr_avgy(yc, xc).alias("mean_y"),
-        F.regr_sxx(yc, xc).alias("sxx"),
-        F.regr_sxy(yc, xc).alias("sxy"),
+        F.when(constant, 0.0).otherwise(F.regr_sxx(yc, xc)).alias("sxx"),
+        F.when(constant, 0.0).otherwise(F.regr_sxy(yc, xc)).alias("sxy"),
     )
 
 
@@ -67,7 +71,8 @@ def merge_moments(m: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Merge moments of disjoint batches into one row per ``by`` group.
 
     Means are merged around a reference mean of the group, so large offsets in
-    x do not cancel.  Rows with ``n = 0`` contribute nothing.
+    x do not cancel.  Rows with ``n = 0`` contribute nothing.  Batches that all
+    hold the same single x merge into a group with ``sxx = 0``.
     """
     by = list(by)
     m = m.where(F.col("n") > 0)
@@ -86,12 +91,13 @@ def merge_moments(m: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     )
     dx = F.col("_ex") - F.col("_bx")
     dy = F.col("_ey") - F.col("_by")
+    constant = (F.max("sxx") == 0) & (F.min("mean_x") == F.max("mean_x"))
     return with_mean.groupBy(*by).agg(
         F.first("_n").cast("bigint").alias("n"),
-        (F.first("_rx") + F.first("_bx")).alias("mean_x"),
+        F.when(constant, F.min("mean_x")).otherwise(F.first("_rx") + F.first("_bx")).alias("mean_x"),
         (F.first("_ry") + F.first("_by")).alias("mean_y"),
-        (F.sum("sxx") + F.sum(F.col("n") * dx * dx)).alias("sxx"),
-        (F.sum("sxy") + F.sum(F.col("n") * dx * dy)).alias("sxy"),
+        F.when(constant, 0.0).otherwise(F.sum("sxx") + F.sum(F.col("n") * dx * dx)).alias("sxx"),
+        F.when(constant, 0.0).otherwise(F.sum("sxy") + F.sum(F.col("n") * dx * dy)).alias("sxy"),
     )
 
 

@@ -46,17 +46,19 @@ def top_words_by(counts: DataFrame, by: list[str], k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(*by, F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
-def approx_top_words(words: DataFrame, k: int = 100, max_items_tracked: int = 10_000) -> DataFrame:
-    """Approximate k most frequent words with estimated counts: ``word, n_est``.
+def distinctive_words(counts: DataFrame, by: str, k: int = 10) -> DataFrame:
+    """The k words that set each group apart: ``by, rank, word, n, n_files, score``.
 
-    Uses the mergeable frequent-items sketch behind ``approx_top_k``: each task
-    keeps a bounded sketch, sketches merge in the final aggregate, and the
-    error per word is a small fraction of the total word count.
+    ``counts`` holds ``by, word, n``.  The score is ``n * ln(groups / groups with the
+    word)``, rounded to 6 decimals; words of every group score 0 and are left out.
     """
-    agg = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return agg.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_est")
-    )
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = counts.agg(F.count_distinct(by).alias("_groups"))
+    score = F.round(F.col("n") * F.log(F.col("_groups") / F.col("n_files")), 6)
+    scored = counts.join(spread, "word").crossJoin(total).where("n_files < _groups").withColumn("score", score)
+    w = Window.partitionBy(by).orderBy(F.desc("score"), F.asc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(by, "rank", "word", "n", "n_files", "score")
 
 
 def vocabulary_size(words: DataFrame, rsd: float = 0.01) -> DataFrame:

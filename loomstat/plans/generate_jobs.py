@@ -7,8 +7,6 @@ count; the work is a projection over the scan, with no shuffle.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from loomstat.functions.random import ALNUM, LETTERS, TOKEN_SYMBOLS
 from loomstat.operators import generate as G
 from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.regression import exact_coefficients, exact_sums, fit
-from loomstat.session import hadoop_fs, scratch_dir
-from loomstat.sources.sample_files import load_sample_folder
+from loomstat.session import scratch_dir
+from loomstat.sources.sample_files import load_sample_sets, write_sample_sets
 from loomstat.sources.tables import read_table, spread
 from loomstat.sources.text_files import read_lines, write_lines
 
@@ -118,38 +116,18 @@ def generate_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_data_files_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generate one noisy-line point per sample point, write each dataset as 'x y' lines
-    to ``<dataset>.txt``, read the files back and summarise each:
+    to a folder per set, read them back and summarise each:
     ``dataset, n, min_x, max_x, intercept, slope``."""
     out = (out_dir or scratch_dir(spark, "regression_data")).rstrip("/")
     ids = read_table(spark, tables_dir, "sample_points").select("point_id", "dataset")
     points = G.noisy_line(ids, id_col="point_id", seed=42)
-    staged = f"{out}/_by_dataset"
-    lines = points.select("dataset", F.concat_ws(" ", F.col("x").cast("string"), F.col("y").cast("string")).alias("value"))
-    # one writer per dataset, so each dataset becomes exactly one file
-    lines.repartition("dataset").write.mode("overwrite").partitionBy("dataset").text(staged)
-    _flatten_dataset_files(spark, staged, out)
-    loaded, _ = load_sample_folder(spark, out)
+    write_sample_sets(points, out)
+    loaded, _ = load_sample_sets(spark, out)
     stats = loaded.groupBy("dataset").agg(F.min("x").alias("min_x"), F.max("x").alias("max_x"))
     return fit(loaded, by=["dataset"]).join(stats, "dataset").select(
         "dataset", "n", "min_x", "max_x", "intercept", "slope"
     )
 
 
-def _flatten_dataset_files(spark: SparkSession, staged: str, out: str) -> None:
-    """Move ``staged/dataset=<name>/part-*.txt`` (files this job just wrote) to ``out/<name>.txt``."""
-    fs, base = hadoop_fs(spark, staged)
-    jvm = spark.sparkContext._jvm
-    for folder in fs.listStatus(base):
-        name = folder.getPath().getName()
-        if not folder.isDirectory() or not name.startswith("dataset="):
-            continue
-        dataset = unquote(name[len("dataset="):])
-        parts = [st.getPath() for st in fs.listStatus(folder.getPath()) if st.getPath().getName().startswith("part-")]
-        for i, part in enumerate(sorted(parts, key=lambda p: p.getName())):
-            target = f"{dataset}.txt" if i == 0 else f"{dataset}.{i}.txt"
-            fs.rename(part, jvm.org.apache.hadoop.fs.Path(out + "/" + target))
-    fs.delete(base, True)
-
-
 # Expected-result SQL (DuckDB dialect) for the one generator-free job above.
 LITERAL_PEOPLE_TABLE_SQL = "SELECT c_custkey::BIGINT AS id, c_name AS name FROM customer"

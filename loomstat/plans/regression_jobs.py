@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators import regression as OLS
 from loomstat.operators.ordering import chunk_width, number_rows
 from loomstat.session import hadoop_fs, scratch_dir
-from loomstat.sources.sample_files import parse_sample_lines
+from loomstat.sources.sample_files import load_sample_sets, parse_sample_lines, write_sample_sets
 from loomstat.sources.tables import read_table
 
 POINTS = "sample_points"
@@ -58,6 +58,19 @@ def ols_fit_merged(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return OLS.fit_from_moments(stored, by=["dataset"])
 
 
+def ols_fit_window(spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: int = 4) -> DataFrame:
+    """Per-dataset lines over the latest ``window`` batches at every batch, from stored moments:
+    ``last_batch, dataset, n, intercept, slope``."""
+    out = out_dir or scratch_dir(spark, "ols_moments")
+    store_batch_moments(_points(spark, tables_dir), out)
+    stored = spark.read.parquet(out)
+    # one row per batch
+    batches = stored.select("batch").distinct().withColumn("_at", F.row_number().over(Window.orderBy("batch")))
+    ends = batches.select(F.col("batch").alias("last_batch"), F.col("_at").alias("_end"))
+    spans = batches.select("batch", F.explode(F.sequence("_at", F.col("_at") + window - 1)).alias("_end")).join(ends, "_end")
+    return OLS.fit_from_moments(stored.join(spans, "batch"), by=["last_batch", "dataset"])
+
+
 def split_fit(points: DataFrame, ks=(2, 4, 8), by: str = "dataset", order: str = "point_id",
               rows_per_chunk: int = 50_000) -> DataFrame:
     """Fit each group from k contiguous batches of its usable pairs (ordered by ``order``):
@@ -106,14 +119,17 @@ def sample_files_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Pairs of every '.txt' sample file: ``dataset, line_no, x, y``.
 
     Lines that are not two numbers are written to a quarantine table
-    (``file_name, line_no, value``) under ``out_dir`` and counted per file.
+    (``file_name, line_no, value``) under ``out_dir``.  Their counts per file are a
+    table beside it, of which the first rows are shown.
     """
     out = (out_dir or scratch_dir(spark, "sample_files")).rstrip("/")
     lines = read_table(spark, tables_dir, "point_lines")
     loaded, quarantined = parse_sample_lines(lines)
     quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
     if show:
-        spark.read.parquet(f"{out}/quarantine").groupBy("file_name").count().orderBy("file_name").show(50, truncate=False)
+        counts = spark.read.parquet(f"{out}/quarantine").groupBy("file_name").count()
+        counts.write.mode("overwrite").parquet(f"{out}/quarantine_counts")
+        spark.read.parquet(f"{out}/quarantine_counts").orderBy("file_name").show(truncate=False)
     return loaded
 
 
@@ -131,14 +147,8 @@ def sample_files_write(spark: SparkSession, tables_dir: str, out_dir: str | None
     output), and read them back: ``dataset, x, y``."""
     out = out_dir or scratch_dir(spark, "sample_files_write")
     points = _points(spark, tables_dir).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    lines = points.select("dataset", F.concat_ws(" ", F.col("x").cast("string"), F.col("y").cast("string")).alias("value"))
-    # rebalance: few files per dataset folder, while adaptive execution still
-    # splits a dataset that holds a large share of the rows over several tasks
-    lines.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").text(out)
-    back = spark.read.schema("value string, dataset string").text(out)
-    parts = F.split("value", " ")
-    return back.select("dataset", F.element_at(parts, 1).cast("double").alias("x"),
-                       F.element_at(parts, 2).cast("double").alias("y"))
+    write_sample_sets(points, out)
+    return load_sample_sets(spark, out)[0].select("dataset", "x", "y")
 
 
 FIT_METHODS = {

@@ -15,7 +15,7 @@ from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.packing import pack_numbered
 from loomstat.operators.ordering import number_rows
 from loomstat.operators.words import (
-    approx_top_words, tokens, top_words, top_words_by, vocabulary_size, word_counts,
+    distinctive_words, tokens, top_words, top_words_by, vocabulary_size, word_counts,
 )
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table, spread
@@ -150,8 +150,18 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """``word, n_est``: sketch-based k most frequent normalised words."""
-    return approx_top_words(tokens(_lines(spark, tables_dir, tokenize=True)), k)
+    """``word, n_est``: the k most frequent normalised words.
+
+    Counts are exact.  A sketch of bounded size loses every word of a flat
+    vocabulary, and a grouped count already combines words before the shuffle.
+    """
+    top = word_counts(_lines(spark, tables_dir, tokenize=True)).orderBy(F.desc("n"), F.asc("word")).limit(k)
+    return top.select("word", F.col("n").cast("double").alias("n_est"))
+
+
+def distinctive_words_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file_path, rank, word, n, n_files, score``: the ten words that set each file apart from the corpus."""
+    return distinctive_words(word_frequencies_by_file(spark, tables_dir), "file_path")
 
 
 def text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,11 @@
 Jobs that write intermediate tables or output files take an explicit folder.
 When the caller gives none, a fresh folder is made under the checkpoint
 directory the cluster names (``spark.checkpoint.dir``), which is shared storage
-on a real cluster.  A machine-local folder is only chosen when the session has
-no checkpoint directory at all, as in unit tests.
+on a real cluster.  A local session without one uses its warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +16,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
-    When none is set, a local session (tests, a laptop) gets a fresh temporary
-    one; a cluster session must name shared storage in ``spark.checkpoint.dir``,
+    When none is set, a local session (tests, a laptop) gets one in its warehouse
+    folder; a cluster session must name shared storage in ``spark.checkpoint.dir``,
     since a folder local to the driver is not visible to executors.
     """
     sc = spark.sparkContext
@@ -30,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder, or pass out_dir to the job")
-        configured = tempfile.mkdtemp(prefix="loomstat-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

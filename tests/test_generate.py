@@ -105,7 +105,7 @@ def test_regression_data_files(spark, sf_mid, out_dir):
     rows = J.regression_data_files_job(spark, sf_mid, out_dir).collect()
     import os
     files = sorted(n for n in os.listdir(out_dir) if n.endswith(".txt"))
-    assert files == sorted(f"{r['dataset']}.txt" for r in rows)
+    assert files == sorted(f"file={r['dataset']}.txt" for r in rows)
     expected = dict(spark.read.parquet(f"{sf_mid}/sample_points.parquet").groupBy("dataset").count().collect())
     for r in rows:
         assert r["n"] == expected[r["dataset"]]

@@ -192,3 +192,13 @@ def test_page_word_frequencies_against_python(spark, sf_mid):
             expected.update(re.sub(r"[^\w\s]", "", text.lower()).split())
     got = {r["word"]: r["n"] for r in C.page_word_frequencies(spark, sf_mid).collect()}
     assert got == dict(expected)
+
+
+def test_text_nodes_are_kept_whole():
+    def inside(html):
+        return container_text(f'<div id="mw-content-text">{html}</div>')
+
+    assert inside("x<3 y") == "x<3 y"
+    assert inside("a<!--c-->b") == "a b"
+    assert inside("a<br/>b") == "a b"
+    assert container_text('<div id="mw-content-text"/>later') == ""

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import regression as OLS
 from loomstat.plans import regression_jobs as R
+from loomstat.sources.sample_files import load_sample_sets, write_sample_sets
 from tests.helpers import assert_same_rows
 
 GOLDEN = list(zip([0, 1, 2, 3, 4, 5, 6, 7, 8, 9], [1, 3, 2, 5, 7, 8, 8, 9, 10, 12]))
@@ -129,3 +130,38 @@ def test_regression_experiment_job(spark, sf_small, out_dir):
     rows = R.regression_experiment_job(spark, sf_small, out_dir, repeats=2).collect()
     assert {r["label"] for r in rows} == set(R.FIT_METHODS)
     assert all(r["n"] == 2 and r["mean_seconds"] > 0 for r in rows)
+
+
+def test_constant_x_never_gets_a_slope(spark):
+    """Many groups with one x value, near 0 and near 1e9, over several partition counts and batch splits."""
+    rows = spark.range(12000).selectExpr(
+        "id % 400 as g", "id % 7 as batch", "id as point_id", "(id % 400) * 0.1 + if(id % 2 = 0, 1e9, 0) as x",
+        "cast(hash(id) as double) as y")
+    for parts in (1, 5, 13):
+        points = rows.repartition(parts)
+        assert OLS.fit(points, by=["g"]).where("slope is not null or intercept is not null").count() == 0
+        merged = OLS.fit_from_moments(OLS.moments(points, by=["g", "batch"]), by=["g"])
+        assert merged.where("slope is not null or intercept is not null or n != 30").count() == 0
+
+
+def test_sample_sets_keep_every_name(spark, out_dir):
+    names = ["_a", ".b", "", "a/b", "a:b", "100", "x.txt"]
+    points = spark.createDataFrame([(n, 1.0, float(i)) for i, n in enumerate(names)], "dataset string, x double, y double")
+    write_sample_sets(points, out_dir)
+    loaded, bad = load_sample_sets(spark, out_dir)
+    assert {(r.dataset, r.y) for r in loaded.collect()} == {(n, float(i)) for i, n in enumerate(names)}
+    assert bad.count() == 0
+
+
+def test_window_fits_equal_fits_of_their_points(spark, sf_small):
+    got = {(r.last_batch, r.dataset): r for r in R.ols_fit_window(spark, sf_small).collect()}
+    points = spark.read.parquet(f"{sf_small}/sample_points.parquet")
+    batches = sorted(r.batch for r in points.select("batch").distinct().collect())
+    for i, last in enumerate(batches):
+        direct = OLS.fit(points.where(F.col("batch").isin(batches[max(0, i - 3):i + 1])), by=["dataset"]).where("n > 0")
+        for r in direct.collect():
+            row = got.pop((last, r.dataset))
+            assert row.n == r.n and (row.slope is None) == (r.slope is None)
+            if r.slope is not None:
+                assert abs(row.slope - r.slope) <= 1e-6 * (1 + abs(r.slope))
+    assert not got

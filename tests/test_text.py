@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import keep_allowed, normalized_tokens, raw_tokens
 from loomstat.operators.characters import line_and_char_totals
-from loomstat.operators.words import approx_top_words, tokens, top_words, vocabulary_size, word_counts
+from loomstat.operators.words import distinctive_words, tokens, top_words, vocabulary_size, word_counts
 from loomstat.plans import text_jobs as T
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -130,10 +130,11 @@ def test_text_round_trip_twice_is_not_doubled(spark, sf_small, out_dir):
     assert first == second
 
 
-def test_vocabulary_and_top_sketch_on_tiny_input(spark):
+def test_vocabulary_and_top_words_on_tiny_input(spark, tmp_path):
     words = spark.createDataFrame([("a",), ("a",), ("b",)], "word string")
     assert vocabulary_size(words).first()[0] == 2.0
-    assert {tuple(r) for r in approx_top_words(words, 5).collect()} == {("a", 2.0), ("b", 1.0)}
+    words.selectExpr("word as value").write.parquet(str(tmp_path / "text_lines.parquet"))
+    assert {tuple(r) for r in T.top_words_approx(spark, str(tmp_path)).collect()} == {("a", 2.0), ("b", 1.0)}
 
 
 def test_word_count_against_python_unicode_rules(spark, sf_mid):
@@ -149,3 +150,23 @@ def test_word_count_against_python_unicode_rules(spark, sf_mid):
             expected.update(re.sub(r"[^\w\s]", "", v.lower()).split())
     got = {r["word"]: r["n"] for r in T.word_count_job(spark, sf_mid).collect()}
     assert got == dict(expected)
+
+
+def test_distinctive_words_by_hand(spark):
+    counts = spark.createDataFrame([("a", "x", 3), ("a", "both", 9), ("b", "both", 1), ("b", "y", 1)], "f string, word string, n long")
+    rows = [tuple(r) for r in distinctive_words(counts, "f").orderBy("f").collect()]
+    assert rows == [("a", 1, "x", 3, 1, 2.079442), ("b", 1, "y", 1, 1, 0.693147)]
+
+
+def test_flat_vocabulary_still_gives_top_words(spark, tmp_path):
+    words = spark.range(50000).selectExpr("concat('w', id) as value", "id as line_id")
+    words.write.parquet(str(tmp_path / "text_lines.parquet"))
+    assert T.top_words_approx(spark, str(tmp_path)).count() == 100
+
+
+def test_folder_words_over_line_ends_and_marks(spark, tmp_path):
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "a.txt").write_bytes("\ufeffOne two\rone\r\nTwo".encode())
+    (tmp_path / "in" / "deep" / "b c.md").write_bytes(b"two,\n\nthree")
+    rows = T.count_words_in_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {r.word: r.n for r in rows} == {"one": 2, "two": 3, "three": 1}
