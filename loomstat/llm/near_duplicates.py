@@ -10,9 +10,10 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
    of differing bits of two sketches estimates high similarities closely, so it
    discards pairs that merely share a bucket and picks each text's best partner.
    That link is confirmed on the full shingle sets.
-3. Pairs in a bucket that the confirmed links leave in different groups are all
-   compared the same way, so that no link between groups is missed.  Texts already
-   in one group need no further comparison, so large groups stay cheap.
+3. In buckets that the confirmed links leave in several groups, every text outside
+   the largest group is compared with all texts of other groups, by sketch and then
+   on the full sets, so that no link is missed.  The comparisons run block against
+   block inside tasks, and only links leave them, one for each two groups they join.
 
 At the default settings a pair at the threshold shares no band about once in a
 million times; more similar pairs are missed far more rarely.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ BANDS, BAND_ROWS = 45, 6
 SKETCH_BITS = 512
 #: Estimates fall short of the truth by less than this: five standard errors.
 SKETCH_MARGIN = 0.15
+#: Shingles, and a thousand for each text, that a task holds to compare other texts of the bucket with.
+BLOCK_WEIGHT = 4_000_000
 
 _rng = np.random.default_rng(7)
 _MULTIPLIERS = _rng.integers(1, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
@@ -99,18 +103,21 @@ def _likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame
         .where(F.col("estimate") >= similarity - SKETCH_MARGIN)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    spark = docs.sparkSession
-    path = scratch_dir(spark, "shingle-sets")
+def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``id`` and the ``shingles`` of the texts with one of the ids, stored."""
+    path = scratch_dir(docs.sparkSession, "shingle-sets")
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ((doc_id, shingle_set(text, shingle_words).tobytes()) for doc_id, text in arrow_rows(batches))
         yield from arrow_batches(sets, pa.schema([("id", pa.int64()), ("shingles", pa.binary())]))
 
-    paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    docs.join(paired, "id", "left_semi").mapInArrow(shingle, "id long, shingles binary").write.parquet(path)
-    sets = spark.read.parquet(path).dropDuplicates(["id"])
+    docs.join(ids.distinct(), "id", "left_semi").mapInArrow(shingle, "id long, shingles binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path).dropDuplicates(["id"])
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    sets = _shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), shingle_words)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def similar() -> Iterator[tuple]:
@@ -128,6 +135,92 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
         .select("a", "b", "first", "second").mapInArrow(compare, "a long, b long")
 
 
+class _Block:
+    """Texts of one bucket, held in memory to compare others with."""
+
+    def __init__(self, rows: list[tuple]):
+        ids, groups, sketches, sets = zip(*rows)
+        sets = [np.frombuffer(part, np.uint64) for part in sets]
+        self.ids, self.groups = np.array(ids), np.array(groups)
+        self.sketches = np.array(sketches, np.int64)
+        self.sizes = np.array([len(part) for part in sets])
+        self.known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.codes = np.split(codes, np.cumsum(self.sizes)[:-1])
+        self.present = np.zeros(len(self.known), bool)
+
+    def links(self, doc_id: int, group: int, main: bool, sketch: list[int], shingles: np.ndarray,
+              percent: int) -> np.ndarray:
+        """Held ids similar to a text of another group, one for each group; they then count as the text's group."""
+        size, most = len(shingles), SKETCH_BITS / 2 * -np.expm1(
+            -4 * BANDS * BAND_ROWS * (1 - percent / 100 + SKETCH_MARGIN) / SKETCH_BITS)
+        fits = 100 * np.minimum(self.sizes, size) >= percent * np.maximum(self.sizes, size)
+        # of two texts outside the largest group, the one with the larger id is compared with the other
+        near = np.flatnonzero((self.groups != group) & fits & (main | (self.ids < doc_id)))
+        near = near[np.bitwise_count(self.sketches[near] ^ np.array(sketch, np.int64)).sum(1) <= most]
+        if not len(near):
+            return near
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        at = at[self.known[at] == shingles]
+        self.present[at] = True
+        starts = np.concatenate([[0], np.cumsum(self.sizes[near])[:-1]])
+        shared = np.add.reduceat(self.present[np.concatenate([self.codes[i] for i in near])], starts, dtype=np.int64)
+        self.present[at] = False
+        near = near[100 * shared >= percent * (self.sizes[near] + size - shared)]
+        joined, first = np.unique(self.groups[near], return_index=True)
+        self.groups[np.isin(self.groups, joined)] = group
+        return self.ids[near[first]]
+
+
+def _links_across(placed: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_words: int,
+                  percent: int) -> DataFrame:
+    """Links ``a, b`` between texts that share a ``bucket`` but not yet a ``component``."""
+    spark = placed.sparkSession
+    weight = F.sum(F.col("n_shingles") + 1000)
+    sizes = placed.groupBy("bucket", "component").agg(weight.alias("weight"), F.count("*").alias("n"))
+    largest = F.struct("weight", "component")
+    split = sizes.groupBy("bucket").agg(
+        F.max(largest).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("groups")).where("groups > 1")
+    blocks = split.select(
+        "bucket", F.col("main.component").alias("main"), (F.col("groups") > 2).alias("several"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_WEIGHT).cast("int").alias("blocks"),
+        F.ceil(F.col("weight") / (8 * BLOCK_WEIGHT)).cast("int").alias("parts"))
+    path = scratch_dir(spark, "open-buckets")
+    placed.join(blocks, "bucket").withColumn("main", F.col("component") == F.col("main")).write.parquet(path)
+    members = spark.read.parquet(path)
+    sets = _shingle_sets(texts, members.select("id"), shingle_words)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    held = members.where("not main").select(
+        "bucket", "id", "component", "main", own("blocks").alias("block"), every("parts").alias("part"), F.lit(0).alias("turn"))
+    passing = members.where("main or several").select(
+        "bucket", "id", "component", "main", every("blocks").alias("block"), own("parts").alias("part"), F.lit(1).alias("turn"))
+    cell = ["bucket", "block", "part"]
+    rows = held.unionByName(passing).join(distinct.select("id", "sketch"), "id").join(sets, "id") \
+        .repartition(*cell).sortWithinPartitions(*cell, "turn") \
+        .select(*cell, "turn", "id", "component", "main", "sketch", "shingles")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for _, cell_rows in groupby(arrow_rows(batches), key=lambda row: row[:3]):
+                waiting, block = [], None
+                for *_, turn, doc_id, group, main, sketch, shingles in cell_rows:
+                    if turn == 0:
+                        waiting.append((doc_id, group, sketch, shingles))
+                    elif waiting:
+                        block = block or _Block(waiting)
+                        for other in block.links(doc_id, group, main, sketch, np.frombuffer(shingles, np.uint64), percent):
+                            yield doc_id, int(other)
+
+        yield from arrow_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                           percent: int = 80) -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id of its group.
@@ -158,17 +251,10 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     links = stored(_confirmed(stored(best, "partners"), texts, shingle_words, percent), "confirmed-links")
     groups = connected_components(links)
 
-    placed = shared.select("bucket", "id").join(groups, "id", "left") \
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low != high").select("bucket")
-    open_buckets = stored(placed.join(split, "bucket"), "open-buckets")
-    other = open_buckets.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    across = open_buckets.withColumnRenamed("id", "a").join(other, "bucket") \
-        .where("component < component_b").select("a", "b").distinct()
-    more = stored(_likely(across, distinct, similarity), "open-pairs")
-    if more.take(1):
-        found = stored(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
+    placed = shared.select("bucket", "id").join(distinct.select("id", "n_shingles"), "id").join(groups, "id", "left") \
+        .select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    found = stored(_links_across(placed, distinct, texts, shingle_words, percent), "links-across")
+    if found.take(1):
         groups = connected_components(links.union(found))
     firsts = signed.select("id", "n_shingles", "same").join(classes, "same", "left")
     return firsts.join(groups.select(F.col("id").alias("first_id"), "component"), "first_id", "left").select(
