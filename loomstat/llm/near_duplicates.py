@@ -142,7 +142,7 @@ class _Block:
         ids, groups, sketches, sets = zip(*rows)
         sets = [np.frombuffer(part, np.uint64) for part in sets]
         self.ids, self.groups = np.array(ids), np.array(groups)
-        self.sketches = np.array(sketches, np.int64)
+        self.sketches = np.array(sketches, np.int64).view(np.uint64)  # bit_count takes signed numbers' absolute values
         self.sizes = np.array([len(part) for part in sets])
         self.known, codes = np.unique(np.concatenate(sets), return_inverse=True)
         self.codes = np.split(codes, np.cumsum(self.sizes)[:-1])
@@ -156,7 +156,7 @@ class _Block:
         fits = 100 * np.minimum(self.sizes, size) >= percent * np.maximum(self.sizes, size)
         # of two texts outside the largest group, the one with the larger id is compared with the other
         near = np.flatnonzero((self.groups != group) & fits & (main | (self.ids < doc_id)))
-        near = near[np.bitwise_count(self.sketches[near] ^ np.array(sketch, np.int64)).sum(1) <= most]
+        near = near[np.bitwise_count(self.sketches[near] ^ np.array(sketch, np.int64).view(np.uint64)).sum(1) <= most]
         if not len(near):
             return near
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)

@@ -37,7 +37,7 @@ def docs(spark, texts):
     return spark.createDataFrame(texts, "doc_id long, text string").withColumn("n", F.lit(1)).repartition(4)
 
 
-def test_groups_match_all_pairs(docs, texts):
+def check_groups(docs, texts):
     sets = {}
     for i, text in texts:
         words = [w for w in re.split(r"[ \t-\r]+", lower(text)) if w]
@@ -56,6 +56,24 @@ def test_groups_match_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root(i)) for i in sets}
 
 
+def test_groups_match_all_pairs(docs, texts):
+    check_groups(docs, texts)
+
+
+def test_links_among_many_texts_near_the_threshold(spark, monkeypatch):
+    """Edits of one text, many of them just too far from the others; small blocks split each bucket."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 20_000)
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for i in range(250):
+        words = list(base)
+        for _ in range(rng.randint(1, 8)):
+            words[rng.randrange(len(words))] = f"edit{rng.random()}"
+        texts.append((i, " ".join(words)))
+    check_groups(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+
+
 def test_repeats_match_every_string(docs, texts):
     first, expected = {}, {}
     for i, text in sorted(texts):
