@@ -16,15 +16,12 @@ from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.regression import exact_coefficients, exact_sums, fit
 from loomstat.session import scratch_dir
 from loomstat.sources.sample_files import load_sample_sets, write_sample_sets
-from loomstat.sources.tables import read_table, spread
+from loomstat.sources.tables import read_table
 from loomstat.sources.text_files import read_lines, write_lines
 
 
-def _line_ids(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
-    """Line ids; spread over the cluster for generators that hash once per character,
-    whose values do not depend on partitioning."""
-    ids = read_table(spark, tables_dir, "text_lines").select(F.col("line_id").alias("id"))
-    return spread(ids) if heavy else ids
+def _line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "text_lines").select(F.col("line_id").alias("id"))
 
 
 def generate_doubles_job(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
@@ -42,14 +39,14 @@ def generate_scaled_doubles_job(spark: SparkSession, tables_dir: str, out_dir: s
     one per line to ``doubles*.txt`` part files (values print so they read back exactly)."""
     out = out_dir or scratch_dir(spark, "doubles")
     df = G.doubles(_line_ids(spark, tables_dir), lo=0.0, hi=1000.0, seed=42)
-    write_lines(df.select(F.col("value").cast("string").alias("value")), out, prefix="doubles", suffix=".txt")
+    write_lines(df.select(F.col("value").cast("string").alias("value")), out, prefix="doubles")
     return df
 
 
 def generate_letter_strings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``id, value``: a letter string of length 5 to 20 per line, written as a text folder."""
     out = out_dir or scratch_dir(spark, "letter_strings")
-    df = G.strings(_line_ids(spark, tables_dir, heavy=True), LETTERS, 5, 20, seed=42)
+    df = G.strings(_line_ids(spark, tables_dir), LETTERS, 5, 20, seed=42)
     write_lines(df.select("value"), out, mode="overwrite")
     return df
 
@@ -58,8 +55,8 @@ def generate_alnum_strings_job(spark: SparkSession, tables_dir: str, out_dir: st
     """``id, value``: a letter-and-digit string of length 5 to 20 per line, written to
     ``strings*.txt`` part files."""
     out = out_dir or scratch_dir(spark, "alnum_strings")
-    df = G.strings(_line_ids(spark, tables_dir, heavy=True), ALNUM, 5, 20, seed=42)
-    write_lines(df.select("value"), out, prefix="strings", suffix=".txt")
+    df = G.strings(_line_ids(spark, tables_dir), ALNUM, 5, 20, seed=42)
+    write_lines(df.select("value"), out, prefix="strings")
     return df
 
 
@@ -89,7 +86,7 @@ def generate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Repeatable test data, not secrets.
     """
-    df = G.strings(_line_ids(spark, tables_dir, heavy=True), TOKEN_SYMBOLS, 40, 40, seed=42, name="token")
+    df = G.strings(_line_ids(spark, tables_dir), TOKEN_SYMBOLS, 40, 40, seed=42, name="token")
     return df
 
 

@@ -18,17 +18,14 @@ from loomstat.operators.words import (
     distinctive_words, tokens, top_words, top_words_by, vocabulary_size, word_counts,
 )
 from loomstat.session import scratch_dir
-from loomstat.sources.tables import read_table, spread
+from loomstat.sources.tables import read_table
 from loomstat.sources.text_files import list_files, read_lines, write_lines
 
 LINES = "text_lines"
 
 
-def _lines(spark: SparkSession, tables_dir: str, tokenize: bool = False) -> DataFrame:
-    """The line table; spread over the cluster when its lines will be tokenized
-    (regular-expression work worth parallelising even for a small table)."""
-    lines = read_table(spark, tables_dir, LINES)
-    return spread(lines) if tokenize else lines
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LINES)
 
 
 def count_report(counts: DataFrame, sep: str = ": ") -> DataFrame:
@@ -52,15 +49,15 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Normalised word counts written as 'word: n' lines (n descending, then word) to
     ``word_count_*.txt`` part files; returns ``word, n`` read back from them."""
     out = out_dir or scratch_dir(spark, "word_count")
-    counts = word_counts(_lines(spark, tables_dir, tokenize=True))
-    write_lines(count_report(counts), out, prefix="word_count_", suffix=".txt")
+    counts = word_counts(_lines(spark, tables_dir))
+    write_lines(count_report(counts), out, prefix="word_count_")
     return read_count_report(spark, out, "word_count_*.txt")
 
 
 def count_words_in_folder(spark: SparkSession, folder: str, out_dir: str, normalize: bool = True) -> DataFrame:
     """Word counts over every line of every file under ``folder``, subfolders included."""
     counts = word_counts(read_lines(spark, folder), normalize=normalize)
-    write_lines(count_report(counts), out_dir, prefix="word_count_", suffix=".txt")
+    write_lines(count_report(counts), out_dir, prefix="word_count_")
     return read_count_report(spark, out_dir, "word_count_*.txt")
 
 
@@ -88,8 +85,8 @@ def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     returns ``word, n`` read back.  Tokens hold no white space, so the count
     is whatever follows the last space."""
     out = out_dir or scratch_dir(spark, "raw_word_count")
-    counts = word_counts(_lines(spark, tables_dir, tokenize=True), normalize=False)
-    write_lines(count_report(counts, " "), out, prefix="raw_word_count_", suffix=".txt")
+    counts = word_counts(_lines(spark, tables_dir), normalize=False)
+    write_lines(count_report(counts, " "), out, prefix="raw_word_count_")
     return read_count_report(spark, out, "raw_word_count_*.txt", " ")
 
 
@@ -103,7 +100,7 @@ def character_count_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def _write_character_total(spark: SparkSession, total: DataFrame, out: str) -> DataFrame:
     sentence = total.select(F.concat(F.lit("Total number of characters: "), F.col("n_chars").cast("string")).alias("value"))
-    write_lines(sentence.coalesce(1), out, prefix="character_count_", suffix=".txt")
+    write_lines(sentence.coalesce(1), out, prefix="character_count_")
     back = read_lines(spark, out, glob="character_count_*.txt")
     return back.select(F.regexp_extract("value", "([0-9]+)$", 1).cast("bigint").alias("n_chars"))
 
@@ -121,12 +118,12 @@ def line_and_character_count_job(spark: SparkSession, tables_dir: str, show: boo
 
 def top_words_report(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``rank, word, n, line``: the k most frequent normalised words as 'word: n' lines."""
-    return top_words(word_counts(_lines(spark, tables_dir, tokenize=True)), k)
+    return top_words(word_counts(_lines(spark, tables_dir)), k)
 
 
 def word_frequencies_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_path, word, n``: normalised word counts per source file."""
-    return word_counts(_lines(spark, tables_dir, tokenize=True), by=["file_path"])
+    return word_counts(_lines(spark, tables_dir), by=["file_path"])
 
 
 def top_words_by_file(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -146,7 +143,7 @@ def allowed_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``distinct_words``: HyperLogLog estimate of the distinct normalised words."""
-    return vocabulary_size(tokens(_lines(spark, tables_dir, tokenize=True)))
+    return vocabulary_size(tokens(_lines(spark, tables_dir)))
 
 
 def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -155,7 +152,7 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     Counts are exact.  A sketch of bounded size loses every word of a flat
     vocabulary, and a grouped count already combines words before the shuffle.
     """
-    top = word_counts(_lines(spark, tables_dir, tokenize=True)).orderBy(F.desc("n"), F.asc("word")).limit(k)
+    top = word_counts(_lines(spark, tables_dir)).orderBy(F.desc("n"), F.asc("word")).limit(k)
     return top.select("word", F.col("n").cast("double").alias("n_est"))
 
 
@@ -174,15 +171,15 @@ def text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def rolling_text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            prefix: str = "part_", suffix: str = ".txt", max_lines: int = 100_000) -> DataFrame:
-    """Append non-null lines to rolling part files named ``<prefix>...<suffix>`` with at
+                            prefix: str = "part_", max_lines: int = 100_000) -> DataFrame:
+    """Append non-null lines to rolling part files named ``<prefix>....txt`` with at
     most ``max_lines`` lines each, read those files back and report
     ``n_files, n_lines, n_chars, max_lines_per_file``."""
     out = out_dir or scratch_dir(spark, "rolling_text")
     values = _lines(spark, tables_dir).where(F.col("value").isNotNull()).select("value")
-    write_lines(values, out, mode="append", prefix=prefix, suffix=suffix, max_records_per_file=max_lines)
-    n_files = len([n for n in list_files(spark, out) if n.startswith(prefix) and n.endswith(suffix)])
-    back = read_lines(spark, out, glob=f"{prefix}*{suffix}")
+    write_lines(values, out, mode="append", prefix=prefix, max_records_per_file=max_lines)
+    n_files = len([n for n in list_files(spark, out) if n.startswith(prefix) and n.endswith(".txt")])
+    back = read_lines(spark, out, glob=f"{prefix}*.txt")
     per_file = back.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(char_count("value")).alias("chars")
     )
@@ -202,7 +199,7 @@ def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5, line
     number), and files are cut into chunks of ``lines_per_chunk`` lines so a
     very large file is numbered by many tasks.
     """
-    lines = _lines(spark, tables_dir, tokenize=True)
+    lines = _lines(spark, tables_dir)
     toks = lines.select("file_path", "line_no", "line_id", F.posexplode(raw_tokens("value")).alias("tidx", "token"))
     chunk = [F.col("file_path"), F.floor(F.col("line_no") / F.lit(lines_per_chunk))]
     numbered = number_rows(toks, [F.col("line_no"), F.col("line_id"), F.col("tidx")], by=[], chunk=chunk, name="_pos")

@@ -8,20 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections push down to the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer input splits than cores.
-
-    A large table already arrives in many splits (one or more per row group)
-    and is returned unchanged, so no shuffle is added where the data is big.
-    A small table stored as one row group would otherwise run CPU-heavy
-    per-row work (regular expressions, HTML parsing) in a single task; it is
-    dealt round-robin over ``min_partitions`` (default: the cluster's
-    parallelism).  Only the partition count is planned; no job runs.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -1,10 +1,8 @@
 """Text files as lines, whole files, and the text sinks that write them.
 
 Reading uses Spark's text source: one row per line with the terminator
-(``\\n``, ``\\r\\n`` or ``\\r``) removed.  Writing uses the text sink; when part
-files must carry a name prefix and suffix, the files the write just created
-are renamed through the Hadoop FileSystem API, so the same code works on HDFS,
-object stores and local disks.
+(``\\n``, ``\\r\\n`` or ``\\r``) removed.  Writing uses the text sink, whose
+tasks name their part files themselves, so a prefix costs no renaming.
 """
 
 from __future__ import annotations
@@ -47,35 +45,19 @@ def write_lines(
     path: str,
     mode: str = "overwrite",
     prefix: str | None = None,
-    suffix: str | None = None,
     max_records_per_file: int | None = None,
 ) -> list[str]:
     """Write a one-column string DataFrame as text lines under ``path``.
 
-    With ``prefix``/``suffix`` the part files this call created are renamed to
-    ``<prefix><part id><suffix>``; files that were already there are left as
-    they are.  Returns the names of the files this call created.
+    File names start with ``prefix`` (by default ``part``) and end with ``.txt``.
+    Returns the names of the files this call created.
     """
     spark = df.sparkSession
     before = set(list_files(spark, path)) if mode == "append" else set()
     writer = df.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    if prefix:
+        writer = writer.option("mapreduce.output.basename", prefix)
     writer.text(path)
-    created = [n for n in list_files(spark, path) if n not in before]
-    if prefix is None and suffix is None:
-        return created
-    fs, base = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    renamed = []
-    for name in created:
-        stem = name
-        if stem.startswith("part-"):
-            stem = stem[len("part-"):]
-        if stem.endswith(".txt"):
-            stem = stem[: -len(".txt")]
-        target = f"{prefix or ''}{stem}{suffix or ''}"
-        if target != name:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(base, name), jvm.org.apache.hadoop.fs.Path(base, target))
-        renamed.append(target)
-    return renamed
+    return [n for n in list_files(spark, path) if n not in before]

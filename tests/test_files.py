@@ -6,9 +6,9 @@ from loomstat.sources.text_files import list_files, read_lines, read_whole_files
 def test_write_lines_prefix_suffix_and_append(spark, tmp_path):
     out = str(tmp_path / "parts")
     df = spark.range(25).selectExpr("cast(id as string) as value").repartition(2)
-    first = write_lines(df, out, mode="append", prefix="part_", suffix=".txt", max_records_per_file=10)
+    first = write_lines(df, out, mode="append", prefix="part_", max_records_per_file=10)
     assert first and all(n.startswith("part_") and n.endswith(".txt") for n in first)
-    second = write_lines(df, out, mode="append", prefix="part_", suffix=".txt", max_records_per_file=10)
+    second = write_lines(df, out, mode="append", prefix="part_", max_records_per_file=10)
     assert not set(first) & set(second)
     assert sorted(list_files(spark, out)) == sorted(first + second)
     back = read_lines(spark, out, glob="part_*.txt")

@@ -49,15 +49,6 @@ def test_fits_are_partial_aggregates(spark, sf_small):
     assert not any(op in p for op in PYTHON_OPS)
 
 
-def test_spread_only_shuffles_inputs_with_too_few_splits(spark):
-    from loomstat.sources.tables import spread
-
-    many = spark.range(0, 1000, 1, 64)
-    assert "Exchange" not in plan(spread(many, min_partitions=8))
-    few = spark.range(0, 1000, 1, 1)
-    assert "RoundRobinPartitioning(8)" in plan(spread(few, min_partitions=8))
-
-
 def test_hot_keys_are_numbered_by_chunk_not_by_key_alone(spark, sf_small):
     import re
 
