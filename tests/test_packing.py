@@ -84,3 +84,15 @@ def test_merge_applied_gives_appended_lines(spark, sf_small, out_dir):
     applied = spark.read.parquet(f"{out_dir}/lines_v1")
     expected = C.pack_append(spark, sf_small, out_dir + "_files").select("poem", "line_no", "line")
     assert sorted(map(tuple, applied.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_global_numbering_without_exchange_reuse(spark):
+    """Positions stay dense when Spark computes a shared shuffle once for each reader."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = spark.range(0, 60_000, 1, 7).select((F.col("id") * 3).alias("id"))
+        rows = number_rows(ids, [F.col("id")], chunk=[F.floor(F.col("id") / 5)])
+        assert rows.where("pos != id div 3").count() == 0
+        assert rows.count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
