@@ -1,10 +1,11 @@
 """Find credentials in texts: patterns propose, a random forest removes false positives.
 
 Every long run of letters, digits and key punctuation with a digit in it is a
-candidate.  Most are not secrets: checksums, commit ids, UUIDs, placeholders, file
-names, long numbers.  A random forest, trained on labelled findings, decides from a
-candidate's length, its changes between kinds of characters, the share that
-dictionary words cover, the path it lies under and the words before it.
+candidate.  Most are not secrets: long words,
+checksums, commit ids, UUIDs, placeholders, file names.  A random forest, trained on
+labelled findings, decides from a candidate's length, its changes between kinds of
+characters, the shares that dictionary words and common letter pairs cover, the path
+it lies under and the text before it.
 
 Only built-in functions and Spark's own forest are used.
 """
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
 
-VALUE = r"[A-Za-z0-9+/_=.~-]{12,}"
+#: ``=`` at the end of a value is padding; before more text it ends a name.
+PADDING = r"(?:={1,2}(?!=|[\"'`]?[\w+/.~$-]))?"
+_KEY, _OPEN = r"A-Za-z0-9+/_.~-", r"\s\"'`,;:=<>(){}\[\]&?|\\"
+#: A run of 12 or more key characters; a full stop after it belongs to the sentence.
+VALUE = rf"(?<![{_KEY}])(?=[+/_.~-]*[A-Za-z0-9])[{_KEY}]{{11,}}[A-Za-z0-9+/_~-]{PADDING}"
+#: After a word for a credential: anything between white space, quotes, brackets and separators.
+NAMED_VALUE = rf"(?<![^{_OPEN}])(?=[^{_OPEN}\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}])[^{_OPEN}]*[^{_OPEN}.]{PADDING}"
+#: Characters of text before a candidate that are looked at.
+CONTEXT = 100
 #: Words that occur in names and placeholders rather than in generated keys.
 DICTIONARY = (
     "access", "account", "api", "auth", "build", "change", "client", "code", "commit", "config", "data", "default",
@@ -31,32 +40,61 @@ DICTIONARY = (
     "server", "service", "set", "source", "string", "temp", "test", "text", "the", "token", "update", "user", "value",
     "version", "your",
 )
+#: Pairs of letters that fill words of European languages but not random keys.
+LETTER_PAIRS = (
+    "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|hi|ri|ro|ic|ne|"
+    "ra|ce|li|ch|ll|be|ma|si|om|ur|un|ei|ie|ge|qu|ue|os|la|sc|ss|ta|ca|do|el|il|us|tr|pr|no|su|ec|ac|po|pe|di|so|wa|ho")
 #: Words before a candidate that name a credential, and words that name look-alikes.
-CREDENTIAL_WORDS = r"(?i)\b\w*(?:token|secret|passw|passphrase|api_?key|access_?key|credential|bearer|authorization)\w*"
-LOOKALIKE_WORDS = r"(?i)\b(?:commit|sha\d*|md5|checksum|digest|hash|uuid|guid|id|etag|isbn|order|file|image|version)\b"
+CREDENTIAL_WORDS = (r"token|secret|passw|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|"
+                    r"authorization|\bkey[\"'`]?\s?[:=]")
+LOOKALIKE_WORDS = r"\b(?:commit|sha\d*|md5|checksum|digest|hash|uuid|guid|id|etag|isbn|order|file|image|version)\b"
+#: A text's end that gives the name of a credential its value.
+ASSIGNED = (rf"(?i)(?:(?:{CREDENTIAL_WORDS}|\bkey)[\w-]*[\"'`]?\s*(?:[:=>]|\bis\b)|\bkey[\"'`]?\s?[:=]|\bbearer|\bbasic)"
+            r"[\s\"'`(\[{]*$")
 TEST_PATH = r"(?i)\b(?:test|tests|spec|fixture|fixtures|example|examples|sample|samples|doc|docs)\b"
-FEATURES = ("length", "transitions", "digits", "capitals", "covered", "test_path", "credential", "lookalike")
+FEATURES = ("length", "transitions", "digits", "capitals", "covered", "pairs", "test_path", "credential", "lookalike",
+            "assigned")
 
 
 def candidates(texts: DataFrame, *, keep: tuple[str, ...] = ("doc_id",), text_col: str = "text",
                path_col: str | None = None) -> DataFrame:
     """One row per candidate: the ``keep`` columns, ``place`` (word number from 0), ``value``, ``before`` and ``path``.
 
-    ``before`` is the start of the candidate's own word and the three words before it.
+    ``before`` is the text before the candidate: the start of its own word and the
+    three words before that, of which the last ``CONTEXT`` characters count.  A word
+    can hold several candidates.
     """
     path = F.coalesce(F.col(path_col), F.lit("")) if path_col else F.lit("")
-    words = texts.where(F.col(text_col).rlike(r"[0-9]")).select(
-        *keep, path.alias("path_"), F.split(F.col(text_col), r"\s+").alias("words_"))
+    credential = f"(?i){CREDENTIAL_WORDS}"
+    split = texts.select(*keep, path.alias("path_"), F.split(F.col(text_col), r"\s+").alias("words_"),
+                         F.col(text_col).rlike(credential).alias("names_"))
 
-    def candidate(word: Column, i: Column) -> Column:
-        found = F.struct(
-            i.alias("place"), F.regexp_extract(word, VALUE, 0).alias("value"),
-            F.concat_ws(" ", F.slice("words_", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))),
-                        F.regexp_extract(word, f"^(.*?){VALUE}", 1)).alias("before"))
-        return F.when(word.rlike(f"(?=.*[0-9]){VALUE}"), found)
+    def chosen(word: Column, i: Column) -> Column:
+        lead = F.concat_ws(" ", F.slice("words_", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), F.lit(""))
+        named = F.col("names_") & F.concat(lead, word).rlike(credential)
+        return F.when(named | word.rlike(VALUE), F.struct(
+            i.alias("place"), word.alias("word_"), lead.alias("lead_"), named.alias("named_")))
 
-    found = F.filter(F.transform("words_", candidate), lambda c: c.isNotNull())
-    return words.select(*keep, F.col("path_").alias("path"), F.inline(found)).where(F.col("value").rlike("[0-9]"))
+    words = split.select(*keep, "path_", F.inline(
+        F.filter(F.transform("words_", chosen), lambda c: c.isNotNull())))
+
+    def pieces(pattern: str) -> Column:
+        """The word cut after each value; the end of the word has an empty value."""
+        whole = F.lit(f"(?s)(.*?)(?:({pattern})|\\z)")
+        return F.arrays_zip(F.regexp_extract_all("word_", whole, F.lit(1)).alias("gap"),
+                            F.regexp_extract_all("word_", whole, F.lit(2)).alias("value"))
+
+    cut = words.withColumn("pieces_", F.when(F.col("named_"), pieces(NAMED_VALUE)).otherwise(pieces(VALUE)))
+
+    def candidate(piece: Column, j: Column) -> Column:
+        earlier = F.transform(F.slice("pieces_", F.greatest(j - 2, F.lit(1)), F.least(j, F.lit(3))),
+                              lambda p: F.concat(p["gap"], p["value"]))
+        before = F.concat(F.when(j <= 3, F.col("lead_")).otherwise(""), F.array_join(earlier, ""), piece["gap"])
+        return F.struct(piece["value"].alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"))
+
+    found = cut.select(*keep, "place", F.col("path_").alias("path"), F.inline(F.transform("pieces_", candidate)))
+    return found.where((F.length("value") >= 12) & F.col("value").rlike("[0-9]")) \
+        .select(*keep, "path", "place", "value", "before")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -64,49 +102,81 @@ def with_features(found: DataFrame) -> DataFrame:
     size = F.length("value")
     changes = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
     uncovered = F.length(F.regexp_replace(F.lower("value"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
+    # the last name before a value is the one that counts
+    named = F.regexp_extract("before", f"(?is)^.*(?:({CREDENTIAL_WORDS})|({LOOKALIKE_WORDS}))", 1)
+    alike = F.regexp_extract("before", f"(?is)^.*(?:({CREDENTIAL_WORDS})|({LOOKALIKE_WORDS}))", 2)
     return found.withColumns({
         "length": size.cast("double"),
         "transitions": F.regexp_count("value", F.lit(changes)) / size,
         "digits": F.regexp_count("value", F.lit("[0-9]")) / size,
         "capitals": F.regexp_count("value", F.lit("[A-Z]")) / size,
         "covered": 1 - uncovered / size,
+        "pairs": 2 * F.regexp_count(F.lower("value"), F.lit(LETTER_PAIRS)) / size,
         "test_path": F.col("path").rlike(TEST_PATH).cast("double"),
-        "credential": F.col("before").rlike(CREDENTIAL_WORDS).cast("double"),
-        "lookalike": F.col("before").rlike(LOOKALIKE_WORDS).cast("double"),
+        "credential": (named != "").cast("double"),
+        "lookalike": (alike != "").cast("double"),
+        "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
     })
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+#: Ordinary words for generated look-alikes.
+PROSE = (
+    "the", "of", "was", "and", "given", "with", "river", "under", "stone", "morning", "expired", "required", "because",
+    "und", "nicht", "werden", "pour", "dans", "cette", "para", "como", "entre", "lost", "between", "management",
+    "information", "international", "responsibility", "understanding", "characteristics", "Geschwindigkeit",
+    "Verantwortung", "Wissenschaftler", "gouvernement", "particulièrement", "responsabilidad", "administración",
+    "environmental", "representative", "straightforward",
+)
+
+
+def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Generated labelled findings, for users who have none: ``value, before, path, is_secret``.
 
-    Half are random keys in common formats after a credential's name; half are
-    look-alikes.  All values are hashes of row numbers and open nothing.
+    Half are random keys and passwords in common formats after a credential's name;
+    half are look-alikes.  All values are made from hashes of row numbers and open nothing.
     """
     hexes = F.sha2(F.col("id").cast("string"), 256)
     letters = F.regexp_replace(F.base64(F.unhex(hexes)), "[+/=]", "x")
+    no_digits = F.translate(letters, "0123456789", "kQwZrTbNvH")
+    drawn = F.xxhash64("id")
+
+    def pick(values: tuple[str, ...], salt: int) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))).cast("int"))
 
-    def finding(value: Column, before: str) -> Column:
-        return F.struct(value.alias("value"), F.lit(before).alias("before"))
+    def finding(value: Column, *before: str) -> Column:
+        return F.struct(value.alias("value"), pick(before, 1).alias("before"))
 
+    size = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(8)).cast("int")
+    naming = ('token = "', 'password = "', "password =", "DB_PASSWORD=", 'CLIENT_SECRET="', '{"commit":"4be1","token":"',
+              "https //api.example.com/v1/items?key=", '"api_key":"', "secret:", "the admin password is")
+    prose = ("and then there was", "the token for", "a secret", "password", "we saw that", "in the", "the password of the")
     secrets = F.array(
-        finding(F.substring(hexes, 1, 40), 'token = "'),
-        finding(F.substring(hexes, 1, 32), "api_key:"),
-        finding(letters, "export CLIENT_SECRET="),
-        finding(F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), "aws access_key_id ="),
-        finding(F.concat(F.lit("ghp_"), F.substring(letters, 1, 36)), "Authorization: Bearer"),
-        finding(F.substring(letters, 1, 16), "the admin password is"))
+        finding(F.substring(hexes, 1, 40), *naming),
+        finding(F.substring(hexes, 1, 32), *naming),
+        finding(letters, "export CLIENT_SECRET=", *naming),
+        finding(F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), "aws access_key_id =", *naming),
+        finding(F.concat(F.lit("ghp_"), F.substring(letters, 1, 36)), "Authorization: Bearer", *naming),
+        finding(F.substring(letters, 1, 16), *naming),
+        finding(F.substring(no_digits, 1, 16), *naming),
+        finding(F.substring(letters, F.lit(1), size + 4), *naming),
+        finding(F.concat(pick(PROSE, 3), F.pmod(drawn, F.lit(9000)) + 10, pick(("", "!", "#"), 4)), *naming))
     others = F.array(
-        finding(F.substring(hexes, 1, 40), "fixed in commit"),
-        finding(hexes, "file checksum sha256"),
-        finding(F.regexp_replace(hexes, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), "with id"),
-        finding(F.concat(F.lit("your_api_key_here_"), F.col("id") % 100), 'token = "'),
+        finding(F.substring(hexes, 1, 40), "fixed in commit", '{"token":"x81","commit":"', "commit:"),
+        finding(hexes, "file checksum sha256", '"sha256":"'),
+        finding(F.regexp_replace(hexes, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"), "with id", '"id":"'),
+        finding(F.concat(F.lit("your_api_key_here_"), F.col("id") % 100), *naming),
         finding(F.concat(F.lit("image-report-2024-"), F.col("id") % 1000, F.lit(".png")), "see the file"),
         finding(F.rpad(F.regexp_replace(hexes, "[a-f]", ""), 16, "7"), "and then there was"),
         finding(F.concat(F.lit("user.name"), F.col("id") % 100, F.lit("mail.example.com")), "write to"),
-        finding(F.concat(F.lit("test_password_"), F.col("id") % 1000), "password ="))
-    drawn = F.xxhash64("id")
-    chosen = F.when(F.col("id") % 2 == 0, F.get(secrets, F.pmod(drawn, F.lit(6)).cast("int"))) \
-        .otherwise(F.get(others, F.pmod(drawn, F.lit(8)).cast("int")))
+        finding(F.concat(F.lit("test_password_"), F.col("id") % 1000), *naming),
+        finding(pick(PROSE, 5), *prose),
+        finding(F.concat(pick(PROSE, 5), pick(("-", "/", "_", "."), 6), pick(PROSE, 7)), *prose),
+        finding(F.concat(F.lit("//"), pick(PROSE, 5), F.lit(".example.com/"), pick(PROSE, 7)), "see https:", "token from https:"),
+        finding(F.upper(F.concat_ws("_", pick(DICTIONARY, 5), pick(DICTIONARY, 7))), "export", '{"', "and"),
+        finding(pick(DICTIONARY, 5), *prose, *naming),
+        finding(pick(("true", "false", "null", "8080", "on", "eu-west-1"), 5), '"api_key":"9f3","on":', "token=9f3&port="))
+    chosen = F.when(F.col("id") % 2 == 0, F.get(secrets, F.pmod(drawn, F.lit(9)).cast("int"))) \
+        .otherwise(F.get(others, F.pmod(drawn, F.lit(14)).cast("int")))
     path = F.when((F.col("id") % 2 == 1) & (drawn % 3 == 0), "tests/fixtures").otherwise("src/app")
     return spark.range(rows).select(chosen.alias("c"), path.alias("path"), (F.col("id") % 2 == 0).alias("is_secret")) \
         .select("c.value", "c.before", "path", "is_secret")
@@ -134,14 +204,20 @@ def find_secrets(docs: DataFrame, forest: PipelineModel, *, id_col: str = "doc_i
 
 def redact_secrets(docs: DataFrame, forest: PipelineModel, *, id_col: str = "doc_id", text_col: str = "text",
                    path_col: str | None = None, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret value in a text replaced by ``mark``; other rows and columns stay as they are."""
+    """``docs`` with every secret value in a text replaced by ``mark``; other rows and columns stay as they are.
+
+    A value is replaced wherever it stands alone, not inside longer words.
+    """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "secret-findings")
     secrets = find_secrets(docs, forest, id_col=id_col, text_col=text_col, path_col=path_col).where("is_secret")
     # longest first, so that no value is cut by a shorter one inside it
     secrets.groupBy(F.col(id_col).alias("secret_id_")).agg(F.sort_array(F.collect_set(
         F.struct(F.length("value").alias("size"), "value")), asc=False).alias("secrets_")).write.parquet(path)
-    clean = F.when(F.col("secrets_").isNull(), F.col(text_col)).otherwise(F.aggregate(
-        "secrets_", F.col(text_col), lambda text, s: F.replace(text, s["value"], F.lit(mark))))
+    any_value = F.array_join(F.transform("secrets_", lambda s: F.concat(F.lit(r"\Q"), s["value"], F.lit(r"\E"))), "|")
+    pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), any_value, F.lit(")(?![A-Za-z0-9])"))
+    plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
+    clean = F.when(F.col("secrets_").isNull(), F.col(text_col)).otherwise(
+        F.regexp_replace(F.col(text_col), pattern, F.lit(plain_mark)))
     return docs.join(spark.read.parquet(path), F.col(id_col) == F.col("secret_id_"), "left") \
         .withColumn(text_col, clean).select(*docs.columns)
 

@@ -170,6 +170,21 @@ def test_secrets_are_masked_and_lookalikes_stay(spark):
     assert {r.doc_id: r.text for r in clean} == {1: 'set token = "[secret]" now', 2: rows[1][1], 3: None, 4: ""}
 
 
+def masked(spark, texts):
+    forest = secret_scan.train_forest(secret_scan.example_findings(spark))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in secret_scan.redact_secrets(docs, forest).orderBy("doc_id").collect()]
+
+
+def test_every_key_of_a_word_is_judged(spark):
+    """The keys are hashes made up for this test."""
+    key, commit = hashlib.sha1(b"made up").hexdigest(), hashlib.sha1(b"other").hexdigest()
+    forms = ['CLIENT_SECRET="{}"', "CLIENT_SECRET={}", f'{{{{"commit":"{commit}","token":"{{}}"}}}}',
+             "see https://api.example.com/v1/items?key={} now", '{{"name":"international","port":8080,"api_key":"{}","on":true}}',
+             "international,responsibility,token={},end"]
+    assert masked(spark, [form.format(key) for form in forms]) == [form.format("[secret]") for form in forms]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
 
