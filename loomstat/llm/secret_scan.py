@@ -1,7 +1,7 @@
 """Find credentials in texts: patterns propose, a random forest removes false positives.
 
-Every long run of letters, digits and key punctuation with a digit in it is a
-candidate.  Most are not secrets: long words,
+Every long run of letters, digits and key punctuation is a candidate, and so is every
+shorter value that follows a word for a credential.  Most are not secrets: long words,
 checksums, commit ids, UUIDs, placeholders, file names.  A random forest, trained on
 labelled findings, decides from a candidate's length, its changes between kinds of
 characters, the shares that dictionary words and common letter pairs cover, the path
@@ -93,7 +93,7 @@ def candidates(texts: DataFrame, *, keep: tuple[str, ...] = ("doc_id",), text_co
         return F.struct(piece["value"].alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"))
 
     found = cut.select(*keep, "place", F.col("path_").alias("path"), F.inline(F.transform("pieces_", candidate)))
-    return found.where((F.length("value") >= 12) & F.col("value").rlike("[0-9]")) \
+    return found.where((F.length("value") >= 12) | (F.col("value") != "") & F.col("before").rlike(credential)) \
         .select(*keep, "path", "place", "value", "before")
 
 

@@ -185,6 +185,15 @@ def test_every_key_of_a_word_is_judged(spark):
     assert masked(spark, [form.format(key) for form in forms]) == [form.format("[secret]") for form in forms]
 
 
+def test_keys_without_digits_and_short_passwords(spark):
+    """The keys and passwords are made up for this test."""
+    forms = [('token = "{}"', "qWzRkTbNvHxLpGdM"), ("password = {}", "xK9fQ2vb"), ('DB_PASSWORD="{}"', "river4821!")]
+    plain = ["the password of the international responsibility was lost", "a token for the morning",
+             "Verantwortung and straightforward characteristics under src/main/resources"]
+    assert masked(spark, [form.format(value) for form, value in forms] + plain) == [
+        form.format("[secret]") for form, _ in forms] + plain
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
 
