@@ -43,6 +43,11 @@ def test_training_lowers_the_cost_of_regular_texts():
     assert trained > start / 4
 
 
+def test_frequent_ids_have_classes_of_their_own():
+    classes, _ = attention_model.id_classes(np.arange(2000, 0, -1.0))
+    assert len(set(classes[:128].tolist())) == 128 and len(set(classes[128:].tolist())) == 32
+
+
 def test_ids_by_word_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
