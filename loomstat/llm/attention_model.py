@@ -12,6 +12,7 @@ once, and it sees ``BLOCK`` to ``2 * BLOCK - 1`` ids of context where the text h
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,6 +118,50 @@ def _gradients(w: dict[str, np.ndarray], keys: np.ndarray, classes: np.ndarray,
             "out": outer(f["hidden"], error), "bias": error.sum((0, 1))}
 
 
+def gradient_sums(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
+    """The cost's gradient summed over all ids of the texts: every weight in the order of ``weights``, then the number of ids."""
+    keys, targets, _ = windows(texts, model.end)
+    sums, total = {name: np.zeros(value.shape) for name, value in model.weights.items()}, 0
+    for start in range(0, len(keys), BATCH):
+        wanted = targets[start:start + BATCH]
+        valid = wanted <= model.end
+        # only the embeddings that the batch reads; padding is the largest id
+        used, places = np.unique(np.append(keys[start:start + BATCH], model.end + 1), return_inverse=True)
+        gradients = _gradients(model.weights | {"embed": model.weights["embed"][used]}, places[:-1].reshape(-1, 2 * BLOCK),
+                               model.classes[np.minimum(wanted, model.end)], valid, len(used) - 1)
+        for name, value in sums.items():
+            value[used if name == "embed" else ...] += gradients[name] * np.float32(valid.sum())
+        total += valid.sum()
+    return np.concatenate([*(value.ravel() for value in sums.values()), [total]])
+
+
+class _Adam:
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.first = {name: np.zeros_like(value) for name, value in weights.items()}
+        self.second = {name: np.zeros_like(value) for name, value in weights.items()}
+
+    def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, gradient in gradients.items():
+            self.first[name] += 0.1 * (gradient - self.first[name])
+            self.second[name] += 0.01 * (gradient ** 2 - self.second[name])
+            self.weights[name] -= (rate * (self.first[name] / (1 - 0.9 ** self.steps))
+                                   / (np.sqrt(self.second[name] / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
+def train_on_sums(model: AttentionModel, sums: Callable[[int, AttentionModel], np.ndarray], steps: int) -> None:
+    """Improve a model in place; ``sums(step, model)`` gives the step's ``gradient_sums`` over texts of any number."""
+    adam = _Adam(model.weights)
+    ends = np.cumsum([value.size for value in model.weights.values()])
+    for step in range(steps):
+        summed = sums(step, model)
+        if summed[-1]:
+            parts = np.split((summed[:-1] / summed[-1]).astype(np.float32), ends[:-1])
+            adam.step({name: part.reshape(value.shape) for (name, value), part in zip(model.weights.items(), parts)},
+                      0.01 * (1 - step / steps))
+
+
 def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class and log10 share of its class of each id, from corpus counts with half a count added to each."""
     smooth = counts + 0.5
@@ -145,17 +190,11 @@ def train_attention_model(texts: list[np.ndarray], counts: np.ndarray, *, steps:
     weights |= {"embed": 0.3 * rng.standard_normal((end + 2, WIDTH)).astype(np.float32), "out": 0.1 * start(WIDTH, kinds),
                 "bias": np.log(frequency / frequency.sum()).astype(np.float32),
                 "near": np.zeros((BLOCK, 2 * BLOCK), np.float32)}
-    first = {name: np.zeros_like(value) for name, value in weights.items()}
-    second = {name: np.zeros_like(value) for name, value in weights.items()}
+    adam = _Adam(weights)
     keys, targets, _ = windows(texts, end) if texts else (np.zeros((0, 2 * BLOCK), np.int32),) * 3
     for step in range(1, steps + 1 if len(keys) else 1):
         drawn = rng.integers(0, len(keys), batch)
         wanted = targets[drawn]
         gradients = _gradients(weights, keys[drawn], classes[np.minimum(wanted, end)], wanted <= end, end + 1)
-        rate = 0.02 * min(1, 2 * (1 - step / (steps + 1)))
-        for name, gradient in gradients.items():  # Adam
-            first[name] += 0.1 * (gradient - first[name])
-            second[name] += 0.01 * (gradient ** 2 - second[name])
-            weights[name] -= (rate * (first[name] / (1 - 0.9 ** step))
-                              / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        adam.step(gradients, 0.02 * min(1, 2 * (1 - step / (steps + 1))))
     return AttentionModel(weights, classes, shares)

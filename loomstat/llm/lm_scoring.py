@@ -7,7 +7,10 @@ small causal self-attention model over subword ids.
   The frequent words travel to the scoring tasks; counts of all other words are
   joined to the documents that hold them.
 - Counts of subword ids follow from the word counts: each distinct word is encoded
-  once.  The attention weights are trained on a sample of bounded size.
+  once.
+- The attention weights start from a small sample.  Then they learn from all
+  training documents in one pass of several steps: in each, tasks sum the
+  gradients over their share of the step's documents.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.attention_model import AttentionModel, train_attention_model
+from loomstat.llm.attention_model import AttentionModel, gradient_sums, train_attention_model, train_on_sums
 from loomstat.llm.rows import arrow_batches, arrow_rows
 from loomstat.llm.word_tokens import WordTokens, tokenizer_path
 from loomstat.session import scratch_dir
@@ -30,8 +33,12 @@ from loomstat.sources.tables import read_table
 FREQUENT_WORDS = 200_000
 #: Distinct words a counting task holds before it hands them on.
 HELD_WORDS = 300_000
-#: Documents that the attention weights are trained on, at most.
+#: Documents that the attention weights start from, at most.
 SAMPLE_DOCUMENTS = 1_500
+#: Steps in which the pass over all training documents is made.
+PASS_STEPS = 16
+#: Summed gradients travel in slices of this many values.
+SLICE = 65_536
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Counted once per document, after its last word.
 END = b""
@@ -82,6 +89,56 @@ def count_ids(words: DataFrame, tokenizer: str) -> np.ndarray:
     return counts
 
 
+def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) -> None:
+    """Improve the model in place with one pass over all rows of ``doc_id, text``."""
+    spark, path = training.sparkSession, scratch_dir(training.sparkSession, "training-ids")
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = WordTokens.load(tokenizer)
+        rows = ((step, tokens.encode(text or "")) for step, text in arrow_rows(batches))
+        yield from arrow_batches(rows, pa.schema([("step", pa.int32()), ("ids", pa.binary())]))
+
+    step_of = F.pmod(F.xxhash64("doc_id"), F.lit(PASS_STEPS)).cast("int")
+    training.select(step_of.alias("step"), "text").mapInArrow(encode, "step int, ids binary") \
+        .write.partitionBy("step").option("compression", "zstd").parquet(path)
+    encoded = spark.read.schema("ids binary, step int").parquet(path)
+    slices = pa.schema([("slice", pa.int32()), ("sums", pa.binary())])
+
+    def summed(step: int, current: AttentionModel) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(current)
+
+        def add_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, waiting, size = None, [], 0
+
+            def added() -> np.ndarray:
+                sums = gradient_sums(shared.value, waiting)
+                return sums if total is None else total + sums
+
+            for (ids,) in arrow_rows(batches):
+                waiting.append(np.frombuffer(ids, "<u4"))
+                size += len(waiting[-1])
+                if size > 60_000:
+                    total, waiting, size = added(), [], 0
+            if waiting:
+                total = added()
+            if total is not None:
+                parts = np.split(total.astype("<f4"), range(SLICE, len(total), SLICE))
+                yield from arrow_batches(((i, part.tobytes()) for i, part in enumerate(parts)), slices)
+
+        def add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: dict[int, np.ndarray] = {}
+            for i, sums in arrow_rows(batches):
+                totals[i] = totals.get(i, 0) + np.frombuffer(sums, "<f4").astype("<f8")
+            yield from arrow_batches(((i, total.tobytes()) for i, total in totals.items()), slices)
+
+        rows = encoded.where(F.col("step") == step).select("ids").mapInArrow(add_texts, "slice int, sums binary") \
+            .repartition("slice").mapInArrow(add_slices, "slice int, sums binary").collect()
+        shared.unpersist()
+        return np.concatenate([np.frombuffer(r.sums, "<f8") for r in sorted(rows, key=lambda r: r.slice)] or [np.zeros(1)])
+
+    train_on_sums(model, summed, PASS_STEPS)
+
+
 def _scored(docs: DataFrame, frequent: dict[bytes, int], model: AttentionModel, tokenizer: str) -> DataFrame:
     """Per document: the attention score, its frequent words' counts and its other words."""
     shared = docs.sparkSession.sparkContext.broadcast((frequent, model))
@@ -146,6 +203,8 @@ def score_texts(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id", te
     sample = training.join(F.broadcast(drawn), "doc_id").select("doc_id", "text")
     encoded = [np.frombuffer(tokens.encode(r.text or ""), "<u4") for r in sample.orderBy("doc_id").toLocalIterator()]
     model = train_attention_model(encoded, count_ids(words, path))
+    if encoded:
+        train_on_all(training.select("doc_id", "text"), model, path)
     scored = stored(_scored(texts, frequent, model, path), "scored-texts")
 
     rest = scored.select("doc_id", F.explode("rest").alias("r")).select("doc_id", "r.word", "r.times") \

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,30 @@ def test_frequent_ids_have_classes_of_their_own():
     assert len(set(classes[:128].tolist())) == 128 and len(set(classes[128:].tolist())) == 32
 
 
+def test_word_order_of_every_training_document_counts(spark, monkeypatch):
+    """The same words in another order leave all counts as they are, so only the attention weights can tell."""
+    monkeypatch.setattr(lm_scoring, "SAMPLE_DOCUMENTS", 3)
+    monkeypatch.setattr(lm_scoring, "train_attention_model", partial(attention_model.train_attention_model, steps=10))
+    texts = ["the river runs under the old stone bridge"] * 40
+    turned = [" ".join(reversed(text.split())) for text in texts]
+    drawn = {r.id for r in spark.range(40).orderBy(F.xxhash64("id"), "id").limit(3).collect()}
+
+    def score(others):
+        rows = [(i, texts[i] if i in drawn else others[i]) for i in range(40)] + [(40, turned[0])]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return lm_scoring.score_texts(docs, F.col("doc_id") == 40).where("doc_id = 40").first().score
+
+    assert score(turned) > score(texts) + 0.1
+
+
+def test_summed_gradients_do_not_depend_on_the_split():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 50, n) for n in (0, 5, 40, 300)]
+    model = attention_model.train_attention_model(texts, np.ones(51), steps=5)
+    parts = sum(attention_model.gradient_sums(model, [text]) for text in texts)
+    assert np.allclose(attention_model.gradient_sums(model, texts), parts, atol=1e-3) and parts[-1] == 349
+
+
 def test_ids_by_word_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
