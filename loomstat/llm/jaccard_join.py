@@ -10,9 +10,11 @@ similar at all, every set sends its smallest shingle hashes, about a quarter of
    cluster.  Passages that many texts share are not rare, so they connect nothing
    unless they make up nearly the whole text.
 3. Each cluster's full sets are gathered in a signature tree, which finds all links.
-   Large clusters are cut into blocks, and every two blocks meet in a task of their own.
+   Large clusters are first cut by size, since similar sets have similar sizes, and then
+   into blocks, of which every two meet in a task of their own.
 
-Nothing in this is left to chance: no link is lost.
+Nothing in this is left to chance: no link is lost.  Joins of tables that grow with the
+input are always merge joins, so a small trial run plans like a large one.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ from loomstat.llm.signature_tree import SignatureTree
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
 
-_SIGN = np.uint64(1 << 63)
-#: Shingles, and a thousand for each text, that one block of a large cluster holds.
-BLOCK_WEIGHT = 2_000_000
+#: Shingles, and some for each text, that one block of a large cluster holds.
+BLOCK_WEIGHT = 3_000_000
+TEXT_WEIGHT = 300
+#: Bits of the filter that spares most texts without a cluster a second look.
+FILTER_BITS = 1 << 25
 
 
 def may_miss(size: int, percent: int) -> int:
@@ -44,8 +48,8 @@ def may_miss(size: int, percent: int) -> int:
 
 
 def _bound(percent: int) -> int:
-    """Somewhat more than the share of 64-bit hashes that a set may miss."""
-    return int(min(1 - percent / 100 + 0.05, 0.99) * 2 ** 64)
+    """Somewhat more than the share of all 48-bit hashes that a set may miss."""
+    return int(min(1 - percent / 100 + 0.05, 1) * 2 ** 48)
 
 
 def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -53,8 +57,9 @@ def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     ``low`` holds all ``below`` shingles under a fixed bound, the same for every text, so
     that those of a partner are there too; sets with few of them add their next ones.
+    They are cut to 48 bits: two that fall together count as shared, which is safe.
     """
-    bound = np.uint64(_bound(percent))
+    bound = np.uint64(_bound(percent) << 16)
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("low", pa.list_(pa.int64())),
                         ("below", pa.int64())])
 
@@ -65,7 +70,7 @@ def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                 below = int(np.searchsorted(shingles, bound))
                 low = shingles[:max(below, may_miss(len(shingles), percent) + 1)]
                 same = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
-                yield doc_id, len(shingles), same, (low ^ _SIGN).view(np.int64), below
+                yield doc_id, len(shingles), same, (low >> np.uint64(16)).view(np.int64), below
 
         yield from arrow_batches(sketched(), schema, max_rows=1024)
 
@@ -73,60 +78,88 @@ def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 
 def _clusters(classes: DataFrame, percent: int) -> DataFrame:
-    """``id, cluster`` of all classes that may have a partner."""
+    """``id, cluster, n_shingles`` of all classes that may have a partner."""
     spark = classes.sparkSession
     rows = classes.select("id", F.explode("low").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
     path = scratch_dir(spark, "shared-shingles")
-    rows.join(shared, "shingle").groupBy("id").agg(
+    rows.join(shared.hint("merge"), "shingle").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle", "hub"))).alias("shared")) \
         .join(classes.select("id", "n_shingles", "below"), "id").write.parquet(path)
     found = spark.read.parquet(path)
     # shingles below the bound that no other text has are missing in every partner
-    bound = F.lit(_bound(percent) - 2 ** 63)
+    bound = F.lit(_bound(percent))
     inside = F.filter("shared", lambda s: s["shingle"] < bound)
     outside = F.filter("shared", lambda s: s["shingle"] >= bound)
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) - (F.col("below") - F.size(inside))
-    near = found.where(spare >= 0).select("id", F.slice(F.concat(inside, outside), F.lit(1), (spare + 1).cast("int")).alias("rare"))
-    edges = near.select("id", F.explode(F.array_distinct(F.transform("rare", lambda s: s["hub"]))).alias("hub"))
+    near = found.where(spare >= 0).select("id", "n_shingles", F.slice(F.concat(inside, outside), F.lit(1), (spare + 1).cast("int")).alias("rare"))
+    edges = near.select("id", "n_shingles", F.explode(F.array_distinct(F.transform("rare", lambda s: s["hub"]))).alias("hub"))
     path = scratch_dir(spark, "cluster-edges")
     edges.write.parquet(path)
     edges = spark.read.parquet(path)
     groups = connected_components(edges.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    return groups.join(edges.select("id").distinct(), "id", "left_semi").withColumnRenamed("component", "cluster")
-
-
-def _links(clusters: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect all similar sets of each cluster."""
-    placed = clusters.join(classes.select("id", "n_shingles"), "id")
-    blocks = placed.groupBy("cluster").agg(F.sum(F.col("n_shingles") + 1000).alias("weight"), F.count("*").alias("n")) \
-        .where("n > 1").select("cluster", F.ceil(F.col("weight") / BLOCK_WEIGHT).cast("int").alias("blocks"))
+    near = edges.select("id", "n_shingles").distinct()
+    return groups.withColumnRenamed("component", "cluster").join(near, "id")
+
+
+def _cells(clusters: DataFrame, percent: int) -> DataFrame:
+    """``cluster, step, one, two, id``: where each set is compared; any two that may be similar meet in one place."""
+    weight = F.sum(F.col("n_shingles") + TEXT_WEIGHT)
+    large = clusters.groupBy("cluster").agg((weight > BLOCK_WEIGHT).alias("large"), F.count("*").alias("n")).where("n > 1")
+    # two sets that are similar enough lie in the same step or in neighbouring ones
+    step = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / percent * 1.0001))).cast("int") if percent < 100 \
+        else F.col("n_shingles").cast("int")
+    placed = clusters.join(large, "cluster").select(
+        "cluster", "id", "n_shingles", F.explode(F.when(F.col("large"), F.array(step, step + 1)).otherwise(F.array(F.lit(-1)))).alias("step"))
+    blocks = placed.groupBy("cluster", "step").agg(F.ceil(weight / BLOCK_WEIGHT).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # every two blocks meet; a single one is alone
-    cells = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("one"), F.lit(0).alias("two")))).otherwise(
+    pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("one"), F.lit(0).alias("two")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("own")),
                     lambda k: F.struct(F.least(k, "own").alias("one"), F.greatest(k, "own").alias("two"))))
-    members = placed.join(blocks, "cluster").withColumn("own", own).select("id", "cluster", F.inline(cells))
+    return placed.join(blocks, ["cluster", "step"]).withColumn("own", own).select("cluster", "step", F.inline(pairs), "id")
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every id has its bit set."""
+    word = F.floor(F.pmod("id", F.lit(FILTER_BITS)) / 64)
+    rows = ids.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(id, 64) as int))")))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, value in rows.collect():  # at most one row for every 64 bits
+        bits[word] = value
+    return bits
+
+
+def _links(clusters: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets of each cluster."""
+    spark = texts.sparkSession
+    path = scratch_dir(spark, "cluster-cells")
+    _cells(clusters, percent).write.parquet(path)
+    cells = spark.read.parquet(path)
+    wanted = _id_filter(cells.select("id"))
     schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from arrow_batches(((i, shingle_set(text, shingle_words).tobytes()) for i, text in arrow_rows(batches)), schema)
+        def shingled() -> Iterator[tuple]:
+            for batch in batches:
+                at = np.mod(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS).astype(np.int64)
+                some = batch.filter(pa.array((wanted[at >> 6] >> (at & 63) & 1).astype(bool)))
+                yield from ((i, shingle_set(text, shingle_words).tobytes()) for i, text in arrow_rows([some]))
+
+        yield from arrow_batches(shingled(), schema)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:
-            for _, rows in groupby(arrow_rows(batches), key=lambda row: row[:3]):
-                ids, sets = zip(*((row[3], np.frombuffer(row[4], np.uint64)) for row in rows))
+            for _, rows in groupby(arrow_rows(batches), key=lambda row: row[:4]):
+                ids, sets = zip(*((row[4], np.frombuffer(row[5], np.uint64)) for row in rows))
                 if len(ids) > 1:
                     yield from ((ids[a], ids[b]) for a, b in SignatureTree(list(sets)).links(percent))
 
         yield from arrow_batches(found(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    path = scratch_dir(texts.sparkSession, "cluster-members")
-    members.write.parquet(path)
-    members = texts.sparkSession.read.parquet(path)
-    sets = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(shingle, "id long, shingles binary")
-    cell = ["cluster", "one", "two"]
-    return members.join(sets, "id").select(*cell, "id", "shingles").repartition(*cell).sortWithinPartitions(*cell, "id") \
+    sets = texts.where("id is not null").mapInArrow(shingle, "id long, shingles binary")
+    cell = ["cluster", "step", "one", "two"]
+    return cells.hint("merge").join(sets, "id").select(*cell, "id", "shingles").repartition(*cell).sortWithinPartitions(*cell, "id") \
         .mapInArrow(compare, "a long, b long")
 
 
@@ -149,8 +182,8 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(texts, shingle_words, percent), "low-shingles")
     firsts = stored(sketches.where("same is not null").groupBy("same").agg(F.min("id").alias("first_id")), "classes")
-    classes = sketches.join(firsts.select(F.col("first_id").alias("id")), "id", "left_semi")
-    links = stored(_links(stored(_clusters(classes, percent), "clusters"), classes, texts, shingle_words, percent), "links")
+    classes = sketches.join(firsts.select(F.col("first_id").alias("id")).hint("merge"), "id", "left_semi")
+    links = stored(_links(stored(_clusters(classes, percent), "clusters"), texts, shingle_words, percent), "links")
     groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
     return sketches.select("id", "n_shingles", "same").join(firsts, "same", "left").join(groups, "first_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first_id", "id").alias("component_id"))
