@@ -8,8 +8,8 @@ the up to ``MAX_WORDS`` words that start at each place of a piece.
    code table, the others are spelled out in the windows.
 2. Windows are ranged over the cluster in prefix order and sorted there.  Every
    phrase is a prefix of its windows, so a task counts phrases of all lengths from
-   the lengths of runs, holding one window at a time.  Only phrases that are frequent,
-   or cut by the end of a range, leave the task.
+   the lengths of runs, stretch by stretch.  Only phrases that are frequent, or cut by
+   the end of a stretch, leave the task.
 3. The frequent phrases are merge-joined with themselves twice: in prefix order for
    the counts of their first words, in suffix order for those of their last words.
    The same rows give each phrase its most frequent longer phrase, by one word more
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
 
 MAX_WORDS = 4
+#: Bytes of a window whose words all have codes.
+_WIDTH = 3 * MAX_WORDS
 #: Words with a code of their own, at most; the table is sent to every task.
 CODED_WORDS = 1 << 18
 _SPELLED = 0xFF
@@ -109,8 +112,8 @@ def _windows(numbers: np.ndarray) -> np.ndarray:
     return rows[rows[:, 1] != 0]
 
 
-def _keys(rows: np.ndarray, codes: _Codes, lang: str, others: list[bytes]) -> Iterator[tuple[bytes, int]]:
-    """Distinct windows as byte strings in prefix order of their numbers, with counts."""
+def _keys(rows: np.ndarray, codes: _Codes, lang: str, others: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Distinct windows ``key, n``: the codes of a window's words, one after the other, and how often it occurs."""
     if not len(rows):
         return
     high, low = (rows[:, k] << 32 | rows[:, k + 1] for k in (0, 2))
@@ -119,46 +122,44 @@ def _keys(rows: np.ndarray, codes: _Codes, lang: str, others: list[bytes]) -> It
     starts = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
     counts = np.diff(np.r_[starts, len(rows)])
     rows = rows[starts]
-    packed = rows.astype(">u4").view(np.uint8).reshape(len(rows), MAX_WORDS, 4)[:, :, 1:].tobytes()
-    width, coded = 3 * MAX_WORDS, rows.max(1) <= len(codes.words)
-    for i, (n, plain) in enumerate(zip(counts.tolist(), coded.tolist())):
-        if plain:
-            yield packed[i * width:(i + 1) * width], n
-        else:
-            yield b"".join(w.to_bytes(3) if w <= len(codes.words) else codes.spell(lang, others[w - len(codes.words) - 1])
-                           for w in rows[i].tolist()), n
+    coded = rows.max(1) <= len(codes.words)
+    packed = np.ascontiguousarray(rows[coded].astype(">u4").view(np.uint8).reshape(-1, MAX_WORDS, 4)[:, :, 1:])
+    ends = np.arange(len(packed) + 1, dtype=np.int32) * _WIDTH
+    plain = pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+    spelled = pa.array([b"".join(
+        w.to_bytes(3) if w <= len(codes.words) else codes.spell(lang, others[w - len(codes.words) - 1]) for w in row)
+        for row in rows[~coded].tolist()], pa.binary())
+    for keys, n in ((plain, counts[coded]), (spelled, counts[~coded])):
+        whole = pa.RecordBatch.from_arrays([keys, pa.array(n)], ["key", "n"])
+        yield from (whole.slice(at, 65536) for at in range(0, len(keys), 65536))
 
 
 def _count_windows(texts: DataFrame, codes: _Codes) -> DataFrame:
     """``key, n``: windows of at least two words, combined within stretches of text."""
-    schema = pa.schema([("key", pa.binary()), ("n", pa.int64())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[str, list[np.ndarray]] = {}
         numberings: dict[str, _Numbering] = {}
 
-        def flush(lang: str) -> Iterator[tuple]:
+        def flush(lang: str) -> Iterator[pa.RecordBatch]:
             numbering = numberings.pop(lang)
             yield from _keys(_windows(np.concatenate(pending.pop(lang))), codes, lang, numbering.others or [])
 
-        def encoded() -> Iterator[tuple]:
-            waiting: Counter = Counter()
-            for lang, text in arrow_rows(batches):
-                if lang not in numberings:
-                    numberings[lang] = _Numbering(
-                        codes.by_lang.get(lang, {}), None if codes.complete else [], len(codes.words) + 1)
-                words = _words(text)
-                words.append(_END)
-                pending.setdefault(lang, []).append(
-                    np.fromiter(map(numberings[lang].__getitem__, words), np.int64, len(words)))
-                waiting[lang] += len(words)
-                if waiting[lang] > 2_000_000:
-                    yield from flush(lang)
-                    waiting[lang] = 0
-            for lang in list(pending):
+        waiting: Counter = Counter()
+        for lang, text in arrow_rows(batches):
+            if lang not in numberings:
+                numberings[lang] = _Numbering(
+                    codes.by_lang.get(lang, {}), None if codes.complete else [], len(codes.words) + 1)
+            words = _words(text)
+            words.append(_END)
+            pending.setdefault(lang, []).append(
+                np.fromiter(map(numberings[lang].__getitem__, words), np.int64, len(words)))
+            waiting[lang] += len(words)
+            if waiting[lang] > 2_000_000:
                 yield from flush(lang)
-
-        yield from arrow_batches(encoded(), schema, max_rows=65536)
+                waiting[lang] = 0
+        for lang in list(pending):
+            yield from flush(lang)
 
     return texts.mapInArrow(encode, "key binary, n long")
 
@@ -177,30 +178,36 @@ def _ends(key: bytes) -> list[int]:
     return ends[1:]
 
 
-def count_runs(windows: Iterable[tuple[bytes, int]], least: int) -> Iterator[tuple[bytes, int, int]]:
-    """Phrases ``key, words, n`` of a sorted stream of windows.
+def count_runs(windows: pa.RecordBatch, least: int) -> Iterator[tuple[bytes, int, int]]:
+    """Phrases ``key, words, n`` of a sorted stretch of windows ``key, n``.
 
     Phrases with fewer than ``least`` occurrences are left out, apart from those of the
-    first and the last window, which may go on in the ranges before and after.
+    first and the last window, which may go on in the stretches before and after.
     """
-    levels = MAX_WORDS - 1
-    current, totals, first = [b""] * levels, [0] * levels, [True] * levels
-    for key, n in windows:
-        # most keys have codes of three bytes only and no end mark
-        plain = len(key) == 3 * MAX_WORDS and key[0] != _SPELLED and key[-3:] != b"\0\0\0"
-        ends = range(6, len(key) + 1, 3) if plain else _ends(key)
-        changed = False
-        for level in range(levels):
-            phrase = key[:ends[level]] if level < len(ends) else b""
-            if changed or phrase != current[level]:
-                changed = True
-                if current[level]:
-                    if totals[level] >= least or first[level]:
-                        yield current[level], level + 2, totals[level]
-                    first[level] = False
-                current[level], totals[level] = phrase, 0
-            totals[level] += n
-    yield from ((phrase, level + 2, n) for level, (phrase, n) in enumerate(zip(current, totals)) if phrase)
+    keys, counts = windows.column(0), windows.column(1).to_numpy()
+    offsets = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset:keys.offset + len(keys) + 1]
+    data = np.frombuffer(keys.buffers()[2], np.uint8)
+    heads = data[offsets[:-1, None] + np.arange(_WIDTH)]  # no key is shorter
+    ends = np.zeros((len(keys), MAX_WORDS - 1), np.int64)
+    for level, at in enumerate(range(6, _WIDTH + 1, 3)):
+        ends[:, level] = np.where(heads[:, at - 3:at].any(1), at, 0)
+    differ = heads[1:] != heads[:-1]
+    shared = np.where(differ.any(1), differ.argmax(1), _WIDTH)  # leading bytes that two neighbours have in common
+    long = np.diff(offsets) > _WIDTH
+    for i in np.flatnonzero(long).tolist():
+        found = _ends(keys[i].as_py())
+        ends[i] = found + [0] * (MAX_WORDS - 1 - len(found))
+    for i in np.flatnonzero(long[1:] & long[:-1] & (shared == _WIDTH)).tolist():
+        shared[i] = len(commonprefix([keys[i].as_py(), keys[i + 1].as_py()]))
+    for level in range(MAX_WORDS - 1):
+        end = ends[:, level]
+        starts = np.flatnonzero(np.r_[True, (end[1:] != end[:-1]) | (shared < end[1:])])
+        totals = np.add.reduceat(counts, starts)
+        wanted = totals >= least
+        wanted[[0, -1]] = True
+        for start, n in zip(starts[wanted].tolist(), totals[wanted].tolist()):
+            if end[start]:
+                yield data[offsets[start]:offsets[start] + end[start]].tobytes(), level + 2, n
 
 
 def _spelled_out(key: bytes, codes: _Codes) -> tuple[str, str]:
@@ -233,8 +240,8 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int, coded_words
     windows = spark.read.parquet(path).repartitionByRange(partitions, "key").sortWithinPartitions("key")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from arrow_batches(count_runs(arrow_rows(batches), least), pa.schema(
-            [("key", pa.binary()), ("words", pa.int32()), ("f", pa.int64())]))
+        runs = (run for batch in batches if batch.num_rows for run in count_runs(batch, least))
+        yield from arrow_batches(runs, pa.schema([("key", pa.binary()), ("words", pa.int32()), ("f", pa.int64())]))
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = ((*_spelled_out(key, codes), n, f) for key, n, f in arrow_rows(batches))
