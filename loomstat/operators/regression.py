@@ -25,12 +25,13 @@ def _usable(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
 
 
-def moments(df: DataFrame, x: str = "x", y: str = "y", by: list[str] | tuple = ()) -> DataFrame:
+def moments(df: DataFrame, x: str = "x", y: str = "y", by: list[str] | tuple = (), with_syy: bool = False) -> DataFrame:
     """Centred moments per ``by`` group over pairs with both values present.
 
     Groups whose pairs are all skipped keep a row with ``n = 0`` and null means.
     When all x of a group are equal, its mean is that x and ``sxx`` and ``sxy`` are
-    exactly 0, whatever rounding the merged partial means bring.
+    exactly 0, whatever rounding the merged partial means bring.  ``with_syy`` adds the
+    squared deviations of y, from which a fit's error follows without the points.
     """
     xc, yc = F.col(x), F.col(y)
     used = F.when(yc.isNotNull(), xc)
@@ -41,6 +42,7 @@ def moments(df: DataFrame, x: str = "x", y: str = "y", by: list[str] | tuple = (
         F.regr_avgy(yc, xc).alias("mean_y"),
         F.when(constant, 0.0).otherwise(F.regr_sxx(yc, xc)).alias("sxx"),
         F.when(constant, 0.0).otherwise(F.regr_sxy(yc, xc)).alias("sxy"),
+        *([F.regr_syy(yc, xc).alias("syy")] if with_syy else []),
     )
 
 
@@ -101,6 +103,62 @@ def merge_moments(m: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     )
 
 
+def merge_pair(a: Column, b: Column) -> Column:
+    """Moments of two disjoint batches together, from structs of ``MOMENT_COLUMNS`` and ``syy``."""
+    n = a["n"] + b["n"]
+    dx, dy = b["mean_x"] - a["mean_x"], b["mean_y"] - a["mean_y"]
+    both = a["n"] * b["n"] / n
+    merged = F.struct(
+        n.alias("n"), (a["mean_x"] + dx * b["n"] / n).alias("mean_x"), (a["mean_y"] + dy * b["n"] / n).alias("mean_y"),
+        (a["sxx"] + b["sxx"] + dx * dx * both).alias("sxx"), (a["sxy"] + b["sxy"] + dx * dy * both).alias("sxy"),
+        (a["syy"] + b["syy"] + dy * dy * both).alias("syy"))
+    return F.when(a["n"] == 0, b).when(b["n"] == 0, a).otherwise(merged)
+
+
+_NO_MOMENTS = "named_struct('n', 0L, 'mean_x', 0D, 'mean_y', 0D, 'sxx', 0D, 'sxy', 0D, 'syy', 0D)"
+
+
+def gathered_moments(m: DataFrame, by: list[str], batch: str = "batch") -> DataFrame:
+    """``by`` and ``batches``: an array with the moments of each of the group's batches, in batch order.
+
+    A group has one element per batch, however many points the batches hold.
+    """
+    row = F.struct(F.col(batch).alias("batch"), F.struct(*MOMENT_COLUMNS, "syy").alias("m"))
+    return m.where(F.col("n") > 0).groupBy(*by).agg(F.array_sort(F.collect_list(row)).alias("batches"))
+
+
+def merged_error(m: DataFrame, by: list[str], batch: str = "batch") -> DataFrame:
+    """``by, n, sse``: squared residuals of each group's merged line, from per-batch moments with ``syy`` alone.
+
+    ``Syy - Sxy²/Sxx`` cancels where the line fits nearly exactly: its error is then up
+    to about 1e-16 of ``Syy`` times the number of merges, and never below 0.
+    """
+    whole = F.aggregate("batches", F.expr(_NO_MOMENTS), lambda total, one: merge_pair(total, one["m"]))
+    total = gathered_moments(m, by, batch).select(*by, whole.alias("m")).select(*by, "m.*")
+    slope = slope_of(F.col("n"), F.col("sxx"), F.col("sxy"))
+    return total.select(*by, "n", F.greatest(F.col("syy") - slope * F.col("sxy"), slope * 0).alias("sse"))
+
+
+def leave_one_out(m: DataFrame, by: list[str], batch: str = "batch") -> DataFrame:
+    """For every batch of a group, the line fitted to all its other batches: ``by, batch, slope, mean_x, mean_y``.
+
+    The other batches' moments are the merge of all batches before this one with all
+    after it.  Nothing is subtracted from a total, so no digits are lost.  ``slope`` is
+    null where the others hold fewer than two pairs or a single x.
+    """
+    def running(batches: Column) -> Column:
+        # merges of the first 0, 1, 2, ... batches
+        return F.aggregate(batches, F.array(F.expr(_NO_MOMENTS)), lambda done, one: F.concat(
+            done, F.array(merge_pair(F.element_at(done, -1), one["m"]))))
+
+    runs = gathered_moments(m, by, batch).select(
+        *by, "batches", running(F.col("batches")).alias("before"), running(F.reverse("batches")).alias("after"))
+    others = F.transform("batches", lambda one, i: F.struct(one["batch"].alias(batch), merge_pair(
+        F.get("before", i), F.get("after", F.size("batches") - 1 - i)).alias("m")))
+    rest = runs.select(*by, F.inline(others)).select(*by, batch, "m.*")
+    return rest.select(*by, batch, slope_of(F.col("n"), F.col("sxx"), F.col("sxy")).alias("slope"), "mean_x", "mean_y")
+
+
 def fit_from_moments(m: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Least-squares lines from stored per-batch moments alone."""
     return coefficients(merge_moments(m, by), by)

@@ -61,6 +61,27 @@ def distinctive_words(counts: DataFrame, by: str, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(by, "rank", "word", "n", "n_files", "score")
 
 
+def vocabulary_sketches(lines: DataFrame, by: list[str], col: str = "value", log_size: int = 14) -> DataFrame:
+    """``by`` and ``words``: a mergeable summary of each group's distinct normalised words.
+
+    Groups without words have a summary of none.  With the default size, estimates
+    are off by about 0.8 % (standard error), whatever the number of words.
+    """
+    words = lines.select(*by, F.explode_outer(normalized_tokens(col)).alias("word"))
+    return words.groupBy(*by).agg(F.hll_sketch_agg("word", log_size).alias("words"))
+
+
+def folder_vocabularies(sketches: DataFrame, path: str = "file_path") -> DataFrame:
+    """``folder, n_files, distinct_words`` for every folder at any depth, from one summary per file.
+
+    A file lies in each part of its path before a ``/``, and in ``''``, the whole corpus.
+    """
+    parts = F.split(path, "/")
+    folders = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, F.lit(1), k), "/"))
+    return sketches.select(F.explode(F.array_distinct(folders)).alias("folder"), "words").groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_files"), F.hll_sketch_estimate(F.hll_union_agg("words")).cast("double").alias("distinct_words"))
+
+
 def vocabulary_size(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++), ``distinct_words``."""
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))

@@ -64,13 +64,36 @@ def ols_fit_window(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or scratch_dir(spark, "ols_moments")
     store_batch_moments(_points(spark, tables_dir), out)
     stored = spark.read.parquet(out)
-    # one row per batch
-    batches = stored.select("batch").distinct().withColumn("_at", F.row_number().over(Window.orderBy("batch")))
+    # one row per batch; a batch without usable pairs has no moments but still takes its place
+    batches = _points(spark, tables_dir).select("batch").distinct().withColumn("_at", F.row_number().over(Window.orderBy("batch")))
     ends = batches.select(F.col("batch").alias("last_batch"), F.col("_at").alias("_end"))
     spans = batches.select("batch", F.explode(F.sequence("_at", F.col("_at") + window - 1)).alias("_end")).join(ends, "_end")
     return OLS.fit_from_moments(stored.join(spans, "batch"), by=["last_batch", "dataset"])
 
 
+def store_error_moments(points: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store_batch_moments`, with the squared deviations of y beside the other moments."""
+    m = OLS.moments(points, by=["dataset", "batch"], with_syy=True).where(F.col("n") > 0)
+    m.write.parquet(path)
+    return points.sparkSession.read.parquet(path)
+
+
+def ols_error_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dataset, n, sse``: how well each dataset's merged line fits, from the stored batch moments alone."""
+    stored = store_error_moments(_points(spark, tables_dir), scratch_dir(spark, "ols_error_moments"))
+    return OLS.merged_error(stored, ["dataset"])
+
+
+def ols_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dataset, n, n_scored, rmse``: how well lines predict the batch that they were not fitted on."""
+    points = _points(spark, tables_dir).where("x is not null and y is not null")
+    stored = store_error_moments(points, scratch_dir(spark, "ols_error_moments"))
+    lines = OLS.leave_one_out(stored, ["dataset"])
+    miss = F.col("y") - (F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x")))
+    return points.join(lines, ["dataset", "batch"]).withColumn("miss", miss).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n"), F.count("miss").alias("n_scored"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse"))
+
+
 def split_fit(points: DataFrame, ks=(2, 4, 8), by: str = "dataset", order: str = "point_id",
               rows_per_chunk: int = 50_000) -> DataFrame:
     """Fit each group from k contiguous batches of its usable pairs (ordered by ``order``):
@@ -259,6 +282,18 @@ SELECT m.dataset, m.n,
         WHERE p.dataset = m.dataset AND p.x IS NOT NULL AND p.y IS NOT NULL) AS sse
 FROM ({OLS_FIT_GROUPED_SQL}) m
 """
+OLS_ERROR_MERGED_SQL = f"SELECT * FROM ({OLS_ERROR_SQL}) WHERE n > 0"
+# every batch is predicted by the line fitted to all rows of the dataset's other batches
+OLS_CROSS_VALIDATION_SQL = """
+WITH p AS (SELECT dataset, batch, x, y FROM sample_points WHERE x IS NOT NULL AND y IS NOT NULL),
+b AS (SELECT DISTINCT dataset, batch FROM p),
+f AS (
+  SELECT b.dataset, b.batch, avg(p.x) AS mx, avg(p.y) AS my,
+         CASE WHEN count(*) >= 2 AND min(p.x) < max(p.x) THEN regr_slope(p.y, p.x) END AS slope
+  FROM b JOIN p ON p.dataset = b.dataset AND p.batch <> b.batch GROUP BY b.dataset, b.batch),
+e AS (SELECT p.dataset, p.y - (f.my + f.slope * (p.x - f.mx)) AS miss FROM p LEFT JOIN f USING (dataset, batch))
+SELECT dataset, count(*)::BIGINT AS n, count(miss)::BIGINT AS n_scored, sqrt(avg(miss * miss)) AS rmse FROM e GROUP BY dataset
+"""
 _NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SAMPLE_FILES_LOAD_SQL = f"""
 WITH f AS (

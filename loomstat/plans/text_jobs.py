@@ -15,7 +15,8 @@ from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.packing import pack_numbered
 from loomstat.operators.ordering import number_rows
 from loomstat.operators.words import (
-    distinctive_words, tokens, top_words, top_words_by, vocabulary_size, word_counts,
+    distinctive_words, folder_vocabularies, tokens, top_words, top_words_by, vocabulary_size, vocabulary_sketches,
+    word_counts,
 )
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
@@ -146,6 +147,13 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary_size(tokens(_lines(spark, tables_dir)))
 
 
+def vocabulary_by_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``folder, n_files, distinct_words``: estimates for every folder, from summaries stored once per file."""
+    out = out_dir or scratch_dir(spark, "file_vocabularies")
+    vocabulary_sketches(_lines(spark, tables_dir), ["file_path"]).write.parquet(out)
+    return folder_vocabularies(spark.read.parquet(out))
+
+
 def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """``word, n_est``: the k most frequent normalised words.
 

@@ -165,3 +165,60 @@ def test_window_fits_equal_fits_of_their_points(spark, sf_small):
             if r.slope is not None:
                 assert abs(row.slope - r.slope) <= 1e-6 * (1 + abs(r.slope))
     assert not got
+
+
+def _made_up_points(spark, offset):
+    import random
+    rng = random.Random(3)
+    rows = []
+    for name, batches in (("many", 6), ("one batch", 1), ("two", 2)):
+        for i in range(60):
+            x = rng.random() * 10
+            rows.append((name, rng.randrange(batches), offset + x, 3 * x + rng.random()))
+    rows += [("constant", i % 3, offset + 1.0, float(i)) for i in range(9)]
+    rows += [("constant but one", 0, offset + 2.0, 1.0), ("constant but one", 1, offset + 1.0, 2.0), ("constant but one", 1, offset + 1.0, 3.0)]
+    rows += [("nulls", 0, None, 1.0), ("nulls", 1, 1.0, None), ("single", 0, 1.0, 1.0)]
+    return rows, spark.createDataFrame(rows, "dataset string, batch int, x double, y double")
+
+
+def _refit(pairs):
+    """Slope and means by exact fractions; no slope for fewer than two different x."""
+    from fractions import Fraction
+    if len({x for x, _ in pairs}) < 2:
+        return None
+    n = len(pairs)
+    mx, my = sum(Fraction(x) for x, _ in pairs) / n, sum(Fraction(y) for _, y in pairs) / n
+    slope = sum((Fraction(x) - mx) * (Fraction(y) - my) for x, y in pairs) / sum((Fraction(x) - mx) ** 2 for x, _ in pairs)
+    return slope, mx, my
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e9])
+def test_leave_one_out_and_merged_error_equal_refits(spark, tmp_path, offset):
+    rows, points = _made_up_points(spark, offset)
+    points.write.parquet(str(tmp_path / "sample_points.parquet"))
+    usable = [r for r in rows if r[2] is not None and r[3] is not None]
+    validated = {r["dataset"]: r for r in R.ols_cross_validation(spark, str(tmp_path)).collect()}
+    errors = {r["dataset"]: r for r in R.ols_error_merged(spark, str(tmp_path)).collect()}
+    assert set(validated) == set(errors) == {r[0] for r in usable}
+    for name in validated:
+        own = [r[1:] for r in usable if r[0] == name]
+        misses = []
+        for batch, x, y in own:
+            line = _refit([r[1:] for r in own if r[0] != batch])
+            if line:
+                misses.append(float(y - line[2] - line[0] * (x - line[1])) ** 2)
+        found = validated[name]
+        assert (found["n"], found["n_scored"]) == (len(own), len(misses))
+        assert found["rmse"] == (pytest.approx((sum(misses) / len(misses)) ** 0.5, rel=1e-5) if misses else None)
+        line = _refit([r[1:] for r in own])
+        sse = float(sum((y - line[2] - line[0] * (x - line[1])) ** 2 for _, x, y in own)) if line else None
+        assert errors[name]["n"] == len(own)
+        assert errors[name]["sse"] == (pytest.approx(sse, rel=1e-5, abs=1e-6) if line else None)
+
+
+def test_window_counts_batches_without_usable_pairs(spark, tmp_path):
+    rows = [("a", batch, None if batch == 3 else float(i), float(i)) for batch in range(6) for i in range(3)]
+    spark.createDataFrame(rows, "dataset string, batch int, x double, y double") \
+        .write.parquet(str(tmp_path / "sample_points.parquet"))
+    found = {r["last_batch"]: r["n"] for r in R.ols_fit_window(spark, str(tmp_path)).collect()}
+    assert found == {0: 3, 1: 6, 2: 9, 3: 9, 4: 9, 5: 9}

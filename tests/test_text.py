@@ -170,3 +170,12 @@ def test_folder_words_over_line_ends_and_marks(spark, tmp_path):
     (tmp_path / "in" / "deep" / "b c.md").write_bytes(b"two,\n\nthree")
     rows = T.count_words_in_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
     assert {r.word: r.n for r in rows} == {"one": 2, "two": 3, "three": 1}
+
+
+def test_folder_vocabularies_merge_file_summaries(spark):
+    from loomstat.operators.words import folder_vocabularies, vocabulary_sketches
+
+    rows = [("a/b/one", "red green"), ("a/b/one", None), ("a/two", "Green, blue"), ("three", "red"), ("a/b/none", " ")]
+    lines = spark.createDataFrame(rows, "file_path string, value string")
+    found = folder_vocabularies(vocabulary_sketches(lines, ["file_path"]))
+    assert {tuple(r) for r in found.collect()} == {("", 4, 3.0), ("a", 3, 3.0), ("a/b", 2, 2.0)}
