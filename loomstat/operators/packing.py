@@ -2,7 +2,7 @@
 
 A packed text is ``key, line_no, line, n_words``: tokens in order, ``width``
 per line, the last line holding 1 to ``width``.  Positions come from
-``number_rows``, so a key holding a large share of all words is numbered by
+``ordering``, so a key holding a large share of all words is numbered by
 many tasks; each line then gathers at most ``width`` tokens.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import raw_tokens
-from loomstat.operators.ordering import number_rows
+from loomstat.operators.ordering import number_rows, number_sorted
 
 LINE_WIDTH = 5
 
@@ -46,15 +46,13 @@ def pack_tokens(
     return pack_numbered(numbered, by, "_pos", token, width)
 
 
-def unpack_lines(lines: DataFrame, by: list[str], line_no: str = "line_no", line: str = "line",
-                 rows_per_chunk_lines: int = 10_000) -> DataFrame:
+def unpack_lines(lines: DataFrame, by: list[str], line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Split packed lines back into ordered words: ``by, pos (from 1), word``.
 
     Empty or blank lines give no words and leave no gap in ``pos``.
     """
-    toks = split_tokens(lines, line, keep=[*by, line_no], name="word", idx="_tidx")
-    chunk = [F.floor(F.col(line_no) / F.lit(rows_per_chunk_lines))]
-    numbered = number_rows(toks, [F.col(line_no), F.col("_tidx")], by, chunk, name="_pos")
+    numbered = number_sorted(lines.select(*by, line_no, line), [line_no], by, name="_pos",
+                             expand=lambda sorted_lines: split_tokens(sorted_lines, line, keep=by, name="word"))
     return numbered.select(*by, (F.col("_pos") + 1).alias("pos"), "word")
 
 

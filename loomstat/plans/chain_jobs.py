@@ -6,7 +6,7 @@ Tables: ``web_pages (page_id, url, fetched_at, status, html)``,
 ``poem_lines (poem, line_no, line)``.
 
 Pages are parsed once each (only those some request uses), words are picked
-with column expressions, and poems are packed with ``number_rows`` so that a
+with column expressions, and poems are packed with ``number_sorted`` so that a
 poem holding a large share of all words is still numbered by many tasks.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.random import uniform01
 from loomstat.functions.text import FALLBACK_WORD
 from loomstat.operators import pages as P
-from loomstat.operators.ordering import chunk_width, number_rows
+from loomstat.operators.ordering import number_sorted
 from loomstat.operators.packing import (
     LINE_WIDTH, apply_line_changes, line_changes, pack_numbered, split_tokens, unpack_lines,
 )
@@ -87,8 +87,7 @@ def page_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     ``floor(u · P)`` and joins on that number (uniform draws spread the join keys).
     """
     pages = _pages(spark, tables_dir).select("page_id")
-    width = chunk_width(pages, "page_id")
-    numbered = number_rows(pages, [F.col("page_id")], [], [F.floor(F.col("page_id") / F.lit(width))], name="page_ix")
+    numbered = number_sorted(pages, ["page_id"], name="page_ix")
     total = pages.agg(F.count(F.lit(1)).alias("_p"))
     req = _requests(spark, tables_dir).select("request_id").crossJoin(total)
     page_ix = F.floor(uniform01(seed, "page", F.col("request_id")) * F.col("_p")).cast("bigint")
@@ -98,13 +97,13 @@ def page_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
 
 # --- packing -----------------------------------------------------------------------------
 
-def arrival_tokens(arrivals: DataFrame) -> DataFrame:
-    """Arrivals split into tokens: ``poem, seq, arrival_id, tidx, token``.
+def append_arrivals(base: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """Place the tokens of arriving words after each poem's ``base`` tokens, in seq order: ``poem, _pos, token``.
 
-    A redelivered arrival is an exact copy, so its tokens are exact copies too;
-    ``append_tokens(..., distinct=True)`` drops them inside its numbering shuffle.
+    A redelivered arrival is an exact copy, dropped before it is split.
     """
-    return split_tokens(arrivals.where(F.col("word").isNotNull()), "word", keep=["poem", "seq", "arrival_id"])
+    words = arrivals.where(F.col("word").isNotNull()).select("poem", "seq", "arrival_id", "word")
+    return append_tokens(base, words, ["seq", "arrival_id"], distinct=True)
 
 
 def stored_tokens(lines: DataFrame) -> DataFrame:
@@ -116,14 +115,12 @@ def stored_tokens(lines: DataFrame) -> DataFrame:
     return unpack_lines(lines.select("poem", "line_no", "line").distinct(), ["poem"])
 
 
-def append_tokens(base: DataFrame | None, new: DataFrame, order: list, chunk: list, distinct: bool = False) -> DataFrame:
-    """Place ``new`` tokens (``poem, token`` + order columns) after each poem's ``base``
+def append_tokens(base: DataFrame | None, new: DataFrame, order: list[str], distinct: bool = False) -> DataFrame:
+    """Place the tokens of ``new`` words (``poem, word`` + order columns) after each poem's ``base``
     tokens (``poem, pos, word``, pos from 1) and return ``poem, _pos (0-based), token``.
-
-    ``chunk`` (columns that never decrease along ``order``) cuts each poem's order
-    into pieces numbered by separate tasks.
     """
-    numbered = number_rows(new, order, ["poem"], chunk, name="_pos", distinct=distinct)
+    numbered = number_sorted(new, order, ["poem"], name="_pos", distinct=distinct,
+                             expand=lambda words: split_tokens(words, "word", keep=["poem"]))
     if base is None:
         return numbered.select("poem", "_pos", "token")
     counts = base.groupBy("poem").agg(F.count(F.lit(1)).alias("_base"))
@@ -137,9 +134,7 @@ def pack_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``poem, line_no, line, n_words``: each poem's arriving words, redeliveries once,
     in seq order, five per line."""
     arrivals = read_table(spark, tables_dir, "word_arrivals")
-    placed = append_tokens(None, arrival_tokens(arrivals), [F.col("seq"), F.col("arrival_id"), F.col("tidx")],
-                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))], distinct=True)
-    return pack_numbered(placed, ["poem"], "_pos", "token", LINE_WIDTH)
+    return pack_numbered(append_arrivals(None, arrivals), ["poem"], "_pos", "token", LINE_WIDTH)
 
 
 def store_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -164,9 +159,7 @@ def appended_poems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored lines of every poem followed by its arriving words, repacked."""
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines"))
     arrivals = read_table(spark, tables_dir, "word_arrivals")
-    placed = append_tokens(base, arrival_tokens(arrivals), [F.col("seq"), F.col("arrival_id"), F.col("tidx")],
-                           [F.floor(F.col("seq") / F.lit(chunk_width(arrivals, "seq")))], distinct=True)
-    return pack_numbered(placed, ["poem"], "_pos", "token", LINE_WIDTH)
+    return pack_numbered(append_arrivals(base, arrivals), ["poem"], "_pos", "token", LINE_WIDTH)
 
 
 def pack_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,11 +208,9 @@ def request_tokens(answers: DataFrame) -> DataFrame:
 def chained_poems(spark: SparkSession, tables_dir: str, answers: DataFrame) -> DataFrame:
     """``poem, _pos, token`` of each poem that received a request: stored tokens, then
     the requests' tokens in request-id order."""
-    toks = request_tokens(answers)
-    poems = toks.select("poem").distinct()
+    poems = request_tokens(answers).select("poem").distinct()
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines").join(poems, "poem", "left_semi"))
-    width = chunk_width(_requests(spark, tables_dir), "request_id")
-    return append_tokens(base, toks, [F.col("request_id"), F.col("tidx")], [F.floor(F.col("request_id") / F.lit(width))])
+    return append_tokens(base, answers.select("poem", "request_id", "word"), ["request_id"])
 
 
 def word_chain_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -246,12 +237,11 @@ def word_chain_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None
     last line is gathered from the at most five tokens that end there.
     """
     out = (out_dir or scratch_dir(spark, "word_chain_rounds")).rstrip("/")
-    toks = request_tokens(store_answers(spark, tables_dir, f"{out}/answers"))
+    answers = store_answers(spark, tables_dir, f"{out}/answers")
+    toks = request_tokens(answers)
     poems = toks.select("poem").distinct()
     base = stored_tokens(read_table(spark, tables_dir, "poem_lines").join(poems, "poem", "left_semi"))
-    width = chunk_width(_requests(spark, tables_dir), "request_id")
-    placed = append_tokens(base, toks, [F.col("chain_group"), F.col("request_id"), F.col("tidx")],
-                           [F.col("chain_group"), F.floor(F.col("request_id") / F.lit(width))])
+    placed = append_tokens(base, answers.select("poem", "chain_group", "request_id", "word"), ["chain_group", "request_id"])
     per_round = toks.groupBy("poem", "chain_group").agg(F.count(F.lit(1)).alias("_added"))
     rounds_hit = _requests(spark, tables_dir).select("poem", "chain_group").distinct()
     per_round = rounds_hit.join(per_round, ["poem", "chain_group"], "left").fillna(0, ["_added"])
@@ -339,8 +329,6 @@ def sampled_word_poem(spark: SparkSession, tables_dir: str, seed: int = 42, out_
     req = drawn_pages.join(drawn_n, "request_id")
     path = (out_dir or scratch_dir(spark, "sampled_word_poem")).rstrip("/") + "/answers"
     answered_requests(req, _pages(spark, tables_dir), work_dir=path + "_pages").write.mode("overwrite").parquet(path)
-    toks = split_tokens(spark.read.parquet(path), "word", keep=["request_id"])
-    width = chunk_width(_requests(spark, tables_dir), "request_id")
-    chunk = [F.floor(F.col("request_id") / F.lit(width))]
-    numbered = number_rows(toks, [F.col("request_id"), F.col("tidx")], [], chunk, name="_pos")
+    words = spark.read.parquet(path).select("request_id", "word")
+    numbered = number_sorted(words, ["request_id"], name="_pos", expand=lambda ordered: split_tokens(ordered, "word"))
     return pack_numbered(numbered, [], "_pos", "token", LINE_WIDTH)

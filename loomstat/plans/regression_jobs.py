@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.operators import regression as OLS
-from loomstat.operators.ordering import chunk_width, number_rows
+from loomstat.operators.ordering import number_sorted
 from loomstat.session import hadoop_fs, scratch_dir
 from loomstat.sources.sample_files import load_sample_sets, parse_sample_lines, write_sample_sets
 from loomstat.sources.tables import read_table
@@ -94,14 +94,12 @@ def ols_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count("miss").alias("n_scored"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse"))
 
 
-def split_fit(points: DataFrame, ks=(2, 4, 8), by: str = "dataset", order: str = "point_id",
-              rows_per_chunk: int = 50_000) -> DataFrame:
+def split_fit(points: DataFrame, ks=(2, 4, 8), by: str = "dataset", order: str = "point_id") -> DataFrame:
     """Fit each group from k contiguous batches of its usable pairs (ordered by ``order``):
     ``floor(n/k)`` pairs per batch, the last taking the remainder; batch moments are
     merged.  ``by, k, n, intercept, slope``."""
     usable = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(by, order, "x", "y")
-    width = chunk_width(usable, order, rows_per_chunk)
-    numbered = number_rows(usable, [F.col(order)], [by], [F.floor(F.col(order) / F.lit(width))], name="_pos")
+    numbered = number_sorted(usable, [order], [by], name="_pos")
     sizes = usable.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     per_k = numbered.join(sizes, by).select("*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
     step = F.floor(F.col("_n") / F.col("k"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.text import char_count, keep_allowed, raw_tokens
 from loomstat.operators.characters import line_and_char_totals
 from loomstat.operators.packing import pack_numbered
-from loomstat.operators.ordering import number_rows
+from loomstat.operators.ordering import number_sorted
 from loomstat.operators.words import (
     distinctive_words, folder_vocabularies, tokens, top_words, top_words_by, vocabulary_size, vocabulary_sketches,
     word_counts,
@@ -199,18 +199,16 @@ def rolling_text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
     )
 
 
-def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5, lines_per_chunk: int = 2_000) -> DataFrame:
+def pack_lines_global(spark: SparkSession, tables_dir: str, width: int = 5) -> DataFrame:
     """All raw tokens, in file, line and in-line order, packed ``width`` per line with
     one global numbering: ``line_no, line, n_words``.
 
     Copies of a line read twice stay whole (ordered by line id after line
-    number), and files are cut into chunks of ``lines_per_chunk`` lines so a
-    very large file is numbered by many tasks.
+    number), and a very large file is numbered by many tasks.
     """
-    lines = _lines(spark, tables_dir)
-    toks = lines.select("file_path", "line_no", "line_id", F.posexplode(raw_tokens("value")).alias("tidx", "token"))
-    chunk = [F.col("file_path"), F.floor(F.col("line_no") / F.lit(lines_per_chunk))]
-    numbered = number_rows(toks, [F.col("line_no"), F.col("line_id"), F.col("tidx")], by=[], chunk=chunk, name="_pos")
+    lines = _lines(spark, tables_dir).select("file_path", "line_no", "line_id", "value")
+    numbered = number_sorted(lines, ["file_path", "line_no", "line_id"], name="_pos",
+                             expand=lambda ordered: ordered.select(F.explode(raw_tokens("value")).alias("token")))
     return pack_numbered(numbered, [], "_pos", "token", width)
 
 

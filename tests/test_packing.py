@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from loomstat.operators import ordering
 from loomstat.operators.ordering import number_rows
 from loomstat.operators.packing import apply_line_changes, line_changes, pack_tokens, unpack_lines
 from loomstat.plans import chain_jobs as C
@@ -96,3 +97,31 @@ def test_global_numbering_without_exchange_reuse(spark):
         assert rows.count() == 60_000
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+@pytest.mark.parametrize("by", [[], ["k"]])
+def test_ranges_hold_about_equal_rows_with_an_outlier_and_a_hot_key(spark, by, monkeypatch, tmp_path):
+    """One key holds nine tenths of the rows, and one value lies far from all others."""
+    monkeypatch.setattr(ordering, "scratch_dir", lambda *_: str(tmp_path / "rows"))
+    rows = [("hot" if i % 10 else f"k{i % 30}", i if i else 1 << 60) for i in range(8000)]
+    df = spark.createDataFrame(rows, "k string, s bigint").repartition(5)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sorted(ordering.number_sorted(df, ["s"], by).select("k", "s", "pos").collect())
+        sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "rows")).groupBy("_range").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    groups = {}
+    for k, s in sorted(rows, key=lambda r: r[1]):
+        groups.setdefault(k if by else None, []).append((k, s))
+    assert found == sorted((k, s, pos) for group in groups.values() for pos, (k, s) in enumerate(group))
+    assert len(sizes) == 8 and max(sizes) < 2 * 8000 / 8
+
+
+def test_numbering_expands_rows_in_order_and_drops_copies(spark):
+    rows = [("a", 2, "c d"), ("a", 1, "a b"), ("a", 1, "a b"), ("b", 5, ""), ("b", 7, "x")]
+    df = spark.createDataFrame(rows, "k string, s int, words string").repartition(3)
+    found = ordering.number_sorted(df, ["s"], ["k"], distinct=True, expand=lambda d: d.where("words != ''").selectExpr(
+        "k", "explode(split(words, ' ')) as word"))
+    assert sorted(map(tuple, found.collect())) == [("a", "a", 0), ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "x", 0)]

@@ -49,10 +49,10 @@ def test_fits_are_partial_aggregates(spark, sf_small):
     assert not any(op in p for op in PYTHON_OPS)
 
 
-def test_hot_keys_are_numbered_by_chunk_not_by_key_alone(spark, sf_small):
+def test_hot_keys_are_numbered_by_range_not_by_key_alone(spark, sf_small):
     import re
 
     p = plan(C.pack_lines(spark, sf_small))
-    # the rows move through an exchange on (poem, chunk), never on poem alone
+    # the rows move through an exchange on (poem, range), never on poem alone
     row_exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", p)
-    assert any("poem" in keys and "_chunk0" in keys for keys in row_exchanges)
+    assert any("poem" in keys and "_range" in keys for keys in row_exchanges)

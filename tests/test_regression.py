@@ -58,7 +58,7 @@ def test_split_fit_equals_direct_fit(spark):
     rows += [(1000, "tiny", 0, 1.0, 1.0), (1001, "tiny", 0, 2.0, 3.0)]
     df = spark.createDataFrame(rows, SCHEMA)
     direct = {r["dataset"]: r for r in OLS.fit(df, by=["dataset"]).collect()}
-    split = R.split_fit(df, rows_per_chunk=7).collect()
+    split = R.split_fit(df).collect()
     assert len(split) == 3 * 3
     for r in split:
         d = direct[r["dataset"]]
