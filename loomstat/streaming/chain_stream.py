@@ -18,16 +18,22 @@ def store_page_words(pages: DataFrame, path: str) -> DataFrame:
     return pages.sparkSession.read.parquet(path)
 
 
-def answer_stream(requests: DataFrame, page_words: DataFrame) -> DataFrame:
+def store_page_counts(page_words: DataFrame, path: str) -> DataFrame:
+    """Store ``page_id, n_words`` of a word index, so that no micro-batch has to count it again."""
+    P.page_word_counts(page_words).write.mode("overwrite").parquet(path)
+    return page_words.sparkSession.read.parquet(path)
+
+
+def answer_stream(requests: DataFrame, page_words: DataFrame, page_counts: DataFrame | None = None) -> DataFrame:
     """Requests (streaming) with their ``word``, by the n-th-word rules; both joins are
     stream-static joins against the stored word index and its per-page counts."""
-    return P.answer_requests(requests, page_words)
+    return P.answer_requests(requests, page_words, page_counts)
 
 
 def start_answers(requests: DataFrame, page_words: DataFrame, checkpoint: str, out: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, page_counts: DataFrame | None = None) -> StreamingQuery:
     """Append ``request_id, page_id, n, word`` to a Parquet folder, exactly once per request."""
-    answers = answer_stream(requests, page_words).select("request_id", "page_id", "n", "word")
+    answers = answer_stream(requests, page_words, page_counts).select("request_id", "page_id", "n", "word")
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -112,9 +112,9 @@ def compact(spark: SparkSession, table: str, keys: list[str], upto: int) -> None
     _latest(log, keys).write.mode("overwrite").parquet(f"{table.rstrip('/')}/_snapshots/upto={int(upto)}")
 
 
-def latest_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest whole-result snapshot."""
-    ids = epochs(spark, table)
+def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest whole-result snapshot, or the newest one of an epoch below ``before``."""
+    ids = [e for e in epochs(spark, table) if before is None or e < before]
     if not ids:
         return None
     return spark.read.parquet(epoch_path(table, ids[-1]))

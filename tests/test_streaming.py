@@ -44,6 +44,22 @@ def test_char_totals_and_top_words(spark, tmp_path):
     assert got == [(1, "red", 4, "red: 4"), (2, "its", 2, "its: 2")]
 
 
+def test_top_words_follow_changes_only(spark, tmp_path):
+    """Words that leave the report and come back, ties, and micro-batches without words."""
+    batches = [[("a a a b b c",)], [("d",), (None,)], [("d d c c",)], [("",)], [("b b b e e e e e",)]]
+    report = str(tmp_path / "report")
+    seen = []
+    for i, rows in enumerate(batches):
+        seen += rows
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = spark.readStream.schema(LINE_SCHEMA).parquet(str(tmp_path / "inbox"))
+        text_streams.start_top_words(stream, str(tmp_path / "ckpt"), report, k=2).awaitTermination()
+        counts = word_counts(spark.createDataFrame(seen, LINE_SCHEMA)).collect()
+        expected = [(r["word"], r["n"]) for r in sorted(counts, key=lambda r: (-r["n"], r["word"]))[:2]]
+        found = text_streams.read_top_words(spark, report).orderBy("rank").select("word", "n").collect()
+        assert [tuple(r) for r in found] == expected
+
+
 def test_fits_keep_moments_not_points(spark, tmp_path):
     schema = "dataset string, x double, y double"
     batches = [[("a", 1.0, 2.0), ("b", 1.0, None)], [("a", 2.0, 4.0), ("b", 1.0, 1.0)], [("a", 1e9, None), ("a", 3.0, 6.0)]]
