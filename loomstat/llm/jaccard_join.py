@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm.components import connected_components
+from loomstat.llm.id_filter import id_filter, wanted_rows
 from loomstat.llm.rows import arrow_batches, arrow_rows
 from loomstat.llm.shingles import shingle_set
 from loomstat.llm.signature_tree import SignatureTree
@@ -38,8 +39,6 @@ from loomstat.sources.tables import read_table
 #: Shingles, and some for each text, that one block of a large cluster holds.
 BLOCK_WEIGHT = 3_000_000
 TEXT_WEIGHT = 300
-#: Bits of the filter that spares most texts without a cluster a second look.
-FILTER_BITS = 1 << 25
 
 
 def may_miss(size: int, percent: int) -> int:
@@ -120,33 +119,18 @@ def _cells(clusters: DataFrame, percent: int) -> DataFrame:
     return placed.join(blocks, ["cluster", "step"]).withColumn("own", own).select("cluster", "step", F.inline(pairs), "id")
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every id has its bit set."""
-    word = F.floor(F.pmod("id", F.lit(FILTER_BITS)) / 64)
-    rows = ids.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(id, 64) as int))")))
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, value in rows.collect():  # at most one row for every 64 bits
-        bits[word] = value
-    return bits
-
-
 def _links(clusters: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar sets of each cluster."""
     spark = texts.sparkSession
     path = scratch_dir(spark, "cluster-cells")
     _cells(clusters, percent).write.parquet(path)
     cells = spark.read.parquet(path)
-    wanted = _id_filter(cells.select("id"))
+    wanted = id_filter(cells.select("id"))
     schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingled() -> Iterator[tuple]:
-            for batch in batches:
-                at = np.mod(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS).astype(np.int64)
-                some = batch.filter(pa.array((wanted[at >> 6] >> (at & 63) & 1).astype(bool)))
-                yield from ((i, shingle_set(text, shingle_words).tobytes()) for i, text in arrow_rows([some]))
-
-        yield from arrow_batches(shingled(), schema)
+        rows = arrow_rows(wanted_rows(batches, wanted))
+        yield from arrow_batches(((i, shingle_set(text, shingle_words).tobytes()) for i, text in rows), schema)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[tuple]:

@@ -15,6 +15,9 @@ Two texts are linked when their sets of word shingles have a Jaccard similarity
    on the full sets, so that no link is missed.  The comparisons run block against
    block inside tasks, and only links leave them, one for each two groups they join.
 
+Joins of tables that grow with the input are always merge joins, so a small trial run
+plans like a large one.
+
 At the default settings a pair at the threshold shares no band about once in a
 million times; more similar pairs are missed far more rarely.
 """
@@ -31,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm.components import connected_components
+from loomstat.llm.id_filter import id_filter, wanted_rows
 from loomstat.llm.rows import arrow_batches, arrow_rows
 from loomstat.llm.shingles import mix, shingle_set
 from loomstat.session import scratch_dir
@@ -105,13 +109,15 @@ def _likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     """``id`` and the ``shingles`` of the texts with one of the ids, stored."""
-    path = scratch_dir(docs.sparkSession, "shingle-sets")
+    path, wanted = scratch_dir(docs.sparkSession, "shingle-sets"), id_filter(ids)
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ((doc_id, shingle_set(text, shingle_words).tobytes()) for doc_id, text in arrow_rows(batches))
+        rows = arrow_rows(wanted_rows(batches, wanted))
+        sets = ((doc_id, shingle_set(text, shingle_words).tobytes()) for doc_id, text in rows)
         yield from arrow_batches(sets, pa.schema([("id", pa.int64()), ("shingles", pa.binary())]))
 
-    docs.join(ids.distinct(), "id", "left_semi").mapInArrow(shingle, "id long, shingles binary").write.parquet(path)
+    docs.where("id is not null").mapInArrow(shingle, "id long, shingles binary") \
+        .join(ids.distinct().hint("merge"), "id", "left_semi").write.parquet(path)
     return docs.sparkSession.read.parquet(path).dropDuplicates(["id"])
 
 
@@ -175,6 +181,11 @@ def _links_across(placed: DataFrame, distinct: DataFrame, texts: DataFrame, shin
                   percent: int) -> DataFrame:
     """Links ``a, b`` between texts that share a ``bucket`` but not yet a ``component``."""
     spark = placed.sparkSession
+    # similar texts share many buckets; those with the same members are compared once
+    members = [F.count("*"), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1)))]
+    unlike = placed.groupBy("bucket").agg(*(m.alias(f"m{i}") for i, m in enumerate(members))) \
+        .groupBy("m0", "m1", "m2").agg(F.min("bucket").alias("bucket"))
+    placed = placed.join(unlike.select("bucket"), "bucket", "left_semi")
     weight = F.sum(F.col("n_shingles") + 1000)
     sizes = placed.groupBy("bucket", "component").agg(weight.alias("weight"), F.count("*").alias("n"))
     largest = F.struct("weight", "component")
@@ -200,7 +211,7 @@ def _links_across(placed: DataFrame, distinct: DataFrame, texts: DataFrame, shin
     passing = members.where("main or several").select(
         "bucket", "id", "component", "main", every("blocks").alias("block"), own("parts").alias("part"), F.lit(1).alias("turn"))
     cell = ["bucket", "block", "part"]
-    rows = held.unionByName(passing).join(distinct.select("id", "sketch"), "id").join(sets, "id") \
+    rows = held.unionByName(passing).join(distinct.select("id", "sketch").hint("merge"), "id").join(sets.hint("merge"), "id") \
         .repartition(*cell).sortWithinPartitions(*cell, "turn") \
         .select(*cell, "turn", "id", "component", "main", "sketch", "shingles")
 
@@ -242,10 +253,10 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     signed = stored(_signatures(texts, shingle_words), "signatures")
     classes = stored(signed.where("same is not null").groupBy("same").agg(F.min("id").alias("first_id")), "classes")
     # texts whose set no smaller id has
-    distinct = stored(signed.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi"), "distinct-signatures")
+    distinct = stored(signed.join(classes.select(F.col("first_id").alias("id")).hint("merge"), "id", "left_semi"), "distinct-signatures")
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(buckets, "bucket").select("bucket", "id", "hub"), "shared-buckets")
+    shared = stored(members.join(buckets.hint("merge"), "bucket").select("bucket", "id", "hub"), "shared-buckets")
     stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     best = _likely(stars, distinct, similarity).groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
     links = stored(_confirmed(stored(best, "partners"), texts, shingle_words, percent), "confirmed-links")
