@@ -18,11 +18,15 @@ from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The id, the text and, as one column, the whole row, so that no other column's name can clash with a result's."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier gives less than an even chance of being toxic."""
-    scored = score_toxicity(docs, trained_on_labels(spark, docs, tables_dir), keep=tuple(
-        c for c in docs.columns if c != "doc_id"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    scored = score_toxicity(_with_rows(docs), trained_on_labels(spark, docs, tables_dir), keep=("row",))
+    return scored.where("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,9 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"), keep=tuple(
-        c for c in docs.columns if c != "doc_id"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = find_contamination(_with_rows(docs), read_table(spark, tables_dir, "benchmark"), keep=("row",))
+    return found.where("n_hit = 0").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

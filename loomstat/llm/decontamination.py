@@ -3,13 +3,15 @@
 A match is a window of ``SPAN`` consecutive words that a document shares with a
 benchmark item.  Of every ``SPAN`` words, the smallest hash of the ``GRAM``-word
 sequences inside is kept as a fingerprint.  Equal windows keep equal fingerprints,
-so a join on fingerprints meets every shared window.  Each meeting is then
-extended word by word to the full shared passage.  Items shorter than a window
-match as a whole; their fingerprint is a hash of all their words.
+so documents and items with a shared window meet at one.  A document's fingerprint
+that some item has too is extended to the windows around it, and those are looked up
+among the items' windows word for word.  Items shorter than a window match as a
+whole; their fingerprint is a hash of all their words.
 
 Only built-in functions are used.  Documents send about a third as many rows to
 the join as they have words, and none if the fingerprints are small enough for
-Spark to broadcast them.
+Spark to broadcast them.  Both lookups meet each distinct value of the benchmark
+once, so text that repeats itself in documents or items costs no more than other text.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.columns import ascii_lower, let, window_hashes
+from loomstat.llm.columns import ascii_lower, window_hashes
 from loomstat.session import scratch_dir
 from loomstat.sources.tables import read_table
 
@@ -56,14 +58,16 @@ def _whole(words: Column, n: int) -> Column:
         F.lit(-n).alias("n"), h.alias("h"), i.alias("at")))
 
 
-def _shared_windows(words: Column, hit: Column) -> Column:
-    """Spans of document words (from, to) where a window of the hit's item occurs along the hit's alignment."""
-    need = F.least(F.lit(SPAN), F.size(hit["words"]))
-    same = F.transform(hit["words"], lambda w, i: F.coalesce(
-        (hit["shift"] + i >= 0) & (w == F.get(words, hit["shift"] + i)), F.lit(False)))
-    return let(same, lambda s: F.transform(
-        F.filter(F.sequence(F.lit(0), F.size(s) - need), lambda i: F.forall(F.slice(s, i + 1, need), lambda x: x)),
-        lambda i: F.struct((hit["shift"] + i).alias("from"), (hit["shift"] + i + need).alias("to"))))
+def _item_windows(items: DataFrame) -> DataFrame:
+    """Every distinct ``window`` of the items, its words joined by spaces, with the ``items`` it occurs in."""
+    n = F.least(F.size("words"), F.lit(SPAN))
+    windows = F.transform(F.sequence(F.lit(1), F.size("words") - n + 1), lambda i: _joined(F.col("words"), i, n))
+    return items.select("item_id", F.explode(F.array_distinct(windows)).alias("window")) \
+        .groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+
+
+def _joined(words: Column, first: Column, n: Column) -> Column:
+    return F.array_join(F.slice(words, first, n), " ")
 
 
 def _covered(spans: Column) -> Column:
@@ -82,37 +86,47 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
 
     ``n_hit`` counts the words inside shared windows, ``items`` lists the ids of the
     items with an occurring window.  Null and empty texts have no words and match
-    nothing; neither do such items.  Items with equal texts are all listed.  With an
-    empty benchmark nothing is contaminated.
+    nothing; neither do such items.  Items with equal texts are all listed; items
+    without an id count for ``n_hit`` only.  With an empty benchmark nothing is
+    contaminated.  Rows with equal or null ids are each judged by their own text.
+    Columns to keep may have any names but those of the result; a struct holds such.
     """
     spark = docs.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:  # so that the planner knows its size when it chooses a join
+        path = scratch_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("words")) \
         .where(F.size("words") > 0)
     short = sorted(r.n for r in items.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect())
-    # stored, so that the planner knows their size when it chooses the join
-    path = scratch_dir(spark, "benchmark-fingerprints")
     marks = _fingerprints(items.where(F.size("words") >= SPAN), "item_id", [])
     for n in short:
         marks = marks.union(_fingerprints(items.where(F.size("words") == n), "item_id", [n]))
-    marks.select("n", "h", "item_id", F.col("at").alias("item_at")).write.parquet(path)
-    texts = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    hits = _fingerprints(texts, "doc_id", short).join(spark.read.parquet(path), ["n", "h"]) \
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    hits_path = scratch_dir(spark, "benchmark-hits")
-    hits.write.parquet(hits_path)
-    by_doc = spark.read.parquet(hits_path).join(items, "item_id").groupBy(F.col("doc_id").alias("hit_doc")) \
-        .agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("hits"))
-    joined = docs.select(F.col(id_col), *keep, F.col(text_col).alias("text_")) \
-        .join(by_doc, F.col(id_col) == F.col("hit_doc"), "left") \
-        .select(id_col, *keep, "hits", words_of(F.col("text_")).alias("words_"))
-    found = F.filter(F.transform("hits", lambda hit: F.struct(
-        hit["item_id"].alias("item_id"), _shared_windows(F.col("words_"), hit).alias("spans"))),
-        lambda hit: F.size(hit["spans"]) > 0)
-    return joined.select(id_col, *keep, F.size("words_").cast("long").alias("n_words"), found.alias("found_")) \
-        .select(id_col, *keep, "n_words",
-                F.coalesce(_covered(F.flatten(F.transform("found_", lambda f: f["spans"]))), F.lit(0))
-                .cast("long").alias("n_hit"),
-                F.coalesce(F.array_distinct(F.transform("found_", lambda f: f["item_id"])), F.array()).alias("items"))
+    marks = stored(marks.select("n", "h").distinct(), "benchmark-fingerprints")
+
+    # a row is known by its id and a hash of its text
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    texts = docs.select(row.alias("row"), words_of(F.col(text_col)).alias("words"))
+    met = _fingerprints(texts, "row", short).join(marks, ["n", "h"], "left_semi")
+    reach = F.when(F.col("n") > 0, F.sequence(F.col("at") - (SPAN - GRAM), "at")).otherwise(F.array("at"))
+    length = F.when(F.col("n") > 0, SPAN).otherwise(-F.col("n"))
+    near = stored(met.select("row", length.alias("n"), F.explode(reach).alias("from")).where("from >= 0").distinct(),
+                  "benchmark-hits").groupBy("row").agg(F.collect_list(F.struct("from", "n")).alias("near"))
+    inside = F.filter("near", lambda w: w["from"] + w["n"] <= F.size("words"))
+    windows = texts.join(near, "row").select("row", F.inline(F.transform(inside, lambda w: F.struct(
+        w["from"].alias("from"), (w["from"] + w["n"]).alias("to"),
+        _joined(F.col("words"), w["from"] + 1, w["n"]).alias("window")))))
+    found = windows.join(_item_windows(items), "window") \
+        .groupBy("row", "items").agg(F.collect_set(F.struct("from", "to")).alias("spans")) \
+        .groupBy("row").agg(_covered(F.flatten(F.collect_list("spans"))).alias("n_hit"),
+                            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    kept = docs.select(F.struct(id_col, *keep).alias("kept"), row.alias("row"),
+                       F.size(words_of(F.col(text_col))).cast("long").alias("n_words"))
+    return kept.join(stored(found, "benchmark-passages"), "row", "left").select(
+        "kept.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array()).alias("items"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

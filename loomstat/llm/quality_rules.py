@@ -79,19 +79,19 @@ def measure_quality(docs: DataFrame, *, text_col: str = "text", keep: tuple[str,
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
-    parts = docs.select(*keep, text.alias("text_"), words.alias("words_"), lines.alias("lines_"))
+    parts = docs.select(F.struct(*keep).alias("kept"), text.alias("text"), words.alias("words"), lines.alias("lines"))
     # most texts repeat no window; only the others need their positions
-    repeats = let(F.sort_array(window_hashes(F.col("words_"), 5)),
+    repeats = let(F.sort_array(window_hashes(F.col("words"), 5)),
                    lambda h: F.exists(F.transform(h, lambda x, i: x == F.get(h, i + 1)), lambda same: same))
     return parts.select(
-        *keep,
-        F.size("words_").cast("long").alias("n_words"),
-        F.length(F.array_join("words_", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("text_", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        F.size("lines_").cast("long").alias("n_lines"),
-        (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long").alias("n_dup_lines"),
-        F.when(repeats, _covered(F.col("words_"), 5)).otherwise(0).cast("long").alias("n_repeat_words"),
-        F.size(F.filter("words_", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        "kept.*",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.when(repeats, _covered(F.col("words"), 5)).otherwise(0).cast("long").alias("n_repeat_words"),
+        F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
     )
 
 

@@ -206,20 +206,22 @@ def redact_secrets(docs: DataFrame, forest: PipelineModel, *, id_col: str = "doc
                    path_col: str | None = None, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret value in a text replaced by ``mark``; other rows and columns stay as they are.
 
-    A value is replaced wherever it stands alone, not inside longer words.
+    A value is replaced wherever it stands alone, not inside longer words.  Rows with
+    equal ids, null included, share their findings.  Other columns may have any names.
     """
     spark, path = docs.sparkSession, scratch_dir(docs.sparkSession, "secret-findings")
     secrets = find_secrets(docs, forest, id_col=id_col, text_col=text_col, path_col=path_col).where("is_secret")
     # longest first, so that no value is cut by a shorter one inside it
-    secrets.groupBy(F.col(id_col).alias("secret_id_")).agg(F.sort_array(F.collect_set(
-        F.struct(F.length("value").alias("size"), "value")), asc=False).alias("secrets_")).write.parquet(path)
-    any_value = F.array_join(F.transform("secrets_", lambda s: F.concat(F.lit(r"\Q"), s["value"], F.lit(r"\E"))), "|")
+    secrets.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_set(
+        F.struct(F.length("value").alias("size"), "value")), asc=False).alias("secrets")).write.parquet(path)
+    any_value = F.array_join(F.transform("secrets", lambda s: F.concat(F.lit(r"\Q"), s["value"], F.lit(r"\E"))), "|")
     pattern = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), any_value, F.lit(")(?![A-Za-z0-9])"))
     plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
-    clean = F.when(F.col("secrets_").isNull(), F.col(text_col)).otherwise(
-        F.regexp_replace(F.col(text_col), pattern, F.lit(plain_mark)))
-    return docs.join(spark.read.parquet(path), F.col(id_col) == F.col("secret_id_"), "left") \
-        .withColumn(text_col, clean).select(*docs.columns)
+    text = F.col("row")[text_col]
+    clean = F.when(F.col("secrets").isNull(), text).otherwise(F.regexp_replace(text, pattern, F.lit(plain_mark)))
+    found = spark.read.parquet(path)
+    return docs.select(F.struct("*").alias("row")).join(found, F.col("row")[id_col].eqNullSafe(F.col("id")), "left") \
+        .select(*((clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

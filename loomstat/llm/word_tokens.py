@@ -13,8 +13,9 @@ from array import array
 
 import numpy as np
 
-#: A comma or full stop next to another mark, with which it would be encoded.
-_MARK_RUN = re.compile(r"[,.](?:_|[^\w\s])|(?:_|[^\w\s])[,.]")
+#: A comma or full stop next to another mark, with which it would be encoded.  U+001C to U+001F count as marks.
+_MARK = r"(?:[_\x1c-\x1f]|[^\w\s])"
+_MARK_RUN = re.compile(rf"[,.]{_MARK}|{_MARK}[,.]")
 _LOADED: dict[tuple, "WordTokens"] = {}
 
 
@@ -51,6 +52,8 @@ class WordTokens:
         """The ids of a whole text."""
         if "\u03a3" not in text:  # capital sigma has two small forms
             text = text.lower()
+        else:  # the one letter whose small form ends in a mark
+            text = text.replace("\u0130", "i\u0307")
         if not _MARK_RUN.search(text):  # a lone comma or full stop is encoded apart from the words beside it
             text = text.replace(",", " , ").replace(".", " . ")
         words = text.replace("\n", " ").split(" ")

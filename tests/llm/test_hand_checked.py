@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loomstat.llm import chat_format, decontamination, near_duplicates, packing, personal_data, quality_rules, secret_scan
-from loomstat.llm import substring_dedup, toxicity
+from loomstat.llm import substring_dedup, toxicity, word_tokens
 
 WORDS = "the of and river stone light café under a walk über grün 7 moon".split()
 ODD = [(9001, None), (9002, ""), (9003, " \n\t "), (9004, "one"), (9005, "x" * 30000), (9006, "a b " * 4000)]
@@ -110,7 +111,19 @@ def test_contamination_matches_every_window(spark, docs, texts):
         assert (r.n_words, r.n_hit, set(r["items"])) == (len(split), len(hit), found)
 
 
-def test_quality_measures(docs, texts):
+def test_contamination_of_repeated_words_and_equal_ids(spark):
+    rows = [(1, "ha " * 20000), (None, "ha " * 12), (None, "nothing of it"), (2, "ho " * 12), (2, "clean words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", F.lit("x").alias("words"))
+    benchmark = spark.createDataFrame([("a", "ha " * 1000), ("b", "Ha! " * 30), ("c", "ho " * 10)], "item_id string, text string")
+    found = decontamination.find_contamination(docs, benchmark, keep=("words",)).collect()
+    assert sorted((r.doc_id or 0, r.words, r.n_words, r.n_hit, *sorted(r["items"])) for r in found) == [
+        (0, "x", 3, 0), (0, "x", 12, 12, "a", "b"), (1, "x", 20000, 20000, "a", "b"), (2, "x", 3, 0), (2, "x", 12, 12, "c")]
+    assert {r.n_hit for r in decontamination.find_contamination(docs, benchmark.limit(0)).collect()} == {0}
+
+
+def test_quality_measures(spark, docs, texts):
+    texts = [*texts, (1, "a # b\n\n<c> *\na # b\n \t\n\x0b\na # b\nA # b|")]  # the last of two rows with an id counts
+    docs = docs.where("doc_id != 1").drop("n").union(spark.createDataFrame(texts[-1:], "doc_id long, text string"))
     for r in quality_rules.measure_quality(docs).collect():
         text = dict(texts)[r.doc_id] or ""
         words = re.findall(r"[^ \t-\r]+", text)
@@ -118,11 +131,13 @@ def test_quality_measures(docs, texts):
         often, covered = Counter(windows), set()
         for k, window in enumerate(windows):
             covered |= set(range(k, k + 5)) if often[window] > 1 else set()
+        lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
 def test_packing_keeps_every_id_once(docs, texts):
-    pieces = packing.pack_documents(docs, context=256).collect()
+    pieces = packing.pack_documents(docs, contexts=(64, 128, 256)).collect()
     assert {p.doc_id for p in pieces} == {i for i, _ in texts}
     ends = Counter()
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
@@ -134,6 +149,33 @@ def test_packing_keeps_every_id_once(docs, texts):
         assert p.offset == offsets[p.sequence_id]
         offsets[p.sequence_id] += p.length
     assert all(size & (size - 1) == 0 and size <= 256 for size in offsets.values())
+    assert {64, 128, 256} <= set(offsets.values())
+    assert all(offsets[p.sequence_id] == p.sequence_length for p in pieces)
+
+
+def test_packing_steps_hold_one_size_and_equal_ids():
+    packer, rng = packing.TierPacker((64, 256), steps=2, step_size=4), random.Random(2)
+    pieces = [p for i in range(400) for p in packer.add(i, bytes(4 * rng.choice((3, 20, 50, 60, 60, 60, 60, 250, 700))))]
+    steps = {}
+    for *_, sequence, offset, size, step in pieces:  # the steps dealt before the end are full
+        steps.setdefault(step, {})[sequence] = size
+    assert {tuple(set(found.values())) for found in steps.values()} == {(64,), (256,)}
+    assert all(sum(found.values()) == 4 * 256 for found in steps.values())
+
+
+def test_ids_equal_the_tokenizer_on_random_characters():
+    """The texts are random characters made up for this test."""
+    from tokenizers import Tokenizer
+
+    path = word_tokens.tokenizer_path(None)
+    plain, tokens, rng = Tokenizer.from_file(path), word_tokens.WordTokens(path), random.Random(5)
+    plain.encode_special_tokens = True
+    odd = "ab,. \n\t\x1c\x1d\x1e\x1f\x85\u00a0\u2028\u03a3\u03c3\u0130I\u0307_-'\u00e9e\u0301\u4e2d\u0915\u093f7\U0001f600\ufeff"
+    for _ in range(4000):
+        text = "".join(rng.choice(odd) if rng.random() < 0.9 else chr(rng.randrange(1, 0xD800))
+                       for _ in range(rng.randint(1, 14)))
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids, ascii(text)
 
 
 def test_base_spans_and_spelled_out_data():
