@@ -83,12 +83,13 @@ def count_lines_and_characters_in_folder(spark: SparkSession, folder: str, show:
 
 def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw token counts (case and punctuation kept) written as 'token n' part files;
-    returns ``word, n`` read back.  Tokens hold no white space, so the count
-    is whatever follows the last space."""
-    out = out_dir or scratch_dir(spark, "raw_word_count")
-    counts = word_counts(_lines(spark, tables_dir), normalize=False)
+    returns ``word, n`` from the stored table behind them, as text readers take a token's
+    leading byte-order mark for the file's."""
+    out, table = out_dir or scratch_dir(spark, "raw_word_count"), scratch_dir(spark, "raw_word_count_table")
+    word_counts(_lines(spark, tables_dir), normalize=False).write.parquet(table)
+    counts = spark.read.parquet(table)
     write_lines(count_report(counts, " "), out, prefix="raw_word_count_")
-    return read_count_report(spark, out, "raw_word_count_*.txt", " ")
+    return counts
 
 
 def character_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,7 +176,7 @@ def text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or scratch_dir(spark, "text_round_trip")
     values = _lines(spark, tables_dir).where(F.col("value").isNotNull()).select("value")
     write_lines(values, out, mode="overwrite")
-    return line_and_char_totals(read_lines(spark, out))
+    return line_and_char_totals(read_lines(spark, out, line_feeds=True))
 
 
 def rolling_text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -187,7 +188,7 @@ def rolling_text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
     values = _lines(spark, tables_dir).where(F.col("value").isNotNull()).select("value")
     write_lines(values, out, mode="append", prefix=prefix, max_records_per_file=max_lines)
     n_files = len([n for n in list_files(spark, out) if n.startswith(prefix) and n.endswith(".txt")])
-    back = read_lines(spark, out, glob=f"{prefix}*.txt")
+    back = read_lines(spark, out, glob=f"{prefix}*.txt", line_feeds=True)
     per_file = back.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(char_count("value")).alias("chars")
     )

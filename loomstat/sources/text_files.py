@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from loomstat.session import hadoop_fs, scratch_dir
 
 
-def read_lines(spark: SparkSession, path: str, recursive: bool = True, glob: str | None = None) -> DataFrame:
-    """Every line of every file under ``path`` as ``value``, with ``file_name`` of its file."""
+def read_lines(spark: SparkSession, path: str, recursive: bool = True, glob: str | None = None,
+               line_feeds: bool = False) -> DataFrame:
+    """Every line of every file under ``path`` as ``value``, with ``file_name`` of its file.
+
+    With ``line_feeds``, only ``\\n`` and ``\\r\\n`` end a line, as :func:`write_lines`
+    writes them; a lone ``\\r`` belongs to its line.
+    """
     reader = spark.read
+    value = F.col("value")
+    if line_feeds:
+        reader = reader.option("lineSep", "\n")
+        value = F.regexp_replace("value", r"\r\z", "").alias("value")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(path).select("value", F.col("_metadata.file_name").alias("file_name"))
+    return reader.text(path).select(value, F.col("_metadata.file_name").alias("file_name"))
 
 
 def load_text_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
