@@ -1,232 +1,48 @@
-"""Packed poems kept current while words or word requests arrive as a stream.
+"""Poems packed as their words arrive, late and repeated words included.
 
-State lives in tables under ``state_dir``, one folder per micro-batch (epoch):
-
-- ``tokens``: the streamed tokens of each epoch with their order key;
-- ``summary``: for each poem touched in an epoch, its token count, its
-  largest order key so far, the words of its open (last, unfilled) line, its
-  latest epochs with the largest key each stored, and the largest key of all
-  older epochs;
-- ``lines``: the packed lines that changed in each epoch (an upsert log keyed
-  by ``(poem, line_no)``).
-
-Each micro-batch repacks only what can change:
-
-- a poem seen for the first time is packed from its base tokens (if any)
-  followed by its new tokens;
-- when every new token of a poem sorts after its largest key so far, the new
-  tokens extend the open line: only that line and the new ones are written,
-  and no earlier token is read;
-- when some new token sorts before that key (a late word), the stored tokens
-  from the first new key onwards are read back, from the epochs the poem's
-  summary says hold such keys, and renumbered together with the new ones,
-  starting from the line that holds that position, so the late word takes its
-  place and shifts the words after it.
-
-So a micro-batch costs work in proportion to its new tokens plus, for late
-words only, the suffix they shift, never a whole hot poem.  Redeliveries are
-dropped before the packer by the stream's checkpointed de-duplication state,
-and every write goes to this epoch's own folder, so a replayed micro-batch
-leaves no duplicates.
+Spark's aggregation state keeps each poem's words in blocks of neighbouring keys.  A
+micro-batch hands out only the blocks that it changed, and these replace their stored
+versions.  A late word changes its own block alone: words are put in order, numbered and
+packed when the lines are read, so no later line has to be written again.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loomstat.operators.ordering import number_rows
-from loomstat.operators.packing import LINE_WIDTH, pack_numbered, split_tokens
-from loomstat.streaming.sinks import compact, latest_by_key, read_log, write_epoch
-
-
-class PoemPacker:
-    """``foreachBatch`` handler that packs streamed tokens per poem.
-
-    ``to_words(batch)`` turns a micro-batch into ``poem, <id_col>, <order cols...>,
-    word`` rows; ``order`` names the columns that order a poem's words (the id
-    and the token's place in its word break ties); ``base`` optionally gives
-    tokens already in each poem (``poem, pos, word`` with pos from 1) that
-    precede every streamed word.
-    """
-
-    def __init__(self, state_dir: str, id_col: str, order: list[str],
-                 to_words: Callable[[DataFrame], DataFrame], base: DataFrame | None = None,
-                 chunk_width: int = 1 << 20, width: int = LINE_WIDTH, compact_every: int = 8,
-                 recent_epochs: int = 16):
-        self.state_dir = state_dir.rstrip("/")
-        self.id_col = id_col
-        self.order = list(dict.fromkeys([*order, id_col]))
-        self.to_words = to_words
-        self.base = base
-        self.chunk_width = chunk_width
-        self.width = width
-        self.compact_every = compact_every
-        self.recent_epochs = recent_epochs
+from loomstat.operators.packing import pack_numbered
+from loomstat.plans.chain_jobs import append_tokens
+from loomstat.streaming.sinks import latest_by_key, upsert_writer
 
-    @property
-    def tokens_table(self) -> str:
-        return f"{self.state_dir}/tokens"
+BLOCK_KEYS = ["poem", "block"]
 
-    @property
-    def summary_table(self) -> str:
-        return f"{self.state_dir}/summary"
 
-    @property
-    def lines_table(self) -> str:
-        return f"{self.state_dir}/lines"
+def start_packing(words: DataFrame, checkpoint: str, table: str, block_width: int = 1000,
+                  available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
+    """Keep the words of a stream ``poem, seq, arrival_id, word`` in blocks of ``block_width`` values of ``seq``.
 
-    def _key(self) -> F.Column:
-        return F.struct(*[F.col(c) for c in self.order], F.col("tidx"))
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        w = self.width
-        words = self.to_words(batch).where(F.col("word").isNotNull())
-        toks = split_tokens(words, "word", keep=["poem", *self.order]).withColumn("_key", self._key())
-        write_epoch(toks, self.tokens_table, epoch_id)
-        new = spark.read.parquet(f"{self.tokens_table}/epoch={epoch_id}")
-
-        touched = new.groupBy("poem").agg(
-            F.min("_key").alias("_kmin"), F.max("_key").alias("_kmax"), F.count(F.lit(1)).alias("_new"))
-        summary = latest_by_key(spark, self.summary_table, ["poem"], before=epoch_id)
-        if summary is None:
-            summary = spark.createDataFrame([], new.select(
-                "poem", F.lit(0).cast("bigint").alias("n_tokens"), F.col("_key").alias("epoch_kmax"),
-                F.col("_key").alias("max_key"), F.array().cast("array<string>").alias("tail"),
-                F.array(F.struct(F.lit(0).alias("epoch"), F.col("_key").alias("kmax"))).alias("recent"),
-                F.col("_key").alias("older_kmax")).schema)
-        recent_type = summary.schema["recent"].dataType
-        state = touched.join(summary, "poem", "left")
-        first = F.col("n_tokens").isNull()
-        late = ~first & (F.col("_kmin") < F.col("max_key"))
-        # one row per touched poem, read by every branch below: computed once
-        state = state.withColumn("_case", F.when(first, "first").when(late, "late").otherwise("append")).cache()
-
-        # how many touched poems fall in each case (at most three rows); branches
-        # without poems are left out of the plan altogether
-        cases = {r["_case"]: r["count"] for r in state.groupBy("_case").count().collect()}
-        if not cases:
-            state.unpersist()
-            return
-        parts = []  # (poem, _pos, token) rows from the first position that changes
-        starts = []  # (poem, _c): position of each poem's first renumbered new token
-        merge = new.select("poem", "_key", "token")
-        base_n = spark.createDataFrame([], "poem string, _c bigint")
-        if cases.get("first"):
-            # first touch: base tokens, then the new ones
-            first_poems = state.where(F.col("_case") == "first").select("poem")
-            if self.base is not None:
-                base = self.base.join(first_poems, "poem", "left_semi")
-                parts.append(base.select("poem", (F.col("pos") - 1).alias("_pos"), F.col("word").alias("token")))
-                base_n = base.groupBy("poem").agg(F.count(F.lit(1)).cast("bigint").alias("_c"))
-            starts.append(first_poems.join(base_n, "poem", "left").select(
-                "poem", F.coalesce(F.col("_c"), F.lit(0)).cast("bigint").alias("_c")))
-        if cases.get("append"):
-            # in-order arrivals: the open line's words, then the new ones
-            app = state.where(F.col("_case") == "append")
-            parts.append(app.select("poem", "n_tokens", F.size("tail").alias("_t"),
-                                    F.posexplode("tail").alias("_i", "token")).select(
-                "poem", (F.col("n_tokens") - F.col("_t") + F.col("_i")).alias("_pos"), "token"))
-            starts.append(app.select("poem", F.col("n_tokens").cast("bigint").alias("_c")))
-        if cases.get("late"):
-            # late words: stored tokens from the first new key on are renumbered with the
-            # new ones; only epochs that stored a key at or after that key are read
-            lt = state.where(F.col("_case") == "late").select("poem", "_kmin", "n_tokens", "recent", "older_kmax")
-            # each poem remembers its latest epochs with their largest keys, so the epochs
-            # to read back come from its own summary row; only a word older than all of
-            # them sends the search through the whole summary log
-            from_recent = lt.select("_kmin", F.explode("recent").alias("_r")).where(
-                F.col("_r.kmax") >= F.col("_kmin")).select(F.col("_r.epoch").alias("epoch"))
-            deep = lt.where(F.col("older_kmax").isNotNull() & (F.col("_kmin") <= F.col("older_kmax")))
-            # one small job: the epochs named by recent entries, and -1 if some word is older than all
-            marks = from_recent.unionByName(deep.select(F.lit(-1).alias("epoch")).limit(1)).distinct()
-            needed = {r["epoch"] for r in marks.collect()}  # at most one row per epoch
-            if -1 in needed:
-                needed.discard(-1)
-                history = read_log(spark, self.summary_table, before=epoch_id)
-                reach = history.join(deep.select("poem", "_kmin"), "poem").where(
-                    F.col("epoch_kmax") >= F.col("_kmin")).select("epoch").distinct()
-                needed |= {r["epoch"] for r in reach.collect()}
-            needed = sorted(needed)
-            old = read_log(spark, self.tokens_table, only=needed) if needed else None
-            if old is None:
-                starts.append(lt.select("poem", F.col("n_tokens").cast("bigint").alias("_c")))
-            else:
-                shifted = old.join(lt, "poem").where(F.col("_key") >= F.col("_kmin"))
-                merge = merge.unionByName(shifted.select("poem", "_key", "token"))
-                moved = shifted.groupBy("poem").agg(F.count(F.lit(1)).alias("_moved"))
-                start_late = lt.join(moved, "poem", "left").select(
-                    "poem", (F.col("n_tokens") - F.coalesce(F.col("_moved"), F.lit(0))).cast("bigint").alias("_c"))
-                starts.append(start_late)
-                current = latest_by_key(spark, self.lines_table, ["poem", "line_no"], before=epoch_id)
-                if current is not None:
-                    open_line = start_late.select(
-                        "poem", (F.floor(F.col("_c") / w) + 1).cast("bigint").alias("line_no"),
-                        (F.col("_c") % w).alias("_keep"), (F.col("_c") - F.col("_c") % w).alias("_l0"))
-                    kept = current.join(open_line, ["poem", "line_no"]).select(
-                        "poem", "_keep", "_l0", F.posexplode(F.split(F.col("line"), " ")).alias("_i", "token"))
-                    parts.append(kept.where(F.col("_i") < F.col("_keep")).select(
-                        "poem", (F.col("_l0") + F.col("_i")).alias("_pos"), "token"))
-        start_all = starts[0]
-        for st in starts[1:]:
-            start_all = start_all.unionByName(st)
-
-        chunk = [F.floor(F.col("_key")[self.order[0]] / F.lit(self.chunk_width))]
-        numbered = number_rows(merge, [F.col("_key")], ["poem"], chunk, name="_rank")
-        parts.append(numbered.join(start_all, "poem").select("poem", (F.col("_c") + F.col("_rank")).alias("_pos"), "token"))
-        seq = parts[0]
-        for p in parts[1:]:
-            seq = seq.unionByName(p)
-        lines = pack_numbered(seq, ["poem"], "_pos", "token", w)
-        write_epoch(lines, self.lines_table, epoch_id)
-
-        written = spark.read.parquet(f"{self.lines_table}/epoch={epoch_id}")
-        totals = state.join(base_n, "poem", "left").select(
-            "poem", "_kmax", "max_key", "recent", "older_kmax",
-            (F.coalesce(F.col("n_tokens"), F.coalesce(F.col("_c"), F.lit(0))) + F.col("_new")).cast("bigint").alias("n_tokens"))
-        last = written.join(totals.select("poem", "n_tokens"), "poem").where(
-            F.col("line_no") == F.ceil(F.col("n_tokens") / w)).select(
-            "poem", F.when(F.col("n_words") < w, F.split(F.col("line"), " ")).otherwise(
-                F.array().cast("array<string>")).alias("tail"))
-        keep = self.recent_epochs
-        seen = F.concat(F.coalesce(F.col("recent"), F.array().cast(recent_type)),
-                        F.array(F.struct(F.lit(int(epoch_id)).alias("epoch"), F.col("_kmax").alias("kmax"))))
-        n_seen = F.size(seen)
-        dropped = F.when(n_seen > keep, F.array_max(F.transform(
-            F.slice(seen, F.lit(1), n_seen - keep), lambda e: e["kmax"])))
-        older = F.when(F.col("older_kmax").isNull(), dropped).when(dropped.isNull(), F.col("older_kmax")).otherwise(
-            F.greatest(F.col("older_kmax"), dropped))
-        new_summary = totals.join(last, "poem", "left").select(
-            "poem", "n_tokens", F.col("_kmax").alias("epoch_kmax"),
-            F.when(F.col("max_key").isNull() | (F.col("_kmax") > F.col("max_key")), F.col("_kmax"))
-            .otherwise(F.col("max_key")).alias("max_key"),
-            F.coalesce(F.col("tail"), F.array().cast("array<string>")).alias("tail"),
-            F.when(n_seen > keep, F.slice(seen, n_seen - keep + 1, F.lit(keep))).otherwise(seen).alias("recent"),
-            older.alias("older_kmax"))
-        write_epoch(new_summary, self.summary_table, epoch_id)
-        state.unpersist()
-        if self.compact_every and (epoch_id + 1) % self.compact_every == 0:
-            compact(spark, self.summary_table, ["poem"], epoch_id)
-            compact(spark, self.lines_table, ["poem", "line_no"], epoch_id)
-
-
-def start_packing(stream: DataFrame, packer: PoemPacker, checkpoint: str, available_now: bool = True,
-                  dedup: bool = True) -> StreamingQuery:
-    """Run ``packer`` on every micro-batch of ``stream``.
-
-    With ``dedup``, deliveries whose id was seen before are dropped by the
-    stream's checkpointed de-duplication state before the packer sees them.
+    Copies of a word that was delivered before change nothing, and null words are skipped.
+    A poem that holds most words has many blocks, so its state is spread over all tasks.
     """
-    if dedup:
-        stream = stream.dropDuplicates([packer.id_col])
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(packer)
+    block = F.floor(F.col("seq") / block_width).alias("block")
+    blocks = words.where(F.col("word").isNotNull()).groupBy("poem", block).agg(
+        F.collect_set(F.struct("seq", "arrival_id", "word")).alias("words"))
+    writer = blocks.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(upsert_writer(table, BLOCK_KEYS, compact_every))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_packed(spark: SparkSession, packer: PoemPacker) -> DataFrame | None:
-    """Current ``poem, line_no, line, n_words`` of every poem the stream touched."""
-    return latest_by_key(spark, packer.lines_table, ["poem", "line_no"])
+def read_packed(spark: SparkSession, table: str, base: DataFrame | None = None) -> DataFrame | None:
+    """Current ``poem, line_no, line, n_words`` of every poem that the stream brought words for.
+
+    ``base`` (``poem, pos, word``) holds tokens that stand before a poem's streamed words.
+    """
+    blocks = latest_by_key(spark, table, BLOCK_KEYS)
+    if blocks is None:
+        return None
+    words = blocks.select("poem", F.inline("words"))
+    if base is not None:
+        base = base.join(blocks.select("poem").distinct(), "poem", "left_semi")
+    return pack_numbered(append_tokens(base, words, ["seq", "arrival_id"]), ["poem"], "_pos", "token")

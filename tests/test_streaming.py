@@ -94,22 +94,20 @@ def test_packing_with_late_words_and_redeliveries(spark, tmp_path):
         [(2, "p", 2, "b c"), (5, "p", 3, "late"), (6, "p", 5, "  f  "), (7, "p", 6, None)],
         [(8, "p", 7, "g h i j"), (9, "q", 2, " "), (5, "p", 3, "late"), (10, "q", 3, "y")],
     ]
-    work = str(tmp_path)
-    packer = packing_stream.PoemPacker(work + "/state", "arrival_id", ["seq"],
-                                       lambda b: b.select("poem", "arrival_id", "seq", "word"), chunk_width=2)
-    _run(spark, work, batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, packer, c), restart_after=2)
-    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, packer).collect()}
+    table = str(tmp_path / "words")
+    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA,
+         lambda s, c: packing_stream.start_packing(s, c, table, block_width=2), restart_after=2)
+    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, table).collect()}
     assert got == _brute_pack([r for b in batches for r in b])
     assert got[("p", 1)] == "a b c late e"
 
 
 def test_packing_after_base_tokens(spark, tmp_path):
-    base = spark.createDataFrame([("p", 1, "s1"), ("p", 2, "s2")], "poem string, pos bigint, word string")
+    base = spark.createDataFrame([("p", 1, "s1"), ("p", 2, "s2"), ("untouched", 1, "s3")], "poem string, pos bigint, word string")
     batches = [[(3, "p", 3, "n3")], [(1, "p", 1, "n1"), (2, "q", 2, "m")]]
-    packer = packing_stream.PoemPacker(str(tmp_path / "state"), "arrival_id", ["seq"],
-                                       lambda b: b.select("poem", "arrival_id", "seq", "word"), base=base)
-    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, packer, c))
-    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, packer).collect()}
+    table = str(tmp_path / "words")
+    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, c, table))
+    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, table, base).collect()}
     assert got == {("p", 1): "s1 s2 n1 n3", ("q", 1): "m"}
 
 
@@ -123,8 +121,8 @@ def test_answers_stream_exactly_once(spark, tmp_path):
     assert got == {1: "b", 2: "c", 3: "słowo", 4: "słowo", 5: "słowo", 6: "słowo"}
 
 
-@pytest.mark.parametrize("seed,compact_every,recent", [(3, 2, 1), (11, 8, 16), (5, 3, 2)])
-def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_every, recent):
+@pytest.mark.parametrize("seed,compact_every", [(3, 2), (11, 8), (5, 3)])
+def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_every):
     import random
 
     rnd = random.Random(seed)
@@ -143,10 +141,28 @@ def test_packing_random_feed_matches_brute_force(spark, tmp_path, seed, compact_
         feed.insert(rnd.randrange(len(feed)), rnd.choice(feed))
     cuts = sorted(rnd.sample(range(1, len(feed)), 6))
     batches = [feed[a:b] for a, b in zip([0] + cuts, cuts + [len(feed)])]
-    packer = packing_stream.PoemPacker(str(tmp_path / "state"), "arrival_id", ["seq"],
-                                       lambda b: b.select("poem", "arrival_id", "seq", "word"), chunk_width=7,
-                                       compact_every=compact_every, recent_epochs=recent)
-    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA, lambda s, c: packing_stream.start_packing(s, packer, c),
-         restart_after=3)
-    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, packer).collect()}
+    table = str(tmp_path / "words")
+    _run(spark, str(tmp_path), batches, ARRIVAL_SCHEMA,
+         lambda s, c: packing_stream.start_packing(s, c, table, block_width=7, compact_every=compact_every), restart_after=3)
+    got = {(r["poem"], r["line_no"]): r["line"] for r in packing_stream.read_packed(spark, table).collect()}
     assert got == _brute_pack(feed)
+
+
+def test_request_outcomes_are_counted_by_hour(spark, tmp_path):
+    from datetime import datetime
+
+    def article(text):
+        return f'<div id="mw-content-text">{text}</div>'
+
+    pages = spark.createDataFrame([(1, article("one two")), (2, None), (3, "<p>x</p>"), (4, article(" "))],
+                                  "page_id bigint, html string")
+    states = chain_stream.store_page_states(pages, str(tmp_path / "states"))
+    early, late = datetime(2026, 3, 1, 10, 59, 59), datetime(2026, 3, 1, 11)
+    batches = [[(early, 1, 1), (early, 1, 3), (late, 1, 0), (late, None, 1), (late, 9, None)],
+               [(early, 1, 2), (late, 2, 1), (late, 3, None)], [(early, 4, 1), (early, 1, None)]]
+    table = str(tmp_path / "outcomes")
+    _run(spark, str(tmp_path), batches, "requested_at timestamp, page_id bigint, n bigint",
+         lambda s, c: chain_stream.start_outcome_counts(s, states, c, table), restart_after=2)
+    found = {(r["hour"].hour, r["outcome"]): r["n_requests"] for r in chain_stream.read_outcome_counts(spark, table).collect()}
+    assert found == {(10, "nth word"): 2, (10, "last word"): 1, (10, "no words"): 1, (10, "no number"): 1, (11, "last word"): 1,
+                     (11, "no page"): 2, (11, "not fetched"): 1, (11, "no article"): 1}
