@@ -227,3 +227,51 @@ def exact_coefficients(n, sx, sy, sxx, sxy) -> tuple[float | None, float | None]
     slope = (sxy_ - sx_ * sy_ / n_) / cxx
     intercept = sy_ / n_ - slope * sx_ / n_
     return float(intercept), float(slope)
+
+
+def robust_fit(points: DataFrame, by: list[str], work_dir: str, cut: float = 3.0, tolerance: float = 1e-6) -> tuple[DataFrame, DataFrame]:
+    """Lines per ``by`` group that stray pairs cannot bend, and the pairs left out: ``(fits, dropped)``.
+
+    Every round fits a line to the kept pairs and drops those whose residual exceeds
+    ``cut`` times ``sqrt(squared residuals / (pairs - 2))``.  Groups that dropped a pair go
+    on to the next round; dropped pairs never return.  Residuals below ``tolerance`` of the
+    range of the group's usable y count as 0.  A group with fewer than three pairs or a
+    single x drops nothing.
+
+    A round keeps no points: it stores each open group's line and limit under ``work_dir``
+    and the next one tests the points against all lines so far.  ``fits`` is
+    ``by, n, n_dropped, intercept, slope`` and ``dropped`` has the columns of ``points``.
+    """
+    spark, usable = points.sparkSession, _usable(points, "x", "y")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work_dir.rstrip('/')}/{name}")
+        return spark.read.parquet(f"{work_dir.rstrip('/')}/{name}")
+
+    def residual(line: Column) -> Column:
+        return F.abs(F.col("y") - line["mean_y"] - line["slope"] * (F.col("x") - line["mean_x"]))
+
+    kept = F.forall("lines", lambda line: (residual(line) < F.col("least")) | (residual(line) <= line["limit"]))
+    line_type = "array<struct<slope:double,mean_x:double,mean_y:double,limit:double>>"
+    lines = stored(usable.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_usable"), (tolerance * (F.max("y") - F.min("y"))).alias("least")).select(
+        "*", F.lit(None).cast("bigint").alias("n_before"), F.array().cast(line_type).alias("lines")), "round=0")
+    finished, number = None, 0
+    while number == 0 or not lines.isEmpty():
+        number += 1
+        left = usable.join(lines, by).where(kept).select(*by, "x", "y", "least")
+        line = moments(left, by=by).withColumn("slope", slope_of(F.col("n"), F.col("sxx"), F.col("sxy")))
+        line = stored(line.select(*by, "n", "slope", "mean_x", "mean_y"), f"line={number}")
+        off = residual(F.struct("slope", "mean_x", "mean_y"))
+        spread = left.join(line, by).groupBy(*by).agg(F.sum(F.when(off >= F.col("least"), off * off).otherwise(0.0)).alias("sse"))
+        limit = F.when((F.col("n") > 2) & F.col("slope").isNotNull(), cut * F.sqrt(F.col("sse") / (F.col("n") - 2)))
+        after = stored(lines.join(line, by).join(spread, by).withColumn("limit", limit), f"round={number}")
+        still_open = F.col("limit").isNotNull() & (F.col("n_before").isNull() | (F.col("n") < F.col("n_before")))
+        done = after.where(~still_open)
+        finished = done if finished is None else finished.unionByName(done)
+        lines = after.where(still_open).select(*by, "n_usable", "least", F.col("n").alias("n_before"), F.concat(
+            "lines", F.array(F.struct("slope", "mean_x", "mean_y", "limit"))).alias("lines"))
+    fits = finished.select(*by, "n", (F.col("n_usable") - F.col("n")).alias("n_dropped"),
+                       (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"), "slope")
+    dropped = usable.join(finished.where("n < n_usable").select(*by, "least", "lines"), by).where(~kept).select(*points.columns)
+    return fits, dropped

@@ -13,9 +13,9 @@ from loomstat.session import hadoop_fs
 LINE_KEY = ["file_path", "line_no"]
 
 
-def committed_versions(spark: SparkSession, store: str) -> list[str]:
-    """Names of the complete updates of a word-count store, oldest first."""
-    fs, base = hadoop_fs(spark, f"{store.rstrip('/')}/counts")
+def committed_versions(spark: SparkSession, store: str, table: str = "counts") -> list[str]:
+    """Names of the complete updates of a store, oldest first; ``table`` is what an update writes last."""
+    fs, base = hadoop_fs(spark, f"{store.rstrip('/')}/{table}")
     if not fs.exists(base):
         return []
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -129,6 +129,17 @@ def ols_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OLS.residual_sse(points, model, by=["dataset"])
 
 
+def ols_fit_robust(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``dataset, n, n_dropped, intercept, slope``: lines fitted again without far-off pairs, until none is left.
+
+    The dropped pairs are stored with their ``point_id`` in ``dropped`` under ``out_dir``.
+    """
+    out = (out_dir or scratch_dir(spark, "robust_fits")).rstrip("/")
+    fits, dropped = OLS.robust_fit(_points(spark, tables_dir), ["dataset"], f"{out}/rounds")
+    dropped.write.mode("overwrite").parquet(f"{out}/dropped")
+    return fits
+
+
 def fit_with_error(points: DataFrame) -> DataFrame:
     """``n, intercept, slope, sse`` of one line over ``points``."""
     model = OLS.fit(points, keep_means=True)
@@ -182,25 +193,31 @@ FIT_METHODS = {
 
 def regression_experiment_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               repeats: int = 5) -> DataFrame:
-    """Time each fit method ``repeats`` times over all loaded sample sets and save
-    ``label, dataset, repeat, seconds`` rows; return the mean per method:
-    ``label, n, mean_seconds``.
+    """Time each fit method ``repeats`` times on each loaded sample set and save
+    ``label, dataset, repeat, seconds`` rows; return ``label, dataset, n, mean_seconds``.
 
-    Each timed run is one Spark job fitting every set at once (grouped), run to
-    completion with the no-op sink, so the time is the whole distributed fit.
+    The sets are stored apart, so that a timed run reads its own set alone.  It is one
+    distributed fit, run to completion with the no-op sink.  Runs follow each other, so
+    that none slows another: the job takes as long as all of them together.
     """
     out = (out_dir or scratch_dir(spark, "regression_experiment")).rstrip("/")
     loaded, _ = parse_sample_lines(read_table(spark, tables_dir, "point_lines"))
+    loaded.withColumn("sample_set", F.concat("dataset", F.lit(".txt"))).hint("rebalance", "sample_set").write.mode("overwrite") \
+        .partitionBy("sample_set").parquet(f"{out}/sets")
+    sets = spark.read.schema(loaded.schema.add("sample_set", "string")).parquet(f"{out}/sets")
+    names = [row["dataset"] for row in loaded.select("dataset").distinct().orderBy("dataset").collect()]
     rows = []
-    for label, method in FIT_METHODS.items():
-        for r in range(1, repeats + 1):
-            started = time.perf_counter()
-            method(loaded).write.format("noop").mode("overwrite").save()
-            rows.append((label, "all", r, time.perf_counter() - started))
+    for name in names:
+        points = sets.where(F.col("sample_set") == f"{name}.txt").drop("sample_set")
+        for label, method in FIT_METHODS.items():
+            for repeat in range(1, repeats + 1):
+                started = time.perf_counter()
+                method(points).write.format("noop").mode("overwrite").save()
+                rows.append((label, name, repeat, time.perf_counter() - started))
     timings = spark.createDataFrame(rows, "label string, dataset string, repeat int, seconds double")
     timings.write.mode("overwrite").parquet(f"{out}/timings")
-    saved = spark.read.parquet(f"{out}/timings")
-    return saved.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("seconds").alias("mean_seconds"))
+    return spark.read.parquet(f"{out}/timings").groupBy("label", "dataset").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("seconds").alias("mean_seconds"))
 
 
 def _store_versions(spark: SparkSession, store: str) -> list[str]:

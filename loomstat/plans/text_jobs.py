@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import char_count, keep_allowed, raw_tokens
 from loomstat.operators.characters import line_and_char_totals
+from loomstat.operators.collocations import adjacent_pairs, collocations
 from loomstat.operators.packing import pack_numbered
 from loomstat.operators.ordering import number_sorted
 from loomstat.operators.words import (
@@ -170,6 +171,16 @@ def distinctive_words_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
     return distinctive_words(word_frequencies_by_file(spark, tables_dir), "file_path")
 
 
+def word_collocations(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
+    """``rank, first_word, second_word, n, score``: the k word pairs that stand side by side most clearly more often than chance.
+
+    The counted pairs are stored under ``out_dir``, since their totals are taken from them too.
+    """
+    pairs = (out_dir or scratch_dir(spark, "word_pairs")).rstrip("/") + "/pairs"
+    adjacent_pairs(_lines(spark, tables_dir)).write.mode("overwrite").parquet(pairs)
+    return collocations(spark.read.parquet(pairs), k)
+
+
 def text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write non-null lines as text files (replacing earlier output), read the folder
     back and return the totals read, ``n_lines, n_chars``."""
@@ -260,3 +271,18 @@ p AS (SELECT token, row_number() OVER (ORDER BY file_path, line_no, line_id, tid
 SELECT (pos // 5 + 1)::BIGINT AS line_no, string_agg(token, ' ' ORDER BY pos) AS line, count(*)::INT AS n_words
 FROM p GROUP BY pos // 5
 """
+_WORDS = f"regexp_extract_all(regexp_replace(lower(value), '{_PUNCT}', '', 'g'), '{_TOKEN}')"
+WORD_COLLOCATIONS_SQL = f"""
+WITH w AS (SELECT {_WORDS} AS words FROM text_lines),
+p AS (SELECT unnest(words[:-2]) AS a, unnest(words[2:]) AS b FROM w WHERE len(words) > 1),
+counted AS (SELECT a, b, count(*) AS n FROM p GROUP BY a, b),
+cells AS (SELECT a, b, n::DOUBLE AS o11, sum(n) OVER (PARTITION BY a)::DOUBLE AS r, sum(n) OVER (PARTITION BY b)::DOUBLE AS c,
+                 sum(n) OVER ()::DOUBLE AS t FROM counted),
+shares AS (SELECT *, unnest([[o11, r, c], [r - o11, r, t - c], [c - o11, t - r, c], [t - r - c + o11, t - r, t - c]]) AS x
+           FROM cells WHERE o11 * t > r * c),
+scored AS (SELECT a AS first_word, b AS second_word, o11::BIGINT AS n,
+                  round(2 * sum(CASE WHEN x[1] = 0 THEN 0 ELSE x[1] * ln(greatest(x[1], 1) * t / greatest(x[2] * x[3], 1)) END), 3) AS score
+           FROM shares GROUP BY a, b, o11)
+SELECT (row_number() OVER (ORDER BY score DESC, first_word, second_word))::INT AS rank, * FROM scored
+ORDER BY score DESC, first_word, second_word LIMIT 100
+"""

@@ -128,7 +128,9 @@ def test_sample_line_parsing(spark):
 
 def test_regression_experiment_job(spark, sf_small, out_dir):
     rows = R.regression_experiment_job(spark, sf_small, out_dir, repeats=2).collect()
-    assert {r["label"] for r in rows} == set(R.FIT_METHODS)
+    sets = {r["dataset"] for r in R.sample_files_fit(spark, sf_small).collect()}
+    assert {(r["label"], r["dataset"]) for r in rows} == {(label, name) for label in R.FIT_METHODS for name in sets}
+    assert len(rows) == len(R.FIT_METHODS) * len(sets)
     assert all(r["n"] == 2 and r["mean_seconds"] > 0 for r in rows)
 
 
@@ -222,3 +224,48 @@ def test_window_counts_batches_without_usable_pairs(spark, tmp_path):
         .write.parquet(str(tmp_path / "sample_points.parquet"))
     found = {r["last_batch"]: r["n"] for r in R.ols_fit_window(spark, str(tmp_path)).collect()}
     assert found == {0: 3, 1: 6, 2: 9, 3: 9, 4: 9, 5: 9}
+
+
+def _robust(pairs):
+    """Rounds of exact least squares in plain Python."""
+    from fractions import Fraction
+
+    kept = [(Fraction(x), Fraction(y)) for x, y in pairs]
+    least = 1e-6 * float(max(y for _, y in kept) - min(y for _, y in kept))
+    while True:
+        n, mx, my = len(kept), sum(x for x, _ in kept) / len(kept), sum(y for _, y in kept) / len(kept)
+        sxx = sum((x - mx) ** 2 for x, _ in kept)
+        slope = sum((x - mx) * (y - my) for x, y in kept) / sxx if sxx else None
+        if slope is None or n < 3:
+            return n, None if slope is None else float(my - slope * mx), None if slope is None else float(slope)
+        off = [abs(float(y - my - slope * (x - mx))) for x, y in kept]
+        off = [r if r >= least else 0.0 for r in off]
+        limit = 3 * (sum(r * r for r in off) / (n - 2)) ** 0.5
+        if all(r <= limit for r in off):
+            return n, float(my - slope * mx), float(slope)
+        kept = [pair for pair, r in zip(kept, off) if r <= limit]
+
+
+def test_robust_fit_equals_exact_rounds(spark, tmp_path):
+    import random
+
+    rnd = random.Random(2)
+    sets = {"noisy": [(i * 0.5, 3 + 2 * i + rnd.gauss(0, 1) * (60 if i % 17 == 0 else 1)) for i in range(200)],
+            "far": [(1e9 + i, 5 + 0.25 * i + (500 * i if i % 29 == 0 else rnd.random())) for i in range(150)],
+            "exact": [(float(i), 2.0 * i + 1) for i in range(50)] + [(7.0, 900.0)],
+            "pair": [(1.0, 1.0), (2.0, 5.0)], "single x": [(4.0, float(i * i)) for i in range(20)], "one": [(1.0, 2.0)]}
+    rows = [(name, i, x, y) for name, pairs in sets.items() for i, (x, y) in enumerate(pairs)]
+    rows += [("one", 90, None, 1.0), ("none", 91, 1.0, None)]
+    points = spark.createDataFrame(rows, "dataset string, point_id bigint, x double, y double").repartition(5)
+    fits, dropped = OLS.robust_fit(points, ["dataset"], str(tmp_path))
+    found = {r["dataset"]: r for r in fits.collect()}
+    lost = {r["dataset"]: r["count"] for r in dropped.groupBy("dataset").count().collect()}
+    assert set(found) == set(sets) and lost["noisy"] > 0 and lost["exact"] == 1
+    for name, pairs in sets.items():
+        n, intercept, slope = _robust(pairs)
+        row = found[name]
+        assert (row["n"], row["n_dropped"], lost.get(name, 0)) == (n, len(pairs) - n, len(pairs) - n)
+        assert row["slope"] == (None if slope is None else pytest.approx(slope, rel=1e-9))
+        assert row["intercept"] == (None if intercept is None else pytest.approx(intercept, rel=1e-6))
+    empty, _ = OLS.robust_fit(points.limit(0), ["dataset"], str(tmp_path / "empty"))
+    assert empty.count() == 0

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import keep_allowed, normalized_tokens, raw_tokens
 from loomstat.operators.characters import line_and_char_totals
+from loomstat.operators.collocations import adjacent_pairs, collocations
 from loomstat.operators.words import distinctive_words, tokens, top_words, vocabulary_size, word_counts
 from loomstat.plans import text_jobs as T
 from tests.helpers import assert_same_rows, duck_rows
@@ -179,3 +180,13 @@ def test_folder_vocabularies_merge_file_summaries(spark):
     lines = spark.createDataFrame(rows, "file_path string, value string")
     found = folder_vocabularies(vocabulary_sketches(lines, ["file_path"]))
     assert {tuple(r) for r in found.collect()} == {("", 4, 3.0), ("a", 3, 3.0), ("a/b", 2, 2.0)}
+
+
+def test_collocations_rank_pairs_beyond_chance(spark, sf_small, out_dir):
+    assert_same_rows(T.word_collocations(spark, sf_small, out_dir), sf_small, T.WORD_COLLOCATIONS_SQL, rel=1e-3)
+    lines = spark.createDataFrame([("a a a",), ("New York",), ("new york!",), ("b",), (None,), ("",), ("a b",)], "value string")
+    pairs = adjacent_pairs(lines)
+    assert sorted(map(tuple, pairs.collect())) == [("a", "a", 2), ("a", "b", 1), ("new", "york", 2)]
+    # 2 of 5 pairs, whose words stand nowhere else: 2 * (2 ln(5/2) + 3 ln(5/3))
+    assert tuple(collocations(pairs).first()) == (1, "new", "york", 2, 6.73)
+    assert collocations(adjacent_pairs(lines.limit(0))).count() == 0
