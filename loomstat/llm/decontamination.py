@@ -9,8 +9,8 @@ among the items' windows word for word.  Items shorter than a window match as a
 whole; their fingerprint is a hash of all their words.
 
 Only built-in functions are used.  Documents send about a third as many rows to
-the join as they have words, and none if the fingerprints are small enough for
-Spark to broadcast them.  Both lookups meet each distinct value of the benchmark
+the first join as they have words, and none if the fingerprints are small enough for
+Spark to broadcast them.  The second moves each text once.  Both lookups meet each distinct value of the benchmark
 once, so text that repeats itself in documents or items costs no more than other text.
 """
 
@@ -70,6 +70,22 @@ def _joined(words: Column, first: Column, n: Column) -> Column:
     return F.array_join(F.slice(words, first, n), " ")
 
 
+def _split(rows: DataFrame, *keep: str) -> DataFrame:
+    return rows.select("row", *keep, words_of(F.col("text")).alias("words"))
+
+
+def _near_windows(texts: DataFrame, near: DataFrame) -> DataFrame:
+    """``row, from, to, window``: the words of every window listed in ``near`` that lies inside its text.
+
+    Texts travel to this join as they are and are split after it, since their words take
+    several times the room.  It is a merge join at any size, because both sides grow with the documents.
+    """
+    inside = F.filter("near", lambda w: w["from"] + w["n"] <= F.size("words"))
+    return _split(texts.join(near.hint("merge"), "row"), "near").select("row", F.inline(F.transform(inside, lambda w: F.struct(
+        w["from"].alias("from"), (w["from"] + w["n"]).alias("to"),
+        _joined(F.col("words"), w["from"] + 1, w["n"]).alias("window")))))
+
+
 def _covered(spans: Column) -> Column:
     """How many words lie in at least one of the spans."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("total"))
@@ -108,16 +124,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "
 
     # a row is known by its id and a hash of its text
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    texts = docs.select(row.alias("row"), words_of(F.col(text_col)).alias("words"))
-    met = _fingerprints(texts, "row", short).join(marks, ["n", "h"], "left_semi")
+    texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    met = _fingerprints(_split(texts), "row", short).join(marks, ["n", "h"], "left_semi")
     reach = F.when(F.col("n") > 0, F.sequence(F.col("at") - (SPAN - GRAM), "at")).otherwise(F.array("at"))
     length = F.when(F.col("n") > 0, SPAN).otherwise(-F.col("n"))
     near = stored(met.select("row", length.alias("n"), F.explode(reach).alias("from")).where("from >= 0").distinct(),
                   "benchmark-hits").groupBy("row").agg(F.collect_list(F.struct("from", "n")).alias("near"))
-    inside = F.filter("near", lambda w: w["from"] + w["n"] <= F.size("words"))
-    windows = texts.join(near, "row").select("row", F.inline(F.transform(inside, lambda w: F.struct(
-        w["from"].alias("from"), (w["from"] + w["n"]).alias("to"),
-        _joined(F.col("words"), w["from"] + 1, w["n"]).alias("window")))))
+    windows = _near_windows(texts, near)
     found = windows.join(_item_windows(items), "window") \
         .groupBy("row", "items").agg(F.collect_set(F.struct("from", "to")).alias("spans")) \
         .groupBy("row").agg(_covered(F.flatten(F.collect_list("spans"))).alias("n_hit"),

@@ -121,6 +121,16 @@ def test_contamination_of_repeated_words_and_equal_ids(spark):
     assert {r.n_hit for r in decontamination.find_contamination(docs, benchmark.limit(0)).collect()} == {0}
 
 
+def test_whole_texts_travel_to_their_windows(spark):
+    texts = spark.createDataFrame([(1, "A b, c d"), (2, "e f")], "row long, text string")
+    near = spark.createDataFrame([(1, [(1, 2), (3, 2)])], "row long, near array<struct<`from`:int,n:int>>")
+    windows = decontamination._near_windows(texts, near)
+    assert [tuple(r) for r in windows.collect()] == [(1, 1, 3, "b c")]
+    plan = windows._jdf.queryExecution().sparkPlan().toString()
+    # steps above the join come first: a text is split there, not before it is sent
+    assert "split(" in plan[:plan.index("SortMergeJoin")] and "split(" not in plan[plan.index("SortMergeJoin"):]
+
+
 def test_quality_measures(spark, docs, texts):
     texts = [*texts, (1, "a # b\n\n<c> *\na # b\n \t\n\x0b\na # b\nA # b|")]  # the last of two rows with an id counts
     docs = docs.where("doc_id != 1").drop("n").union(spark.createDataFrame(texts[-1:], "doc_id long, text string"))
