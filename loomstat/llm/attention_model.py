@@ -5,14 +5,14 @@ next id.  The most frequent ids have a class each; the others share classes by
 frequency.  An id's probability is its class's probability times its share of the
 class in the corpus, so the probabilities of all ids sum to 1.
 
-Texts are cut into blocks.  Each window joins a block with the one before it and
-scores the block's ids only.  Windows thus overlap by half, every id is scored
-once, and it sees ``BLOCK`` to ``2 * BLOCK - 1`` ids of context where the text has them.
+Texts are cut into blocks.  The ids of a block look at the block before it and at
+their own.  Every id is read and scored once, and it sees ``BLOCK`` to
+``2 * BLOCK - 1`` ids of context where the text has them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,12 @@ import numpy as np
 BLOCK = 16
 WIDTH = 16
 OWN_CLASSES, SHARED_CLASSES = 128, 32
-#: Windows scored at once.
-BATCH = 256
+#: Blocks scored at once, few enough for their intermediate values to stay in the processor's cache.
+BATCH = 64
+#: Ids whose blocks are laid out at once.
+LAID_OUT = 60_000
+#: Exponentials of larger values are not finite.
+LARGEST = np.float32(80)
 
 
 @dataclass
@@ -38,51 +42,65 @@ class AttentionModel:
 
     def log10_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each text's ids and the end mark after them."""
-        keys, targets, owner = windows(texts, self.end)
+        keys, targets, owner = blocks(texts, self.end)
         totals = np.zeros(len(texts))
-        for start in range(0, len(keys), BATCH):
-            part = slice(start, start + BATCH)
-            logits = _forward(self.weights, keys[part], self.end + 1)["logits"]
-            wanted = np.minimum(targets[part], self.end)
-            chosen = np.take_along_axis(logits, self.classes[wanted][..., None], 2)[..., 0]
-            whole = np.exp(logits, out=logits) @ np.ones(logits.shape[2], np.float32)
-            log10 = (chosen - np.log(whole)) / np.log(10) + self.shares[wanted]
-            log10[targets[part] > self.end] = 0
-            totals += np.bincount(owner[part], log10.sum(1, dtype=np.float64), len(texts))
+        for start in range(0, len(keys) - 1, BATCH):
+            wanted = targets[start + 1:start + 1 + BATCH].ravel()
+            valid = wanted <= self.end
+            wanted = np.minimum(wanted, self.end)
+            logits = _forward(self.weights, keys[start:start + 1 + BATCH], self.end + 1, 1)["logits"]
+            chosen = logits[np.arange(len(logits)), self.classes[wanted]]
+            whole = np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32)
+            log10 = ((chosen - np.log(whole)) / np.log(10) + self.shares[wanted]) * valid
+            totals += np.bincount(owner[start + 1:start + 1 + BATCH], log10.reshape(-1, BLOCK).sum(1, dtype=np.float64), len(texts))
         return totals
 
 
-def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Input ids, target ids and text number of every window; ``end + 1`` pads both."""
-    pad, inputs, targets, blocks = end + 1, [], [], []
-    for ids in texts:
-        count = -(-(len(ids) + 1) // BLOCK)
-        line = np.full((count + 1) * BLOCK, pad, np.int32)
-        line[BLOCK] = end  # marks the start
-        line[BLOCK + 1:BLOCK + 1 + len(ids)] = ids
-        wanted = np.full(count * BLOCK, pad, np.int32)
-        wanted[:len(ids)] = ids
-        wanted[len(ids)] = end
-        inputs.append(np.concatenate([line[:-BLOCK].reshape(-1, BLOCK), line[BLOCK:].reshape(-1, BLOCK)], 1))
-        targets.append(wanted.reshape(-1, BLOCK))
-        blocks.append(count)
-    return np.concatenate(inputs), np.concatenate(targets), np.repeat(np.arange(len(texts)), blocks)
-
-
-def _forward(w: dict[str, np.ndarray], keys: np.ndarray, pad: int) -> dict[str, np.ndarray]:
-    x = w["embed"][keys]
-    xq = x[:, BLOCK:]
-    q, k, v = xq @ w["q"], x @ w["k"], x @ w["v"]
-    scores = np.matmul(q, k.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
+def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Input ids, target ids and text number of every block; ``end + 1`` pads both.
+
+    A block of padding heads each text, so that every other block follows its context.
+    """
+    counts = np.array([len(ids) // BLOCK + 2 for ids in texts], np.int64)
+    inputs, targets = np.full((2, counts.sum() * BLOCK), end + 1, np.int32)
+    for ids, at in zip(texts, ((np.cumsum(counts) - counts + 1) * BLOCK).tolist()):
+        inputs[at] = end  # marks the start
+        inputs[at + 1:at + 1 + len(ids)] = ids
+        targets[at:at + len(ids)] = ids
+        targets[at + len(ids)] = end
+    return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), np.repeat(np.arange(len(texts)), counts)
+
+
+def _projection(w: dict[str, np.ndarray]) -> np.ndarray:
+    """The matrices that embeddings are multiplied with, side by side."""
+    return np.concatenate([w["q"] * np.float32(WIDTH ** -0.5), w["k"], w["v"], w["self"]], 1)
+
+
+def _forward(w: dict[str, np.ndarray], keys: np.ndarray, pad: int, step: int) -> dict[str, np.ndarray]:
+    """Class logits after each id of the blocks that have a block before them.
+
+    With a ``step`` of 1 every block continues the one before it; with 2 the blocks come in pairs.
+    """
+    def with_context(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[:-1:step], values[1::step]], 1)
+
+    x = np.take(w["embed"], keys.ravel(), 0)
+    parts = (x @ _projection(w)).reshape(-1, BLOCK, 4 * WIDTH)
+    q, own = parts[1::step, :, :WIDTH], parts[1::step, :, 3 * WIDTH:]
+    k, v = np.split(with_context(parts[:, :, WIDTH:3 * WIDTH]), 2, 2)
+    scores = np.matmul(q, k.transpose(0, 2, 1))
     scores += w["near"] + _CAUSAL
-    np.exp(np.minimum(scores, 80, out=scores), out=scores)
-    scores *= (keys != pad)[:, None, :]
-    scores /= (scores @ np.ones(2 * BLOCK, np.float32))[..., None] + np.float32(1e-20)
-    context = np.matmul(scores, v)
-    hidden = np.tanh(xq @ w["self"] + context @ w["mix"])
-    logits = hidden @ w["out"]
-    logits += w["bias"]
-    np.minimum(logits, 80, out=logits)  # its exponential stays finite
+    if scores.max() > LARGEST:
+        np.minimum(scores, LARGEST, out=scores)
+    np.exp(scores, out=scores)
+    scores *= with_context((keys != pad).astype(np.float32))[:, None, :]
+    scores *= (1 / (scores @ np.ones(2 * BLOCK, np.float32) + np.float32(1e-20)))[..., None]
+    context = np.matmul(scores, v).reshape(-1, WIDTH)
+    hidden = np.ones((len(context), WIDTH + 1), np.float32)  # the last column is for the bias
+    np.tanh(own.reshape(-1, WIDTH) + context @ w["mix"], out=hidden[:, :WIDTH])
+    logits = hidden @ np.concatenate([w["out"], w["bias"][None]])
+    if logits.max() > LARGEST:
+        np.minimum(logits, LARGEST, out=logits)
     return {"x": x, "q": q, "k": k, "v": v, "attention": scores, "context": context, "hidden": hidden, "logits": logits}
 
 
@@ -90,51 +108,68 @@ def _forward(w: dict[str, np.ndarray], keys: np.ndarray, pad: int) -> dict[str,
 _CAUSAL = np.where(np.arange(2 * BLOCK)[None, :] > BLOCK + np.arange(BLOCK)[:, None], np.float32(-60), np.float32(0))
 
 
-def _gradients(w: dict[str, np.ndarray], keys: np.ndarray, classes: np.ndarray, valid: np.ndarray,
-               pad: int) -> dict[str, np.ndarray]:
-    """Gradient of the mean cross-entropy of the target classes."""
-    f = _forward(w, keys, pad)
-    guess = np.exp(f["logits"] - f["logits"].max(2, keepdims=True))
-    guess /= guess.sum(2, keepdims=True)
-    np.put_along_axis(guess, classes[..., None], np.take_along_axis(guess, classes[..., None], 2) - 1, 2)
-    error = guess * (valid / valid.sum())[..., None].astype(np.float32)
-
-    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+def _add_gradients(sums: dict[str, np.ndarray], w: dict[str, np.ndarray], keys: np.ndarray, classes: np.ndarray,
+                   valid: np.ndarray, pad: int, step: int) -> None:
+    """Add the gradient of the summed cross-entropy of the valid target classes to ``sums``."""
+    f = _forward(w, keys, pad, step)
+    valid, error = valid.ravel().astype(np.float32), np.exp(f["logits"], out=f["logits"])
+    error *= (valid / (error @ np.ones(error.shape[1], np.float32) + np.float32(1e-30)))[:, None]
+    error[np.arange(len(error)), classes.ravel()] -= valid
 
-    xq, scale = f["x"][:, BLOCK:], np.float32(WIDTH ** -0.5)
-    inner = (error @ w["out"].T) * (1 - f["hidden"] ** 2)
+    inner = (error @ w["out"].T) * (1 - f["hidden"][:, :WIDTH] ** 2)
     to_context = inner @ w["mix"].T
-    to_attention = np.matmul(to_context, f["v"].transpose(0, 2, 1))
-    to_scores = f["attention"] * (to_attention - (to_attention * f["attention"]).sum(2, keepdims=True))
-    to_q = np.matmul(to_scores, f["k"]) * scale
-    to_k = np.matmul(to_scores.transpose(0, 2, 1), f["q"]) * scale
-    to_v = np.matmul(f["attention"].transpose(0, 2, 1), to_context)
-    to_x = to_k @ w["k"].T + to_v @ w["v"].T
-    to_x[:, BLOCK:] += inner @ w["self"].T + to_q @ w["q"].T
-    embed = np.stack([np.bincount(keys.ravel(), to_x[..., d].ravel(), len(w["embed"])) for d in range(WIDTH)], 1)
-    return {"embed": embed.astype(np.float32), "q": outer(xq, to_q), "k": outer(f["x"], to_k), "v": outer(f["x"], to_v),
-            "near": to_scores.sum(0), "self": outer(xq, inner), "mix": outer(f["context"], inner),
-            "out": outer(f["hidden"], error), "bias": error.sum((0, 1))}
-
-
-def gradient_sums(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
+    shift = np.einsum("ij,ij->i", to_context, f["context"]).reshape(-1, BLOCK, 1)
+    to_context = to_context.reshape(-1, BLOCK, WIDTH)
+    to_scores = np.matmul(to_context, f["v"].transpose(0, 2, 1))
+    to_scores -= shift
+    to_scores *= f["attention"]
+    to_pair = np.concatenate([np.matmul(to_scores.transpose(0, 2, 1), f["q"]),
+                              np.matmul(f["attention"].transpose(0, 2, 1), to_context)], 2)
+    to_parts = np.zeros((len(keys), BLOCK, 4 * WIDTH), np.float32)
+    to_parts[1::step, :, :WIDTH] = np.matmul(to_scores, f["k"])
+    to_parts[1::step, :, 3 * WIDTH:] = inner.reshape(-1, BLOCK, WIDTH)
+    to_parts[:-1:step, :, WIDTH:3 * WIDTH] = to_pair[:, :BLOCK]
+    to_parts[1::step, :, WIDTH:3 * WIDTH] += to_pair[:, BLOCK:]
+    to_parts = to_parts.reshape(-1, 4 * WIDTH)
+
+    places = (keys.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+    np.add.at(sums["embed"].reshape(-1), places, (to_parts @ _projection(w).T).ravel().astype(sums["embed"].dtype))
+    for name, change in zip(("q", "k", "v", "self"), np.split(f["x"].T @ to_parts, 4, 1)):
+        sums[name] += change * np.float32(WIDTH ** -0.5) if name == "q" else change
+    sums["near"] += to_scores.sum(0)
+    sums["mix"] += f["context"].T @ inner
+    to_out = (error.T @ f["hidden"]).T
+    sums["out"] += to_out[:WIDTH]
+    sums["bias"] += to_out[WIDTH]
+
+
+def gradient_sums(model: AttentionModel, texts: Iterable[np.ndarray]) -> np.ndarray:
     """The cost's gradient summed over all ids of the texts: every weight in the order of ``weights``, then the number of ids."""
-    keys, targets, _ = windows(texts, model.end)
     sums, total = {name: np.zeros(value.shape) for name, value in model.weights.items()}, 0
-    for start in range(0, len(keys), BATCH):
-        wanted = targets[start:start + BATCH]
-        valid = wanted <= model.end
-        # only the embeddings that the batch reads; padding is the largest id
-        used, places = np.unique(np.append(keys[start:start + BATCH], model.end + 1), return_inverse=True)
-        gradients = _gradients(model.weights | {"embed": model.weights["embed"][used]}, places[:-1].reshape(-1, 2 * BLOCK),
-                               model.classes[np.minimum(wanted, model.end)], valid, len(used) - 1)
-        for name, value in sums.items():
-            value[used if name == "embed" else ...] += gradients[name] * np.float32(valid.sum())
-        total += valid.sum()
+    for part in in_parts(texts, len):
+        keys, targets, _ = blocks(part, model.end)
+        for start in range(0, len(keys) - 1, BATCH):
+            wanted = targets[start + 1:start + 1 + BATCH]
+            valid = wanted <= model.end
+            _add_gradients(sums, model.weights, keys[start:start + 1 + BATCH], model.classes[np.minimum(wanted, model.end)],
+                           valid, model.end + 1, 1)
+            total += valid.sum()
     return np.concatenate([*(value.ravel() for value in sums.values()), [total]])
 
 
+def in_parts(rows: Iterable, ids: Callable[..., int]) -> Iterator[list]:
+    """Lists of rows with about ``LAID_OUT`` ids together; ``ids`` counts those of a row."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += ids(row)
+        if size > LAID_OUT:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 class _Adam:
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights, self.steps = weights, 0
@@ -191,10 +226,14 @@ def train_attention_model(texts: list[np.ndarray], counts: np.ndarray, *, steps:
                 "bias": np.log(frequency / frequency.sum()).astype(np.float32),
                 "near": np.zeros((BLOCK, 2 * BLOCK), np.float32)}
     adam = _Adam(weights)
-    keys, targets, _ = windows(texts, end) if texts else (np.zeros((0, 2 * BLOCK), np.int32),) * 3
-    for step in range(1, steps + 1 if len(keys) else 1):
-        drawn = rng.integers(0, len(keys), batch)
+    keys, targets, _ = blocks(texts, end) if texts else (np.zeros((0, BLOCK), np.int32),) * 3
+    scored = np.flatnonzero(targets[:, 0] <= end)  # all but those that head a text
+    for step in range(1, steps + 1 if len(scored) else 1):
+        drawn = scored[rng.integers(0, len(scored), batch)]
         wanted = targets[drawn]
-        gradients = _gradients(weights, keys[drawn], classes[np.minimum(wanted, end)], wanted <= end, end + 1)
-        adam.step(gradients, 0.02 * min(1, 2 * (1 - step / (steps + 1))))
+        sums = {name: np.zeros_like(value) for name, value in weights.items()}
+        _add_gradients(sums, weights, keys[np.stack([drawn - 1, drawn], 1).ravel()], classes[np.minimum(wanted, end)],
+                       wanted <= end, end + 1, 2)
+        count = np.float32((wanted <= end).sum())
+        adam.step({name: value / count for name, value in sums.items()}, 0.02 * min(1, 2 * (1 - step / (steps + 1))))
     return AttentionModel(weights, classes, shares)

@@ -6,8 +6,8 @@ small causal self-attention model over subword ids.
 - Word counts are a grouped count over all training documents, stored as a table.
   The frequent words travel to the scoring tasks; counts of all other words are
   joined to the documents that hold them.
-- Counts of subword ids follow from the word counts: each distinct word is encoded
-  once.
+- Every text is encoded once.  Its subword ids are stored and read again for their
+  counts, for training and for scoring.
 - The attention weights start from a small sample.  Then they learn from all
   training documents in one pass of several steps: in each, tasks sum the
   gradients over their share of the step's documents.
@@ -15,6 +15,7 @@ small causal self-attention model over subword ids.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.attention_model import AttentionModel, gradient_sums, train_attention_model, train_on_sums
+from loomstat.llm.attention_model import AttentionModel, gradient_sums, in_parts, train_attention_model, train_on_sums
 from loomstat.llm.rows import arrow_batches, arrow_rows
 from loomstat.llm.word_tokens import WordTokens, tokenizer_path
 from loomstat.session import scratch_dir
@@ -67,61 +68,70 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_ids(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """Corpus counts of all subword ids, with the end mark last, from the word counts."""
+def id_type(tokens: WordTokens) -> str:
+    """The numpy type that stored ids have."""
+    return "<u2" if tokens.size <= 1 << 16 else "<u4"
+
+
+def _encoded(docs: DataFrame, frequent: dict[bytes, int], tokenizer: str) -> DataFrame:
+    """Per row of ``doc_id, held_out, text``: subword ids, training step (-1: none), frequent words' counts and its other words."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    rest = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("step", pa.int32()), ("n_tokens", pa.int64()),
+        ("n_frequent", pa.int64()), ("frequent_log10", pa.float64()), ("rest", rest), ("ids", pa.binary())])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = {word: math.log10(count + 0.5) for word, count in shared.value.items()}
+        tokens = WordTokens.load(tokenizer)
+        kind = id_type(tokens)
+
+        def encoded() -> Iterator[tuple]:
+            for doc_id, held_out, step, text in arrow_rows(batches):
+                words = words_of(text)
+                found = [logs.get(word) for word in words]
+                others = Counter(word for word, log in zip(words, found) if log is None)
+                known = [log for log in found if log is not None]
+                yield (doc_id, held_out, step, len(words), len(known), sum(known), [{"word": w, "times": n} for w, n in others.items()],
+                       np.frombuffer(tokens.encode(text or ""), "<u4").astype(kind).tobytes())
+
+        yield from arrow_batches(encoded(), schema, max_rows=512)
+
+    step = F.when(~F.col("held_out"), F.pmod(F.xxhash64("doc_id"), F.lit(PASS_STEPS))).otherwise(-1).cast("int")
+    return docs.select("doc_id", "held_out", step.alias("step"), "text").mapInArrow(
+        encode, "doc_id long, held_out boolean, step int, n_tokens long, n_frequent long, frequent_log10 double, "
+                "rest array<struct<word:binary,times:long>>, ids binary")
+
+
+def count_ids(training: DataFrame, tokens: WordTokens) -> np.ndarray:
+    """Counts of all subword ids in the column ``ids``, and of its rows, each of which has an end mark, last."""
+    size, kind = tokens.size, id_type(tokens)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, totals = WordTokens.load(tokenizer), Counter()
+        sums = np.zeros(size + 1, np.int64)
         for batch in batches:
-            parts = [tokens.encode(w.decode("utf-8", "replace")) for w in batch.column(0).to_pylist()]
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            times = np.repeat(batch.column(1).to_numpy(), [len(p) // 4 for p in parts])
-            sums = np.bincount(ids, times)
-            found = np.flatnonzero(sums)
-            totals.update(dict(zip(found.tolist(), sums[found].astype(np.int64).tolist())))
-        yield from arrow_batches(totals.items(), pa.schema([("id", pa.int64()), ("count", pa.int64())]))
-
-    rows = words.select("word", "count").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count")).collect()
-    counts = np.zeros(WordTokens.load(tokenizer).size + 1)
-    for i, n in rows:
+            sums[:-1] += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=size)
+            sums[-1] += batch.num_rows
+        found = np.flatnonzero(sums)
+        yield from arrow_batches(zip(found.tolist(), sums[found].tolist()), pa.schema([("id", pa.int64()), ("count", pa.int64())]))
+
+    counts = np.zeros(size + 1)
+    for i, n in training.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count")).collect():
         counts[i] = n
-    counts[-1] = next((r["count"] for r in words.where(F.length("word") == 0).collect()), 0)
     return counts
 
 
-def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) -> None:
-    """Improve the model in place with one pass over all rows of ``doc_id, text``."""
-    spark, path = training.sparkSession, scratch_dir(training.sparkSession, "training-ids")
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens.load(tokenizer)
-        rows = ((step, tokens.encode(text or "")) for step, text in arrow_rows(batches))
-        yield from arrow_batches(rows, pa.schema([("step", pa.int32()), ("ids", pa.binary())]))
-
-    step_of = F.pmod(F.xxhash64("doc_id"), F.lit(PASS_STEPS)).cast("int")
-    training.select(step_of.alias("step"), "text").mapInArrow(encode, "step int, ids binary") \
-        .write.partitionBy("step").option("compression", "zstd").parquet(path)
-    encoded = spark.read.schema("ids binary, step int").parquet(path)
+def train_on_all(encoded: DataFrame, model: AttentionModel, kind: str) -> None:
+    """Improve the model in place with one pass over all rows of ``step, ids``."""
+    spark = encoded.sparkSession
     slices = pa.schema([("slice", pa.int32()), ("sums", pa.binary())])
 
     def summed(step: int, current: AttentionModel) -> np.ndarray:
         shared = spark.sparkContext.broadcast(current)
 
         def add_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, waiting, size = None, [], 0
-
-            def added() -> np.ndarray:
-                sums = gradient_sums(shared.value, waiting)
-                return sums if total is None else total + sums
-
-            for (ids,) in arrow_rows(batches):
-                waiting.append(np.frombuffer(ids, "<u4"))
-                size += len(waiting[-1])
-                if size > 60_000:
-                    total, waiting, size = added(), [], 0
-            if waiting:
-                total = added()
-            if total is not None:
+            total = gradient_sums(shared.value, (np.frombuffer(ids, kind) for (ids,) in arrow_rows(batches)))
+            if total[-1]:
                 parts = np.split(total.astype("<f4"), range(SLICE, len(total), SLICE))
                 yield from arrow_batches(((i, part.tobytes()) for i, part in enumerate(parts)), slices)
 
@@ -139,38 +149,18 @@ def train_on_all(training: DataFrame, model: AttentionModel, tokenizer: str) ->
     train_on_sums(model, summed, PASS_STEPS)
 
 
-def _scored(docs: DataFrame, frequent: dict[bytes, int], model: AttentionModel, tokenizer: str) -> DataFrame:
-    """Per document: the attention score, its frequent words' counts and its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, model))
+def _scored(encoded: DataFrame, model: AttentionModel, kind: str) -> DataFrame:
+    """The rows without their ids and other words, but with the attention model's ``score``."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, attention = shared.value
-        logs = {word: np.log10(count + 0.5) for word, count in known.items()}
-        tokens = WordTokens.load(tokenizer)
+        for batch in batches:
+            texts = (np.frombuffer(ids.as_py(), kind) for ids in batch.column("ids"))
+            scores = [shared.value.log10_probabilities(part) for part in in_parts(texts, len)]
+            yield batch.drop_columns(["ids"]).append_column("score", pa.array(np.concatenate([*scores, np.zeros(0)])))
 
-        def scored() -> Iterator[tuple]:
-            waiting, ids, size = [], [], 0
-            for doc_id, held_out, text in arrow_rows(batches):
-                words = words_of(text)
-                rest = Counter(w for w in words if w not in logs)
-                total = sum(logs[w] for w in words if w in logs)
-                waiting.append((doc_id, held_out, len(words), len(words) - rest.total(), total,
-                                [{"word": w, "times": n} for w, n in rest.items()]))
-                ids.append(np.frombuffer(tokens.encode(text or ""), "<u4"))
-                size += len(ids[-1])
-                if size > 60_000:
-                    yield from ((*row, s) for row, s in zip(waiting, attention.log10_probabilities(ids).tolist()))
-                    waiting, ids, size = [], [], 0
-            if ids:
-                yield from ((*row, s) for row, s in zip(waiting, attention.log10_probabilities(ids).tolist()))
-
-        rest = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-        yield from arrow_batches(scored(), pa.schema([
-            ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()),
-            ("frequent_log10", pa.float64()), ("rest", rest), ("score", pa.float64())]), max_rows=512)
-
-    return docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_log10 double, "
-                                  "rest array<struct<word:binary,times:long>>, score double")
+    return encoded.select("doc_id", "held_out", "n_tokens", "n_frequent", "frequent_log10", "ids").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_log10 double, score double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id", text_col: str = "text",
@@ -186,10 +176,10 @@ def score_texts(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id", te
     """
     spark, path = docs.sparkSession, tokenizer_path(tokenizer)
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
+    def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
         out = scratch_dir(spark, name)
-        df.write.parquet(out)
-        return spark.read.parquet(out)
+        df.write.partitionBy(*by).option("compression", "zstd").parquet(out)
+        return spark.read.schema(df.schema).parquet(out)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     training = texts.where("not held_out")
@@ -197,17 +187,19 @@ def score_texts(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id", te
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     frequent = {bytes(r.word): r["count"] for r in
                 words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toLocalIterator()}
-    drawn = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    tokens = WordTokens.load(path)
+    encoded = stored(_encoded(texts, frequent, path), "encoded-texts", "step")
+    learned, tokens = encoded.where("step >= 0"), WordTokens.load(path)
+    kind = id_type(tokens)
+    drawn = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     # the drawn ids are at most SAMPLE_DOCUMENTS rows
-    sample = training.join(F.broadcast(drawn), "doc_id").select("doc_id", "text")
-    encoded = [np.frombuffer(tokens.encode(r.text or ""), "<u4") for r in sample.orderBy("doc_id").toLocalIterator()]
-    model = train_attention_model(encoded, count_ids(words, path))
-    if encoded:
-        train_on_all(training.select("doc_id", "text"), model, path)
-    scored = stored(_scored(texts, frequent, model, path), "scored-texts")
-
-    rest = scored.select("doc_id", F.explode("rest").alias("r")).select("doc_id", "r.word", "r.times") \
+    sample = learned.join(F.broadcast(drawn), "doc_id").select("doc_id", "ids").orderBy("doc_id")
+    sample = [np.frombuffer(row.ids, kind) for row in sample.toLocalIterator()]
+    model = train_attention_model(sample, count_ids(learned, tokens))
+    if sample:
+        train_on_all(learned, model, kind)
+    scored = stored(_scored(encoded, model, kind), "scored-texts")
+
+    rest = encoded.select("doc_id", F.explode("rest").alias("r")).select("doc_id", "r.word", "r.times") \
         .join(words, "word", "left").groupBy("doc_id").agg(
             F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("rest_known"),
             F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rest_log10"))

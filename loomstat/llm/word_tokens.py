@@ -15,7 +15,7 @@ import numpy as np
 
 #: A comma or full stop next to another mark, with which it would be encoded.  U+001C to U+001F count as marks.
 _MARK = r"(?:[_\x1c-\x1f]|[^\w\s])"
-_MARK_RUN = re.compile(rf"[,.]{_MARK}|{_MARK}[,.]")
+_MARK_RUN = re.compile(rf"[,.](?:(?={_MARK})|(?<={_MARK}[,.]))")
 _LOADED: dict[tuple, "WordTokens"] = {}
 
 
@@ -71,7 +71,7 @@ class WordTokens:
         plain = [word for word in words if word.isalpha()]
         other = [word for word in words if not word.isalpha()]
         if plain:
-            ids = np.array(self._tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self._ids([" ".join(plain)])[0], "<u4")
             stops = (np.flatnonzero(self._ends[ids]) + 1) * 4
             if len(stops) == len(plain):
                 data, start = ids.tobytes(), 0
@@ -79,5 +79,9 @@ class WordTokens:
                     self._known[word], start = data[start:stop], stop
             else:
                 other += plain
-        for word in other:
-            self._known[word] = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        for word, ids in zip(other, self._ids(other)):
+            self._known[word] = array("I", ids).tobytes()
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        """The tokenizer's ids of each text, without the places in it that they stand for."""
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

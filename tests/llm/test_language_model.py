@@ -73,6 +73,32 @@ def test_summed_gradients_do_not_depend_on_the_split():
     assert np.allclose(attention_model.gradient_sums(model, texts), parts, atol=1e-3) and parts[-1] == 349
 
 
+def test_gradients_of_a_stream_of_texts_match_the_cost(monkeypatch):
+    monkeypatch.setattr(attention_model, "LAID_OUT", 100)
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 50, n) for n in (30, 0, 90, 17, 16, 15)]
+    model = attention_model.train_attention_model(texts, np.ones(51), steps=5)
+    sums, at = attention_model.gradient_sums(model, iter(texts)), 0
+    for name, value in model.weights.items():
+        gradient = sums[at:at + value.size].reshape(value.shape)
+        at += value.size
+        change = np.sign(gradient).astype(np.float32) * np.float32(1e-3)
+        costs = []
+        for sign in (1, -1):
+            moved = attention_model.AttentionModel(model.weights | {name: value + sign * change}, model.classes, model.shares)
+            costs.append(-math.log(10) * moved.log10_probabilities(texts).sum())
+        assert math.isclose(costs[0] - costs[1], 2e-3 * np.abs(gradient).sum(), rel_tol=0.03, abs_tol=2e-3), name
+
+
+def test_stored_ids_are_counted_with_an_end_for_each_text(spark):
+    tokens = WordTokens(tokenizer_path(None))
+    texts = ["The stone, the river.", "", "the stone"]
+    ids = [np.frombuffer(tokens.encode(text), "<u4") for text in texts]
+    rows = [(bytearray(part.astype(lm_scoring.id_type(tokens)).tobytes()),) for part in ids]
+    counts = lm_scoring.count_ids(spark.createDataFrame(rows, "ids binary").repartition(2), tokens)
+    assert counts[:-1].tolist() == np.bincount(np.concatenate(ids), minlength=tokens.size).tolist() and counts[-1] == 3
+
+
 def test_ids_by_word_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
