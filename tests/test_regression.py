@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +136,19 @@ def test_regression_experiment_job(spark, sf_small, out_dir):
     assert all(r["n"] == 2 and r["mean_seconds"] > 0 for r in rows)
 
 
+def test_timed_runs_share_the_cluster(spark, sf_small, out_dir, monkeypatch):
+    """A method that waits for a second run of its own: one run after another would never end the wait."""
+    together = threading.Barrier(2)
+
+    def fit(points):
+        together.wait(timeout=60)
+        return R.OLS.fit(points, by=["dataset"])
+
+    monkeypatch.setattr(R, "FIT_METHODS", {"one": fit, "two": fit})
+    rows = R.regression_experiment_job(spark, sf_small, out_dir, repeats=1).collect()
+    assert rows and all(r["n"] == 1 for r in rows)
+
+
 def test_constant_x_never_gets_a_slope(spark):
     """Many groups with one x value, near 0 and near 1e9, over several partition counts and batch splits."""
     rows = spark.range(12000).selectExpr(
