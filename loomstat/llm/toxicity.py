@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ ORDERS = (3, 4, 5, 6)
 BLOCK = 1 << 20
 #: Partitions that a training sample is counted in.
 COUNT_PARTITIONS = 8
+#: Totals are added up in tasks, in slices of this many values, and reach the driver once.
+SLICE = 1 << 15
 NO_BUCKETS = np.zeros(0, np.uint32)
 
 
@@ -82,6 +86,40 @@ def _fit_logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, labels
     return weights[:-1], float(weights[-1])
 
 
+def ngram_totals(rows: DataFrame) -> DataFrame:
+    """Totals over all rows of ``text, label``, as ``slice`` and ``totals``: a row for each ``SLICE`` values.
+
+    The values are the summed rates of each bucket for label 0 and for label 1, the
+    summed squares of each bucket, and the number of texts with each label.
+    """
+    buckets = 1 << BUCKET_BITS
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(3 * buckets + 2)
+        sums, squares, texts = np.split(totals, [2 * buckets, 3 * buckets])  # views
+        sums = sums.reshape(2, -1)
+        for text, label in arrow_rows(batches):
+            found, counts = np.unique(np.concatenate([NO_BUCKETS, *ngram_buckets(text)]), return_counts=True)
+            values = rates(counts, len(text or ""))
+            sums[label, found] += values
+            squares[found] += values ** 2
+            texts[label] += 1
+        part = TaskContext.get().partitionId()
+        slices = enumerate(np.split(totals, range(SLICE, len(totals), SLICE)))
+        yield from arrow_batches(((i, part, values.tobytes()) for i, values in slices),
+                                 pa.schema([("slice", pa.int32()), ("part", pa.int32()), ("totals", pa.binary())]))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        added = ((i, sum(np.frombuffer(values) for _, _, values in parts).tobytes())
+                 for i, parts in groupby(arrow_rows(batches), key=lambda row: row[0]))
+        yield from arrow_batches(added, pa.schema([("slice", pa.int32()), ("totals", pa.binary())]))
+
+    # in the order of the parts, so that rounding does not depend on which comes first
+    return rows.repartition(COUNT_PARTITIONS).mapInArrow(count, "slice int, part int, totals binary") \
+        .repartition(3 * buckets // SLICE + 1, "slice").sortWithinPartitions("slice", "part") \
+        .mapInArrow(add, "slice int, totals binary")
+
+
 def train_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic",
                    features: int = 1024, min_gap: float = 4.0) -> ToxicityModel:
     """Train on labelled texts; ``labelled`` is read twice and its size bounds the driver's memory.
@@ -94,23 +132,9 @@ def train_toxicity(labelled: DataFrame, *, text_col: str = "text", label_col: st
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
         .where("label is not null")
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << BUCKET_BITS), np.float64)
-        squares = np.zeros(1 << BUCKET_BITS, np.float64)
-        texts = np.zeros(2, np.int64)
-        for text, label in arrow_rows(batches):
-            found, counts = np.unique(np.concatenate([NO_BUCKETS, *ngram_buckets(text)]), return_counts=True)
-            values = rates(counts, len(text or ""))
-            sums[label, found] += values
-            squares[found] += values ** 2
-            texts[label] += 1
-        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()], "squares": [squares.tobytes()],
-                                          "texts": [texts.tobytes()]})
-
-    parts = rows.repartition(COUNT_PARTITIONS).mapInArrow(count, "sums binary, squares binary, texts binary").collect()
-    sums = sum(np.frombuffer(p.sums).reshape(2, -1) for p in parts)
-    squares = sum(np.frombuffer(p.squares) for p in parts)
-    texts = sum(np.frombuffer(p.texts, np.int64) for p in parts)
+    totals = np.concatenate([np.frombuffer(r.totals) for r in sorted(ngram_totals(rows).collect(), key=lambda r: r.slice)])
+    sums, squares, texts = np.split(totals, [2 << BUCKET_BITS, 3 << BUCKET_BITS])
+    sums = sums.reshape(2, -1)
     if not texts.all():
         share = (texts[1] + 0.5) / (texts.sum() + 1)
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), float(np.log(share / (1 - share))))

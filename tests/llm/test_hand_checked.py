@@ -246,6 +246,19 @@ def test_keys_without_digits_and_short_passwords(spark):
         form.format("[secret]") for form, _ in forms] + plain
 
 
+def test_ngram_totals_reach_the_driver_once(spark):
+    """However many tasks count, each slice of the totals comes in one row, small enough to travel with a task's status."""
+    rows = [(f"a stone {i} in the river", i % 2) for i in range(40)]
+    found = toxicity.ngram_totals(spark.createDataFrame(rows, "text string, label int")).collect()
+    assert sorted(r.slice for r in found) == list(range(len(found))) and max(len(r.totals) for r in found) < 1 << 20
+    totals = np.concatenate([np.frombuffer(r.totals) for r in sorted(found, key=lambda r: r.slice)])
+    expected = np.zeros((2, 1 << toxicity.BUCKET_BITS))
+    for text, label in rows:
+        buckets, counts = np.unique(np.concatenate(list(toxicity.ngram_buckets(text))), return_counts=True)
+        expected[label, buckets] += toxicity.rates(counts, len(text))
+    assert np.allclose(totals[:expected.size], expected.ravel()) and totals[-2:].tolist() == [20, 20]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
 
