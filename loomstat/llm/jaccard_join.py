@@ -5,11 +5,13 @@ similar at all, every set sends its smallest shingle hashes, about a quarter of
 
 1. At 80 %, a set may miss a fifth of its shingles in a partner.  A set with more
    shingles than that in no other text has no partner and is done.  These are most.
-2. The others look at their rarest shingles, as many as they may miss and one more: a
+2. The others send more of their hashes, about 60 %, and are sifted again among
+   themselves.  Texts that merely share a passage with many others end here.
+3. What is left looks at its rarest shingles, as many as it may miss and one more: a
    partner must share one of them.  Sets that are connected by such shingles form a
    cluster.  Passages that many texts share are not rare, so they connect nothing
-   unless they make up nearly the whole text.
-3. Each cluster's full sets are gathered in a signature tree, which finds all links.
+   unless they make up most of the text.
+4. Each cluster's full sets are gathered in a signature tree, which finds all links.
    Large clusters are first cut by size, since similar sets have similar sizes, and then
    into blocks, of which every two meet in a task of their own.
 
@@ -25,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.components import connected_components
@@ -39,6 +41,8 @@ from loomstat.sources.tables import read_table
 #: Shingles, and some for each text, that one block of a large cluster holds.
 BLOCK_WEIGHT = 3_000_000
 TEXT_WEIGHT = 300
+#: Share of all hashes that the first and the second sifting see, besides the share that a set may miss.
+FIRST_LOOK, SECOND_LOOK = 0.05, 0.4
 
 
 def may_miss(size: int, percent: int) -> int:
@@ -46,25 +50,26 @@ def may_miss(size: int, percent: int) -> int:
     return size - -(-size * percent // 100)
 
 
-def _bound(percent: int) -> int:
-    """Somewhat more than the share of all 48-bit hashes that a set may miss."""
-    return int(min(1 - percent / 100 + 0.05, 1) * 2 ** 48)
+def _bound(percent: int, look: float) -> int:
+    """Shingles with 48-bit hashes under this are seen."""
+    return min(int((1 - percent / 100 + look) * 2 ** 48), 2 ** 48 - 1)
 
 
-def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _sketches(texts: DataFrame, shingle_words: int, percent: int, look: float, wanted: np.ndarray | None = None) -> DataFrame:
     """``id, n_shingles, same`` (a digest of the set), ``low`` (the smallest shingles) and ``below``.
 
     ``low`` holds all ``below`` shingles under a fixed bound, the same for every text, so
     that those of a partner are there too; sets with few of them add their next ones.
     They are cut to 48 bits: two that fall together count as shared, which is safe.
+    With ``wanted``, an id filter, most other rows are left out.
     """
-    bound = np.uint64(_bound(percent) << 16)
+    bound = np.uint64(_bound(percent, look) << 16)
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("low", pa.list_(pa.int64())),
                         ("below", pa.int64())])
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sketched() -> Iterator[tuple]:
-            for doc_id, text in arrow_rows(batches):
+            for doc_id, text in arrow_rows(batches if wanted is None else wanted_rows(batches, wanted)):
                 shingles = shingle_set(text, shingle_words)
                 below = int(np.searchsorted(shingles, bound))
                 low = shingles[:max(below, may_miss(len(shingles), percent) + 1)]
@@ -76,22 +81,36 @@ def _sketches(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, n_shingles long, same binary, low array<long>, below long")
 
 
-def _clusters(classes: DataFrame, percent: int) -> DataFrame:
-    """``id, cluster, n_shingles`` of all classes that may have a partner."""
-    spark = classes.sparkSession
-    rows = classes.select("id", F.explode("low").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
-    path = scratch_dir(spark, "shared-shingles")
-    rows.join(shared.hint("merge"), "shingle").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle", "hub"))).alias("shared")) \
-        .join(classes.select("id", "n_shingles", "below"), "id").write.parquet(path)
-    found = spark.read.parquet(path)
+def _shared(sketches: DataFrame) -> DataFrame:
+    """``id, shingle`` of all low shingles that several sets have, with their number ``n`` and the smallest id, ``hub``."""
+    alike = Window.partitionBy("shingle")
+    return sketches.select("id", F.explode("low").alias("shingle")).select(
+        "id", "shingle", F.count("*").over(alike).alias("n"), F.min("id").over(alike).alias("hub")).where("n > 1")
+
+
+def _spare(percent: int, inside: Column) -> Column:
+    """How many shingles a set may still miss in a partner when only ``inside`` of those below the bound are shared."""
+    return (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) - (F.col("below") - inside)).cast("int")
+
+
+def _sifted(sketches: DataFrame, percent: int, look: float) -> DataFrame:
+    """``id`` of the sets that may have a partner, as far as their sketches tell."""
+    inside = _shared(sketches).groupBy("id").agg(F.count_if(F.col("shingle") < _bound(percent, look)).alias("inside"))
+    return inside.join(sketches.select("id", "n_shingles", "below").hint("merge"), "id") \
+        .where(_spare(percent, F.col("inside")) >= 0).select("id")
+
+
+def _clusters(sketches: DataFrame, percent: int, look: float) -> DataFrame:
+    """``id, cluster, n_shingles`` of all sets that may have a partner."""
+    spark = sketches.sparkSession
+    found = _shared(sketches).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "hub"))).alias("shared")) \
+        .join(sketches.select("id", "n_shingles", "below").hint("merge"), "id")
     # shingles below the bound that no other text has are missing in every partner
-    bound = F.lit(_bound(percent))
+    bound = F.lit(_bound(percent, look))
     inside = F.filter("shared", lambda s: s["shingle"] < bound)
     outside = F.filter("shared", lambda s: s["shingle"] >= bound)
-    spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) - (F.col("below") - F.size(inside))
-    near = found.where(spare >= 0).select("id", "n_shingles", F.slice(F.concat(inside, outside), F.lit(1), (spare + 1).cast("int")).alias("rare"))
+    spare = _spare(percent, F.size(inside))
+    near = found.where(spare >= 0).select("id", "n_shingles", F.slice(F.concat(inside, outside), F.lit(1), spare + 1).alias("rare"))
     edges = near.select("id", "n_shingles", F.explode(F.array_distinct(F.transform("rare", lambda s: s["hub"]))).alias("hub"))
     path = scratch_dir(spark, "cluster-edges")
     edges.write.parquet(path)
@@ -164,10 +183,13 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         return spark.read.parquet(path)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(texts, shingle_words, percent), "low-shingles")
+    sketches = stored(_sketches(texts, shingle_words, percent, FIRST_LOOK), "low-shingles")
     firsts = stored(sketches.where("same is not null").groupBy("same").agg(F.min("id").alias("first_id")), "classes")
     classes = sketches.join(firsts.select(F.col("first_id").alias("id")).hint("merge"), "id", "left_semi")
-    links = stored(_links(stored(_clusters(classes, percent), "clusters"), texts, shingle_words, percent), "links")
+    left = stored(_sifted(classes, percent, FIRST_LOOK), "sifted")
+    more = _sketches(texts.where("id is not null"), shingle_words, percent, SECOND_LOOK, id_filter(left))
+    more = stored(more.drop("same").join(left.hint("merge"), "id", "left_semi"), "more-shingles")
+    links = stored(_links(stored(_clusters(more, percent, SECOND_LOOK), "clusters"), texts, shingle_words, percent), "links")
     groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
     return sketches.select("id", "n_shingles", "same").join(firsts, "same", "left").join(groups, "first_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first_id", "id").alias("component_id"))

@@ -118,6 +118,22 @@ def test_join_of_many_texts_near_the_threshold(spark, monkeypatch):
     check_join(spark.createDataFrame(texts, "doc_id long, text string"), texts)
 
 
+def test_texts_with_a_common_passage_do_not_form_a_cluster(spark, monkeypatch):
+    """The passage is two fifths of each text, too little for any two to be similar, so their sets need not meet."""
+    compared, links = [], jaccard_join._links
+
+    def spied(clusters, *args):
+        compared.extend(r.id for r in clusters.collect())
+        return links(clusters, *args)
+
+    monkeypatch.setattr(jaccard_join, "_links", spied)
+    passage = [f"common{k}" for k in range(200)]
+    texts = [(i, " ".join(passage + [f"own{i}x{k}" for k in range(300)])) for i in range(40)]
+    texts += [(100, texts[7][1] + " end"), (101, None)]
+    check_join(spark.createDataFrame(texts, "doc_id long, text string"), texts)
+    assert sorted(compared) == [7, 100]
+
+
 def test_tree_links_equal_all_pairs():
     rng = np.random.default_rng(5)
     bases = [rng.integers(1, 1 << 63, n, np.uint64) for n in (3, 40, 300)]
