@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.attention_model import AttentionModel, gradient_sums, in_parts, train_attention_model, train_on_sums
+from loomstat.llm.attention_model import AttentionModel, gradient_sums, train_attention_model, train_on_sums
 from loomstat.llm.rows import arrow_batches, arrow_rows
 from loomstat.llm.word_tokens import WordTokens, tokenizer_path
 from loomstat.session import scratch_dir
@@ -89,7 +89,7 @@ def _encoded(docs: DataFrame, frequent: dict[bytes, int], tokenizer: str) -> Dat
         def encoded() -> Iterator[tuple]:
             for doc_id, held_out, step, text in arrow_rows(batches):
                 words = words_of(text)
-                found = [logs.get(word) for word in words]
+                found = list(map(logs.get, words))
                 others = Counter(word for word, log in zip(words, found) if log is None)
                 known = [log for log in found if log is not None]
                 yield (doc_id, held_out, step, len(words), len(known), sum(known), [{"word": w, "times": n} for w, n in others.items()],
@@ -156,8 +156,7 @@ def _scored(encoded: DataFrame, model: AttentionModel, kind: str) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (np.frombuffer(ids.as_py(), kind) for ids in batch.column("ids"))
-            scores = [shared.value.log10_probabilities(part) for part in in_parts(texts, len)]
-            yield batch.drop_columns(["ids"]).append_column("score", pa.array(np.concatenate([*scores, np.zeros(0)])))
+            yield batch.drop_columns(["ids"]).append_column("score", pa.array(shared.value.log10_probabilities(texts)))
 
     return encoded.select("doc_id", "held_out", "n_tokens", "n_frequent", "frequent_log10", "ids").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_log10 double, score double")

@@ -90,6 +90,29 @@ def test_gradients_of_a_stream_of_texts_match_the_cost(monkeypatch):
         assert math.isclose(costs[0] - costs[1], 2e-3 * np.abs(gradient).sum(), rel_tol=0.03, abs_tol=2e-3), name
 
 
+def test_a_stream_of_texts_scores_as_the_model_is_defined(monkeypatch):
+    monkeypatch.setattr(attention_model, "LAID_OUT", 50)
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 50, n) for n in (0, 15, 16, 40, 33)]
+    model = attention_model.train_attention_model(texts, np.ones(51), steps=30)
+    w, size = {name: value.astype(float) for name, value in model.weights.items()}, attention_model.BLOCK
+
+    def expected(text):
+        read, total = [model.end, *text], 0.0
+        for at, target in enumerate([*text, model.end]):
+            first = max(0, (at // size - 1) * size)
+            x, places = w["embed"][read[first:at + 1]], np.arange(first, at + 1) - (at // size - 1) * size
+            attention = np.exp(x @ w["k"] @ (x[-1] @ w["q"]) / attention_model.WIDTH ** 0.5 + w["near"][at % size, places])
+            context = attention / attention.sum() @ (x @ w["v"])
+            logits = np.tanh(x[-1] @ w["self"] + context @ w["mix"]) @ w["out"] + w["bias"]
+            kind = model.classes[target]
+            total += (logits[kind] - np.log(np.exp(logits).sum())) / math.log(10) + model.shares[target]
+        return total
+
+    assert np.allclose(model.log10_probabilities(iter(texts)), [expected(text.tolist()) for text in texts], rtol=1e-5)
+    assert len(model.log10_probabilities(iter([]))) == 0
+
+
 def test_stored_ids_are_counted_with_an_end_for_each_text(spark):
     tokens = WordTokens(tokenizer_path(None))
     texts = ["The stone, the river.", "", "the stone"]
